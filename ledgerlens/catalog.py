@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.plans import fees, listings
-from ledgerlens.sources.tables import read_table
+from ledgerlens.plans import analytics, billing, fees, listings, quality
+from ledgerlens.sources.tables import STORE_TABLES, read_table
 
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -134,3 +134,132 @@ def recent_payment_methods(spark: SparkSession, root: str, n: int = 200) -> Data
 
 def recent_sync_runs(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
     return listings.recent_sync_runs(_t(spark, root, "sync_runs"), n)
+
+
+# Subscriptions, catalogue, invoices, intents, methods, charges ------------------------
+
+def subscription_status_counts(spark: SparkSession, root: str) -> DataFrame:
+    return billing.subscription_status_counts(_t(spark, root, "subscriptions"))
+
+
+def monthly_subscription_flow(spark: SparkSession, root: str) -> DataFrame:
+    return billing.monthly_subscription_flow(_t(spark, root, "subscriptions"))
+
+
+def subscription_price_details(spark: SparkSession, root: str) -> DataFrame:
+    return billing.subscription_price_details(_t(spark, root, "subscriptions"),
+                                              _t(spark, root, "prices"),
+                                              _t(spark, root, "products"))
+
+
+def prices_with_products(spark: SparkSession, root: str) -> DataFrame:
+    return billing.prices_with_products(_t(spark, root, "prices"), _t(spark, root, "products"))
+
+
+def recurring_interval_split(spark: SparkSession, root: str) -> DataFrame:
+    return billing.recurring_interval_split(_t(spark, root, "prices"))
+
+
+def invoice_aging(spark: SparkSession, root: str,
+                  as_of: int = billing.DEFAULT_AS_OF) -> DataFrame:
+    return billing.invoice_aging(_t(spark, root, "invoices"), as_of)
+
+
+def invoice_collection_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return billing.invoice_collection_by_month(_t(spark, root, "invoices"))
+
+
+def payment_intent_outcomes_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return billing.payment_intent_outcomes_by_month(_t(spark, root, "payment_intents"))
+
+
+def payment_method_mix(spark: SparkSession, root: str) -> DataFrame:
+    return billing.payment_method_mix(_t(spark, root, "payment_methods"))
+
+
+def charge_failure_codes(spark: SparkSession, root: str) -> DataFrame:
+    return billing.charge_failure_codes(_t(spark, root, "charges"))
+
+
+def refund_rate_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return billing.refund_rate_by_month(_t(spark, root, "charges"))
+
+
+def charge_status_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return billing.charge_status_by_month(_t(spark, root, "charges"))
+
+
+def top_customers_by_volume(spark: SparkSession, root: str, n: int = 100) -> DataFrame:
+    return billing.top_customers_by_volume(_t(spark, root, "charges"),
+                                           _t(spark, root, "customers"), n)
+
+
+def approx_distinct_customers_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return billing.approx_distinct_customers_by_month(_t(spark, root, "charges"))
+
+
+# Data quality and census -----------------------------------------------------------
+
+def unmatched_succeeded_charges(spark: SparkSession, root: str) -> DataFrame:
+    return quality.unmatched_succeeded_charges(_t(spark, root, "charges"),
+                                               _t(spark, root, "balance_transactions"))
+
+
+def orphan_ledger_charges(spark: SparkSession, root: str) -> DataFrame:
+    return quality.orphan_ledger_charges(_t(spark, root, "charges"),
+                                         _t(spark, root, "balance_transactions"))
+
+
+def multi_row_charges(spark: SparkSession, root: str) -> DataFrame:
+    return quality.multi_row_charges(_t(spark, root, "charges"),
+                                     _t(spark, root, "balance_transactions"))
+
+
+def ledger_net_mismatches(spark: SparkSession, root: str) -> DataFrame:
+    return quality.ledger_net_mismatches(_t(spark, root, "balance_transactions"))
+
+
+def fee_details_mismatches(spark: SparkSession, root: str) -> DataFrame:
+    return quality.fee_details_mismatches(_t(spark, root, "balance_transactions"))
+
+
+def charge_intent_mismatches(spark: SparkSession, root: str) -> DataFrame:
+    return quality.charge_intent_mismatches(_t(spark, root, "charges"),
+                                            _t(spark, root, "payment_intents"))
+
+
+def customer_email_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    return quality.customer_email_duplicates(_t(spark, root, "customers"))
+
+
+def dangling_customer_refs(spark: SparkSession, root: str) -> DataFrame:
+    referrers = {name: _t(spark, root, name) for name in quality.CUSTOMER_REFERRERS}
+    return quality.dangling_customer_refs(_t(spark, root, "customers"), referrers)
+
+
+def repeated_row_census(spark: SparkSession, root: str) -> DataFrame:
+    return quality.repeated_row_census({name: _t(spark, root, name) for name in STORE_TABLES})
+
+
+def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    return quality.table_row_counts({name: _t(spark, root, name) for name in STORE_TABLES})
+
+
+def sync_run_health(spark: SparkSession, root: str) -> DataFrame:
+    return quality.sync_run_health(_t(spark, root, "sync_runs"))
+
+
+# Approximate and statistical -------------------------------------------------------
+
+def approx_fee_rate_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.approx_fee_rate_quantiles(_t(spark, root, "charges"),
+                                               _t(spark, root, "balance_transactions"))
+
+
+def heavy_hitter_customers(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.heavy_hitter_customers(_t(spark, root, "charges"))
+
+
+def fee_schedule_fit(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.fee_schedule_fit(_t(spark, root, "charges"),
+                                      _t(spark, root, "balance_transactions"))

@@ -1,0 +1,78 @@
+"""Frequent-item sketch: Misra–Gries summaries computed per partition and merged.
+
+Each task counts the values of its partition and keeps at most ``k`` counters; when
+it holds more it subtracts the (k+1)-th largest count from all and drops what falls
+to zero or below (the standard summary merge). Every estimate is then at most the true
+count and at most ``n_partition / (k + 1)`` below it. Summing the per-task summaries
+by value keeps both bounds, with the total deficit at most ``N / (k + 1)``.
+
+A task sends at most ``k`` rows plus one row carrying its item count, so the shuffle
+is bounded by ``k × partitions`` however skewed the values are; a value holding a
+third of the data is one counter per task.
+"""
+
+from __future__ import annotations
+
+import math
+
+import pandas as pd
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def misra_gries(df: DataFrame, col: str, k: int) -> DataFrame:
+    """Per-partition summaries of ``col`` (non-NULL values only): rows (item, est), plus
+    one row per partition with a NULL item whose ``est`` is the partition's item count."""
+    schema = T.StructType([T.StructField("item", T.StringType()),
+                           T.StructField("est", T.LongType())])
+    flush_at = max(4 * k, 10_000)
+
+    # Defined inside so the task function is shipped by value, with no import of this
+    # package needed on the executors.
+    def reduce_to_k(counts: pd.Series) -> pd.Series:
+        if len(counts) <= k:
+            return counts
+        ordered = counts.sort_values(ascending=False, kind="stable")
+        kept = ordered.iloc[:k] - ordered.iloc[k]
+        return kept[kept > 0]
+
+    def summarize(batches):
+        counts = pd.Series(dtype="int64")
+        total = 0
+        for batch in batches:
+            values = batch[col].dropna()
+            total += len(values)
+            counts = counts.add(values.value_counts(), fill_value=0).astype("int64")
+            if len(counts) > flush_at:
+                counts = reduce_to_k(counts)
+        counts = reduce_to_k(counts)
+        out = pd.DataFrame({"item": counts.index.astype(object), "est": counts.values})
+        yield pd.concat([out, pd.DataFrame({"item": [None], "est": [total]})],
+                        ignore_index=True)
+
+    return df.select(F.col(col).cast("string").alias(col)).mapInPandas(summarize, schema)
+
+
+def heavy_hitters(df: DataFrame, col: str, phi: float, epsilon: float) -> DataFrame:
+    """Values holding at least ``phi`` of the non-NULL rows, with estimated counts.
+
+    Guarantees, with N the number of non-NULL values: every value with count >= phi·N
+    is reported, none with count < (phi − epsilon)·N is, and each estimate is within
+    epsilon·N below the true count.
+    """
+    if not 0 < epsilon < phi <= 1:
+        raise ValueError("need 0 < epsilon < phi <= 1")
+    k = math.ceil(1 / epsilon)
+    merged = misra_gries(df, col, k).groupBy("item").agg(F.sum("est").alias("est"))
+    # At most 1 / (phi - epsilon) values can reach the threshold, so a bounded top-m
+    # of candidates is enough, and the final window runs over at most m + 1 rows.
+    m = math.floor(1 / (phi - epsilon)) + 1
+    candidates = merged.where(F.col("item").isNotNull()).orderBy(
+        F.col("est").desc(), F.col("item").asc()).limit(m)
+    total = merged.where(F.col("item").isNull())
+    both = candidates.unionByName(total)
+    n_all = F.max(F.when(F.col("item").isNull(), F.col("est"))).over(Window.partitionBy())
+    return (both.withColumn("_n", n_all)
+            .where(F.col("item").isNotNull() & (F.col("est") >= (phi - epsilon) * F.col("_n")))
+            .select(F.col("item").alias(col), F.col("est").cast("bigint").alias("est")))
