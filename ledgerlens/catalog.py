@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.plans import analytics, billing, fees, listings, quality
+from ledgerlens.sources import export_lines
 from ledgerlens.sources.tables import STORE_TABLES, read_table
+from ledgerlens.store import load
 
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -263,3 +265,21 @@ def heavy_hitter_customers(spark: SparkSession, root: str) -> DataFrame:
 def fee_schedule_fit(spark: SparkSession, root: str) -> DataFrame:
     return analytics.fee_schedule_fit(_t(spark, root, "charges"),
                                       _t(spark, root, "balance_transactions"))
+
+
+# Export lines and change batches ---------------------------------------------------
+
+def conform_export_charges(spark: SparkSession, root: str) -> DataFrame:
+    return export_lines.conform_export_charges(_t(spark, root, "export_lines"))
+
+
+def conform_export_ledger(spark: SparkSession, root: str) -> DataFrame:
+    return export_lines.conform_export_ledger(_t(spark, root, "export_lines"))
+
+
+def quarantine_export_lines(spark: SparkSession, root: str) -> DataFrame:
+    return export_lines.quarantine_export_lines(_t(spark, root, "export_lines"))
+
+
+def latest_charge_versions(spark: SparkSession, root: str) -> DataFrame:
+    return load.charge_versions(_t(spark, root, "charge_updates"))
