@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.plans import analytics, billing, fees, listings, quality
+from ledgerlens.plans import analytics, billing, fees, listings, quality, views
 from ledgerlens.sources import export_lines
 from ledgerlens.sources.tables import STORE_TABLES, read_table
 from ledgerlens.store import load
@@ -283,3 +283,9 @@ def quarantine_export_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def latest_charge_versions(spark: SparkSession, root: str) -> DataFrame:
     return load.charge_versions(_t(spark, root, "charge_updates"))
+
+
+# Saved views -----------------------------------------------------------------------
+
+def saved_query_views(spark: SparkSession, root: str) -> DataFrame:
+    return views.saved_query_views(spark, root)
