@@ -99,7 +99,8 @@ def _parsed(lines: DataFrame) -> DataFrame:
     obj = _at(v, "$.object")
     obj_name = F.when(_kind(obj) == "STRING", F.try_variant_get(obj, "$", "string"))
     ident = _at(v, "$.id")
-    id_ok = (_kind(ident) == "STRING") & (F.length(F.try_variant_get(ident, "$", "string")) > 0)
+    id_ok = F.coalesce((_kind(ident) == "STRING")
+                       & (F.length(F.try_variant_get(ident, "$", "string")) > 0), F.lit(False))
     pre = (F.when(body.isNull(), "null_body")
            .when(body.rlike(r"(?U)^\s*$"), "blank")
            .when(~single, "unparseable")
