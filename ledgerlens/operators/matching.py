@@ -25,13 +25,26 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators.dedup import one_per_key
 
-CHARGE_FIELDS = ("customer", "amount", "currency", "payment_method_details", "created")
 LEDGER_FIELDS = ("amount", "fee", "currency", "created", "exchange_rate")
 
+# Charge columns carried into the pairs. The payment-method struct is reduced to the
+# four leaves the reports group by, so the scan reads and the shuffle moves only those.
+CHARGE_COLUMNS = {
+    "customer": "customer",
+    "amount": "amount",
+    "currency": "currency",
+    "created": "created",
+    "method": "payment_method_details.type",
+    "brand": "payment_method_details.card.brand",
+    "funding": "payment_method_details.card.funding",
+    "country": "payment_method_details.card.country",
+}
+CHARGE_FIELDS = tuple(CHARGE_COLUMNS)
+
 
 def succeeded_charges(charges: DataFrame, fields=CHARGE_FIELDS) -> DataFrame:
-    return one_per_key(
-        charges.where(F.col("status") == "succeeded").select("id", *fields), "id")
+    cols = [F.col(CHARGE_COLUMNS[f]).alias(f) for f in fields]
+    return one_per_key(charges.where(F.col("status") == "succeeded").select("id", *cols), "id")
 
 
 def ledger_charge_rows(ledger: DataFrame, fields=("source",) + LEDGER_FIELDS) -> DataFrame:

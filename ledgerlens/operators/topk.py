@@ -7,7 +7,9 @@ Inputs whose rows may repeat verbatim need the top n *distinct* rows. Removing r
 from the whole table first would shuffle all of it. Instead the listing first takes a
 bounded probe of the top ``2n + 64`` raw rows; repeats of one id sort next to each
 other, so if the probe holds at least n distinct ids (or the whole input) it contains
-the answer, and the listing is the probe, deduplicated, cut to n. Only when copies
+the answer, and the listing is the probe, deduplicated, cut to n. Repeats are removed
+with ``distinct`` over the listed columns: a verbatim repeat of a listed row is the
+same output row. Only when copies
 crowd the probe (one id repeated thousands of times at the top) does the listing fall
 back to deduplicating the whole input, which is exact for any data.
 """
@@ -35,4 +37,4 @@ def newest_first(df: DataFrame, columns: list[str], n: int, time_col: str = "cre
         source = probe
     else:
         source = base
-    return source.dropDuplicates([key_col]).orderBy(*order).limit(n)
+    return source.distinct().orderBy(*order).limit(n)

@@ -24,7 +24,7 @@ def approx_fee_rate_quantiles(charges: DataFrame, ledger: DataFrame,
         (F.col("charge_amount") > 0) & F.col("txn_fee").isNotNull())
     rate = F.col("txn_fee").cast("double") * F.lit(100.0) / F.col("charge_amount").cast("double")
     q = F.percentile_approx(rate, [0.5, 0.9, 0.99], accuracy)
-    out = pairs.groupBy(cards.method_or_unknown("charge_payment_method_details")
+    out = pairs.groupBy(F.coalesce(F.col("charge_method"), F.lit(cards.UNKNOWN))
                         .alias("payment_method")).agg(F.count(F.lit(1)).alias("pairs"),
                                                       q.alias("_q"))
     return out.select("payment_method", "pairs", F.col("_q")[0].alias("p50"),
@@ -55,10 +55,9 @@ def fee_schedule_fit(charges: DataFrame, ledger: DataFrame) -> DataFrame:
     pairs = matched_pairs(charges, ledger).where(
         (F.col("charge_amount") > 0) & F.col("txn_fee").isNotNull()
         & (F.col("txn_currency") == F.col("charge_currency")))
-    method = cards.method_or_unknown("charge_payment_method_details")
+    method = F.coalesce(F.col("charge_method"), F.lit(cards.UNKNOWN))
     origin = F.when(method != F.lit("card"), F.lit("n/a")).otherwise(cards.card_origin(
-        cards.card_field("country", "charge_payment_method_details"), F.col("txn_currency"),
-        with_country=False))
+        F.col("charge_country"), F.col("txn_currency"), with_country=False))
     x = F.col("charge_amount").cast("double")
     y = F.col("txn_fee").cast("double")
     agg = pairs.groupBy(method.alias("payment_method"), origin.alias("card_origin"),

@@ -84,8 +84,7 @@ def monthly_fees_by_currency(ledger: DataFrame) -> DataFrame:
 def payment_method_split(charges: DataFrame, ledger: DataFrame) -> DataFrame:
     """Fee profile of matched pairs per raw payment method type; NULL labelled 'unknown'
     after grouping, so it can stand beside a literal 'unknown' group."""
-    pairs = matched_pairs(charges, ledger).withColumn(
-        "_method", F.col("charge_payment_method_details").getField("type"))
+    pairs = matched_pairs(charges, ledger).withColumn("_method", F.col("charge_method"))
     out = _profile(pairs, ["_method"], "charges", "charge_amount", "txn_fee")
     out = out.orderBy(_desc("total_amount", "_method"))
     return out.select(F.coalesce(F.col("_method"), F.lit(cards.UNKNOWN)).alias("payment_method"),
@@ -97,9 +96,9 @@ def card_type_split(charges: DataFrame) -> DataFrame:
     share of the total volume (no ledger join)."""
     rows = one_per_key(
         charges.where((F.col("status") == "succeeded") & cards.is_card())
-        .select("id", "amount", "payment_method_details"), "id")
-    grouped = rows.groupBy(cards.card_brand_or_unknown().alias("card_brand"),
-                           cards.funding_or_blank().alias("funding")).agg(
+        .select("id", "amount", cards.card_brand_or_unknown().alias("card_brand"),
+                cards.funding_or_blank().alias("funding")), "id")
+    grouped = rows.groupBy("card_brand", "funding").agg(
         F.count(F.lit(1)).alias("charge_count"),
         F.sum("amount").alias("_sum"),
         F.count("amount").alias("_n"))
@@ -114,20 +113,19 @@ def card_type_split(charges: DataFrame) -> DataFrame:
 
 def fees_by_card_type(charges: DataFrame, ledger: DataFrame) -> DataFrame:
     """Fee profile of matched card pairs per card brand and funding."""
-    pairs = matched_pairs(charges, ledger).where(cards.is_card("charge_payment_method_details"))
+    pairs = matched_pairs(charges, ledger).where(F.col("charge_method") == "card")
     pairs = pairs.select(
-        cards.card_brand_or_unknown("charge_payment_method_details").alias("card_brand"),
-        cards.funding_or_blank("charge_payment_method_details").alias("funding"),
+        F.coalesce(F.col("charge_brand"), F.lit(cards.UNKNOWN)).alias("card_brand"),
+        F.coalesce(F.col("charge_funding"), F.lit("")).alias("funding"),
         "charge_amount", "txn_fee")
     return (_profile(pairs, ["card_brand", "funding"], "charges", "charge_amount", "txn_fee")
             .orderBy(_desc("total_fees", "card_brand", "funding")))
 
 
 def _origin_pairs(charges: DataFrame, ledger: DataFrame, with_country: bool = True) -> DataFrame:
-    pairs = matched_pairs(charges, ledger).where(cards.is_card("charge_payment_method_details"))
+    pairs = matched_pairs(charges, ledger).where(F.col("charge_method") == "card")
     return pairs.withColumn("card_origin", cards.card_origin(
-        cards.card_field("country", "charge_payment_method_details"),
-        F.col("txn_currency"), with_country))
+        F.col("charge_country"), F.col("txn_currency"), with_country))
 
 
 def card_origin_fees(charges: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -143,7 +141,7 @@ def monthly_payment_method_fees(charges: DataFrame, ledger: DataFrame) -> DataFr
     ('unknown' for NULL, defaulted before grouping)."""
     pairs = matched_pairs(charges, ledger).select(
         utc_month(F.col("txn_created")).alias("month"),
-        cards.method_or_unknown("charge_payment_method_details").alias("payment_method"),
+        F.coalesce(F.col("charge_method"), F.lit(cards.UNKNOWN)).alias("payment_method"),
         "charge_amount", "txn_fee")
     return (_profile(pairs, ["month", "payment_method"], "charges", "charge_amount", "txn_fee")
             .orderBy(F.col("month").desc_nulls_first(), "payment_method"))
