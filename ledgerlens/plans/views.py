@@ -48,13 +48,19 @@ def register_tables(spark: SparkSession, root: str) -> list[str]:
     return names
 
 
-def register_builtin_views(spark: SparkSession, root: str) -> list[str]:
-    """Register the built-in reports and listings over ``root`` as temporary views."""
+def register_builtin_views(spark: SparkSession, root: str,
+                           names: tuple[str, ...] = BUILTIN_VIEWS) -> list[str]:
+    """Register built-in reports and listings over ``root`` as temporary views."""
     from ledgerlens import catalog
 
-    for name in BUILTIN_VIEWS:
+    for name in names:
         getattr(catalog, name)(spark, root).createOrReplaceTempView(name)
-    return list(BUILTIN_VIEWS)
+    return list(names)
+
+
+def mentioned_views(text: str) -> tuple[str, ...]:
+    """Built-in view names that appear as words in SQL text."""
+    return tuple(n for n in BUILTIN_VIEWS if re.search(rf"\b{n}\b", text, re.IGNORECASE))
 
 
 def _check_sql(text: str | None) -> str:
@@ -99,9 +105,10 @@ def saved_query_views(spark: SparkSession, root: str,
 
 def adhoc_sql(spark: SparkSession, root: str, text: str,
               with_views: bool = True) -> DataFrame:
-    """Run user SQL over the tables under ``root`` (and the built-in views)."""
+    """Run user SQL over the tables under ``root`` and the built-in views it names (only
+    those are planned)."""
     _check_sql(text)
     register_tables(spark, root)
     if with_views:
-        register_builtin_views(spark, root)
+        register_builtin_views(spark, root, mentioned_views(text))
     return spark.sql(text)

@@ -26,7 +26,10 @@ executor can reach, and cuts the lineage before a swap or partition overwrite.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,6 +40,9 @@ from ledgerlens.store import fs
 from ledgerlens.store.runlog import completed_objects, log_run, new_run_id, now
 
 MONTH = "created_month"
+# Tables loaded at the same time. Each load is its own Spark job; running several lets
+# the small catalogue tables share the cluster with the large ones.
+DEFAULT_PARALLELISM = 4
 
 
 class UnknownObject(ValueError):
@@ -92,11 +98,36 @@ def stored_rows(spark: SparkSession, store: str, name: str) -> int:
     return read_table(spark, store, name).count() if fs.exists(spark, path) else 0
 
 
-def _write(df: DataFrame, path: str, dynamic: bool = False) -> None:
-    writer = df.write.mode("overwrite").partitionBy(MONTH)
+def _write(df: DataFrame, path: str, dynamic: bool = False) -> int:
+    """Write ``df`` partitioned by month; returns the number of rows written, observed
+    during the write itself (no second pass over the data)."""
+    seen = Observation(f"rows_{uuid.uuid4().hex}")
+    writer = df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode(
+        "overwrite").partitionBy(MONTH)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
+    return int(seen.get["rows"])
+
+
+def _each_table(names: list[str], work, parallelism: int) -> dict:
+    """Run ``work(name)`` for every name, up to ``parallelism`` at a time, in the given
+    order of priority. The first failure cancels the loads not yet started and is raised
+    once the running ones finish; their results are kept."""
+    results = {}
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        futures = {name: pool.submit(work, name) for name in names}
+        failure = None
+        for name in names:
+            try:
+                results[name] = futures[name].result()
+            except Exception as exc:
+                failure = failure or exc
+                for future in futures.values():
+                    future.cancel()
+    if failure is not None:
+        raise failure
+    return results
 
 
 def _report(spark: SparkSession, rows: list[tuple], columns: list[str],
@@ -109,8 +140,7 @@ def _load_one(spark: SparkSession, store: str, name: str, source: DataFrame, mod
               run_id: str) -> int:
     started = now()
     try:
-        _write(layout(conform(source, name)), table_path(store, name))
-        written = stored_rows(spark, store, name)
+        written = _write(layout(conform(source, name)), table_path(store, name))
     except Exception as exc:
         log_run(spark, store, run_id, name, mode, "error", started,
                 error_message=str(exc)[:2000])
@@ -120,7 +150,8 @@ def _load_one(spark: SparkSession, store: str, name: str, source: DataFrame, mod
 
 
 def backfill_all(spark: SparkSession, store: str, sources: dict[str, DataFrame],
-                 skip_loaded: bool = True, mode: str = "backfill") -> DataFrame:
+                 skip_loaded: bool = True, mode: str = "backfill",
+                 parallelism: int = DEFAULT_PARALLELISM) -> DataFrame:
     """Load every object table of ``sources`` into ``store``.
 
     With ``skip_loaded``, objects that already have a completed run in the store's log
@@ -133,11 +164,11 @@ def backfill_all(spark: SparkSession, store: str, sources: dict[str, DataFrame],
         check_object(name)
     done = completed_objects(spark, store) if skip_loaded else set()
     run_id = new_run_id()
-    loaded = []
-    for name in OBJECT_TABLES:
-        if name in sources and name not in done:
-            loaded.append((name, _load_one(spark, store, name, sources[name], mode, run_id)))
-    return _report(spark, loaded, ["table_name", "rows_written"], ["string", "bigint"])
+    todo = [n for n in OBJECT_TABLES if n in sources and n not in done]
+    written = _each_table(
+        todo, lambda n: _load_one(spark, store, n, sources[n], mode, run_id), parallelism)
+    return _report(spark, [(n, written[n]) for n in todo], ["table_name", "rows_written"],
+                   ["string", "bigint"])
 
 
 def backfill_object(spark: SparkSession, store: str, name: str,
@@ -180,11 +211,11 @@ def rebuild_store(spark: SparkSession, store: str, sources: dict[str, DataFrame]
     counts = {}
     swapped: list[str] = []
     try:
-        for name in OBJECT_TABLES:
-            if name in sources:
-                _write(layout(conform(sources[name], name)), table_path(staging, name))
-                counts[name] = read_table(spark, staging, name).count()
-        for name in counts:
+        names = [n for n in OBJECT_TABLES if n in sources]
+        counts.update(_each_table(
+            names, lambda n: _write(layout(conform(sources[n], n)), table_path(staging, n)),
+            DEFAULT_PARALLELISM))
+        for name in names:
             live = table_path(store, name)
             if fs.exists(spark, live):
                 fs.rename(spark, live, table_path(retired, name))
@@ -222,8 +253,9 @@ def upsert_by_id(spark: SparkSession, store: str, name: str, rows: DataFrame,
 
     An id's ``created`` never changes, so its stored row lives in the month partition of
     the incoming row: the stored side is read only for the incoming months (partition
-    pruning), and only months holding a changed row are rewritten, with their new
-    content staged below the store and then written by dynamic partition overwrite.
+    pruning). One left join of the incoming rows to those stored rows yields both the
+    counts and the months holding a changed row; only those months are rewritten, their
+    new content staged below the store and then written by dynamic partition overwrite.
     Rows identical to the stored ones change nothing, so applying the same rows twice
     is a no-op. Returns (inserted, replaced, kept) id counts.
 
@@ -231,35 +263,44 @@ def upsert_by_id(spark: SparkSession, store: str, name: str, rows: DataFrame,
     """
     run_id = run_id or new_run_id()
     schema = schema or SCHEMAS[name]
+    cols = schema.fieldNames()
     live = table_path(store, name)
-    staging_root = f"{store.rstrip('/')}/_staging/{run_id}"
+    staging_root = f"{store.rstrip('/')}/_staging/{run_id}-{uuid.uuid4().hex[:8]}"
     staged = table_path(staging_root, name)
-    incoming = with_month(rows.select(*schema.fieldNames()))
-    # Stage the incoming rows once: they are read by several steps below, and the
-    # lineage back to the caller's sources is cut.
-    incoming.write.mode("overwrite").parquet(f"{staging_root}/_incoming_{name}.parquet")
-    incoming = spark.read.schema(incoming.schema).parquet(
-        f"{staging_root}/_incoming_{name}.parquet")
+    incoming_path = f"{staging_root}/_incoming_{name}.parquet"
+    # Stage the incoming rows once: several steps below read them, and the lineage back
+    # to the caller's sources is cut.
+    incoming = with_month(rows.select(*cols))
+    incoming.write.parquet(incoming_path)
+    incoming = spark.read.schema(incoming.schema).parquet(incoming_path)
     try:
-        months = [r[0] for r in incoming.select(MONTH).distinct().collect()]
-        n_in = incoming.count()
-        if fs.exists(spark, live):
+        per_month = incoming.groupBy(MONTH).count().collect()
+        months = [r[0] for r in per_month]
+        n_in = sum(r[1] for r in per_month)
+        exists = fs.exists(spark, live)
+        if exists:
             stored_all = read_stored(spark, store, name, schema)
             total_before = stored_all.count()
             stored = stored_all.where(_in_months(months))
         else:
             stored = with_month(spark.createDataFrame([], schema))
             total_before = 0
-        replaced = incoming.select("id").join(stored.select("id"), "id", "left_semi").count()
-        changed = incoming.subtract(stored)
-        touched = [r[0] for r in changed.select(MONTH).distinct().collect()]
+        new = incoming.select("id", MONTH, F.struct(*cols).alias("_new"))
+        old = stored.select("id", F.struct(*cols).alias("_old"))
+        changed = ~F.col("_new").eqNullSafe(F.col("_old"))
+        summary = new.join(old, "id", "left").agg(
+            F.count("_old").alias("replaced"),
+            F.collect_set(F.when(changed, F.col(MONTH))).alias("months"),
+            F.max(F.when(changed & F.col(MONTH).isNull(), True)).alias("null_month"),
+        ).first()
+        replaced = summary["replaced"]
+        touched = list(summary["months"]) + ([None] if summary["null_month"] else [])
         if touched:
             kept_rows = stored.where(_in_months(touched)).join(
                 incoming.select("id"), "id", "left_anti")
             content = kept_rows.unionByName(incoming.where(_in_months(touched)))
             _write(content.repartitionByRange(MONTH, "id"), staged)
-            _write(read_stored(spark, staging_root, name, schema), live,
-                   dynamic=fs.exists(spark, live))
+            _write(read_stored(spark, staging_root, name, schema), live, dynamic=exists)
     finally:
         fs.remove_own_folder(spark, staging_root)
     return n_in - replaced, replaced, total_before - replaced
@@ -296,7 +337,8 @@ def resync_table(spark: SparkSession, store: str, name: str, export: DataFrame,
     return inserted, replaced, kept, total
 
 
-def resync_all(spark: SparkSession, store: str, sources: dict[str, DataFrame]) -> DataFrame:
+def resync_all(spark: SparkSession, store: str, sources: dict[str, DataFrame],
+               parallelism: int = DEFAULT_PARALLELISM) -> DataFrame:
     """Resync every object table of ``sources`` into ``store``.
 
     Returns (table_name, inserted, replaced, kept, stored_rows) per table.
@@ -304,8 +346,10 @@ def resync_all(spark: SparkSession, store: str, sources: dict[str, DataFrame]) -
     for name in sources:
         check_object(name)
     run_id = new_run_id()
-    rows = [(name, *resync_table(spark, store, name, sources[name], run_id))
-            for name in OBJECT_TABLES if name in sources]
+    names = [n for n in OBJECT_TABLES if n in sources]
+    counts = _each_table(
+        names, lambda n: resync_table(spark, store, n, sources[n], run_id), parallelism)
+    rows = [(name, *counts[name]) for name in names]
     return _report(spark, rows, ["table_name", "inserted", "replaced", "kept", "stored_rows"],
                    ["string", "bigint", "bigint", "bigint", "bigint"])
 

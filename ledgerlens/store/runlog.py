@@ -8,6 +8,7 @@ object table.
 from __future__ import annotations
 
 import datetime as dt
+import threading
 import uuid
 
 from pyspark.sql import SparkSession
@@ -17,6 +18,9 @@ from ledgerlens.sources.tables import SYNC_RUNS, table_path
 from ledgerlens.store import fs
 
 RUN_LOG = "sync_runs"
+# Appends to the log from concurrent table loads go one at a time: two jobs committing
+# into one folder at once would share its temporary output.
+_APPEND = threading.Lock()
 
 
 def new_run_id() -> str:
@@ -30,8 +34,9 @@ def now() -> dt.datetime:
 def append_runs(spark: SparkSession, store: str, runs: list[dict]) -> None:
     """Append run rows (keys as in the ``sync_runs`` schema; missing keys are NULL)."""
     rows = [tuple(r.get(f) for f in SYNC_RUNS.fieldNames()) for r in runs]
-    spark.createDataFrame(rows, SYNC_RUNS).coalesce(1).write.mode("append").parquet(
-        table_path(store, RUN_LOG))
+    with _APPEND:
+        spark.createDataFrame(rows, SYNC_RUNS).coalesce(1).write.mode("append").parquet(
+            table_path(store, RUN_LOG))
 
 
 def log_run(spark: SparkSession, store: str, run_id: str, object_name: str, load_mode: str,
