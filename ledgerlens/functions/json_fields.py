@@ -13,7 +13,7 @@ then walked once to see that the outer object closes only at the very end.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _STRING_LITERAL = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
@@ -26,11 +26,8 @@ def parse_json(text: Column) -> Column:
     return F.try_parse_json(text)
 
 
-def is_single_json_object(text: Column) -> Column:
-    """True when ``text`` holds exactly one JSON object and it parses."""
-    parsed = F.try_parse_json(text)
-    skeleton = F.regexp_replace(F.regexp_replace(text, _STRING_LITERAL, "s"), _JSON_SPACE, "")
-    brackets = F.regexp_replace(skeleton, _NOT_BRACKET, "")
+def _closes_once(brackets: Column) -> Column:
+    """True when a string of brackets opens with '{' and closes it only at its end."""
 
     def step(acc, c):
         depth = acc["d"] + F.when(c.isin("{", "["), 1).otherwise(-1)
@@ -39,14 +36,44 @@ def is_single_json_object(text: Column) -> Column:
         return F.struct(depth.alias("d"), F.lit(True).alias("started"), ok.alias("ok"))
 
     start = F.struct(F.lit(0).alias("d"), F.lit(False).alias("started"), F.lit(False).alias("ok"))
-    walk = F.aggregate(F.split(brackets, ""), start, step,
+    return F.aggregate(F.split(brackets, ""), start, step,
                        lambda acc: acc["ok"] & (acc["d"] == 0))
+
+
+def is_single_json_object(text: Column) -> Column:
+    """True when ``text`` holds exactly one JSON object and it parses."""
+    parsed = F.try_parse_json(text)
+    skeleton = F.regexp_replace(F.regexp_replace(text, _STRING_LITERAL, "s"), _JSON_SPACE, "")
+    walk = _closes_once(F.regexp_replace(skeleton, _NOT_BRACKET, ""))
     return (parsed.isNotNull()
             & F.startswith(F.schema_of_variant(parsed), F.lit("OBJECT"))
             & F.endswith(skeleton, F.lit("}"))
             & F.coalesce(walk, F.lit(False)))
 
 
+def with_json_object(df: DataFrame, text: str, out: str) -> DataFrame:
+    """``df`` plus ``out``: the VARIANT of column ``text`` when it is exactly one JSON
+    object, else NULL.
+
+    The same check as :func:`is_single_json_object`, computed in stages: each stage's
+    results are columns of its own projection, so the parse and the regular expressions
+    run once per row even though later expressions use them several times (Catalyst
+    does not merge projections that would repeat a costly expression).
+    """
+    parsed, skeleton = f"_{out}_parsed", f"_{out}_skeleton"
+    staged = df.withColumns({
+        parsed: F.try_parse_json(F.col(text)),
+        skeleton: F.regexp_replace(F.regexp_replace(F.col(text), _STRING_LITERAL, "s"),
+                                   _JSON_SPACE, ""),
+    })
+    single = (F.col(parsed).isNotNull()
+              & F.startswith(F.schema_of_variant(F.col(parsed)), F.lit("OBJECT"))
+              & F.endswith(F.col(skeleton), F.lit("}"))
+              & F.coalesce(_closes_once(F.regexp_replace(F.col(skeleton), _NOT_BRACKET, "")),
+                           F.lit(False)))
+    return staged.withColumn(out, F.when(single, F.col(parsed))).drop(parsed, skeleton)
+
+
 def json_object(text: Column) -> Column:
     """VARIANT of ``text`` when it is exactly one JSON object, else NULL."""
     return F.when(is_single_json_object(text), F.try_parse_json(text))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.calendar import utc_month
-from ledgerlens.functions.json_fields import integer_field, json_object, text_field
+from ledgerlens.functions.json_fields import integer_field, text_field, with_json_object
 from ledgerlens.functions.money import exact_ratio, round_money
 from ledgerlens.operators.dedup import one_per_key
 
@@ -52,7 +52,7 @@ def monthly_subscription_flow(subscriptions: DataFrame) -> DataFrame:
 
 
 def _recurring(prices: DataFrame) -> DataFrame:
-    return prices.withColumn("_recurring", json_object(F.col("recurring")))
+    return with_json_object(prices, "recurring", "_recurring")
 
 
 def subscription_price_details(subscriptions: DataFrame, prices: DataFrame,

@@ -25,7 +25,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.json_fields import is_single_json_object
+from ledgerlens.functions.json_fields import with_json_object
 
 CHARGE = "charge"
 LEDGER = "balance_transaction"
@@ -92,22 +92,29 @@ def _string(v: Column) -> Column:
 
 def _parsed(lines: DataFrame) -> DataFrame:
     """Lines with the parsed body ``_v``, its ``object`` key ``_obj``, and ``_pre``, the
-    reason that applies before any per-type check (NULL when there is none)."""
-    body = F.col("body")
-    single = is_single_json_object(body)
-    v = F.when(single, F.try_parse_json(body))
+    reason that applies before any per-type check (NULL when there is none).
+
+    Parsing happens in its own projection, so each body is parsed once; the checks
+    below read the parsed value as a column.
+    """
+    base = lines.select("line_no", "object", "exported_at", "body")
+    parsed = with_json_object(base, "body", "_v")
+    v = F.col("_v")
     obj = _at(v, "$.object")
-    obj_name = F.when(_kind(obj) == "STRING", F.try_variant_get(obj, "$", "string"))
     ident = _at(v, "$.id")
-    id_ok = F.coalesce((_kind(ident) == "STRING")
-                       & (F.length(F.try_variant_get(ident, "$", "string")) > 0), F.lit(False))
+    keyed = parsed.withColumns({
+        "_obj": F.when(_kind(obj) == "STRING", F.try_variant_get(obj, "$", "string")),
+        "_id_ok": F.coalesce((_kind(ident) == "STRING")
+                             & (F.length(F.try_variant_get(ident, "$", "string")) > 0),
+                             F.lit(False)),
+    })
+    body = F.col("body")
     pre = (F.when(body.isNull(), "null_body")
            .when(body.rlike(r"(?U)^\s*$"), "blank")
-           .when(~single, "unparseable")
-           .when(~F.coalesce(obj_name.isin(*KNOWN_OBJECTS), F.lit(False)), "unknown_object")
-           .when(~id_ok, "missing_id"))
-    return lines.select("line_no", "object", "exported_at", "body",
-                        v.alias("_v"), obj_name.alias("_obj"), pre.alias("_pre"))
+           .when(F.col("_v").isNull(), "unparseable")
+           .when(~F.coalesce(F.col("_obj").isin(*KNOWN_OBJECTS), F.lit(False)), "unknown_object")
+           .when(~F.col("_id_ok"), "missing_id"))
+    return keyed.withColumn("_pre", pre).drop("_id_ok")
 
 
 def _charge_checks(v: Column) -> Column:
@@ -155,6 +162,19 @@ def classified(lines: DataFrame) -> DataFrame:
     return p.withColumn("reason", reason).drop("_pre")
 
 
+def _rows_where(df: DataFrame, condition: Column) -> DataFrame:
+    """The rows of ``df`` where ``condition`` holds, selected by a generator.
+
+    Each row emits an array of zero or one copies of itself. A plain ``where`` on the
+    classification columns would be pushed below the projections that parse the body,
+    inlining the whole classification (parse included) into the filter many times over;
+    the generator keeps the parse at one evaluation per line.
+    """
+    row = F.struct(*[F.col(c) for c in df.columns])
+    picked = F.when(condition, F.array(row))
+    return df.select(F.explode(picked).alias("_row")).select("_row.*")
+
+
 def _latest_per_id(rows: DataFrame) -> DataFrame:
     cols = [c for c in rows.columns if c not in ("exported_at", "line_no")]
     order = F.struct("exported_at", "line_no")
@@ -216,22 +236,23 @@ def ledger_of(usable: DataFrame) -> DataFrame:
 def conform_export_charges(lines: DataFrame) -> DataFrame:
     """One typed charge per id among usable charge lines, the latest line winning."""
     c = classified(lines)
-    usable = c.where(F.col("reason").isNull() & (F.col("_obj") == CHARGE))
+    usable = _rows_where(c, F.col("reason").isNull() & (F.col("_obj") == CHARGE))
     return _latest_per_id(charges_of(usable))
 
 
 def conform_export_ledger(lines: DataFrame) -> DataFrame:
     """One typed ledger row per id among usable ledger lines, the latest line winning."""
     c = classified(lines)
-    usable = c.where(F.col("reason").isNull() & (F.col("_obj") == LEDGER))
+    usable = _rows_where(c, F.col("reason").isNull() & (F.col("_obj") == LEDGER))
     return _latest_per_id(ledger_of(usable))
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """Every line that neither conformance can use: line_no, object, reason, body, and
     the body's own object key (``body_object``, NULL when unknown)."""
-    return (classified(lines).where(F.col("reason").isNotNull())
-            .select("line_no", "object", "reason", "body", F.col("_obj").alias("body_object")))
+    c = classified(lines).select("line_no", "object", "reason", "body",
+                                 F.col("_obj").alias("body_object"))
+    return _rows_where(c, F.col("reason").isNotNull())
 
 
 def quarantine_export_lines(lines: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlens.sources.export_lines import (
-    CHARGE, LEDGER, _latest_per_id, charges_of, classified)
+    CHARGE, LEDGER, _rows_where, charges_of, classified)
 from ledgerlens.sources.tables import EXPORT_LINES, PAYMENT_METHOD_DETAILS, table_path
 from ledgerlens.store import fs
 from ledgerlens.store.load import MONTH, read_stored, upsert_by_id
@@ -53,12 +53,12 @@ del PAYMENT_METHOD_DETAILS
 def apply_lines_batch(spark: SparkSession, out: str, batch: DataFrame, batch_id: int) -> None:
     """Conform one micro-batch of export lines into the typed table and quarantine."""
     c = classified(batch)
-    rejected = c.where(F.col("reason").isNotNull()
-                       & ~F.coalesce(F.col("_obj") == LEDGER, F.lit(False)))
+    rejected = _rows_where(c, F.col("reason").isNotNull()
+                           & ~F.coalesce(F.col("_obj") == LEDGER, F.lit(False)))
     (rejected.select("line_no", "object", "reason", "body")
      .write.mode("overwrite").parquet(f"{table_path(out, QUARANTINE)}/batch={batch_id}"))
 
-    usable = c.where(F.col("reason").isNull() & (F.col("_obj") == CHARGE))
+    usable = _rows_where(c, F.col("reason").isNull() & (F.col("_obj") == CHARGE))
     incoming = charges_of(usable)
     latest = (incoming.groupBy("id").agg(F.max_by(F.struct(*incoming.columns),
                                                   F.struct("exported_at", "line_no")).alias("_r"))
@@ -100,4 +100,4 @@ def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
 
 
 __all__ = ["apply_lines_batch", "start_export_lines_conform", "read_typed", "read_quarantine",
-           "MONTH", "_latest_per_id"]
+           "MONTH"]
