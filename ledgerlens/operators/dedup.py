@@ -27,34 +27,46 @@ class ConflictingVersions(ValueError):
     """Two different rows claim to be the newest version of one key."""
 
 
+_HEX = "0123456789abcdef"
+
+
+def fingerprint(*cols) -> "F.Column":
+    """SHA-256 of a row's JSON text; verbatim copies share it, different rows do not."""
+    return F.sha2(F.to_json(F.struct(*cols)), 256)
+
+
 def newest_per_key(df: DataFrame, key: str, version: str | list[str],
                    fail_on_tie: bool = True) -> DataFrame:
     """Keep, per ``key``, the row with the greatest ``version``.
 
-    Verbatim repeats are removed first, so a repeated newest row is not a conflict.
-    With ``fail_on_tie`` the job raises :class:`ConflictingVersions` when two different
-    rows share the greatest version of one key; the check runs as a bounded
-    aggregate (it returns at most one offending key to the driver).
+    One aggregation does it all: ``max_by`` picks the winner, and the highest and lowest
+    row fingerprints at the top version are kept beside it (the lowest via an
+    order-reversing translation of the hex digest). They differ exactly when two
+    different rows share the top version; verbatim copies share a fingerprint and are
+    never a conflict. With ``fail_on_tie`` such a key raises
+    :class:`ConflictingVersions` (the check returns at most one key to the driver).
 
-    The winner is found with ``max_by`` over a struct, an aggregate with a map-side
-    partial step, so a key with many versions never gathers all its rows in one task.
+    The aggregate has a map-side partial step, so a key with many versions never
+    gathers all its rows in one task.
     """
     versions = [version] if isinstance(version, str) else list(version)
     cols = df.columns
-    unique = distinct_rows(df)
-    order = F.struct(*[F.col(v) for v in versions])
+    fp = fingerprint(*[F.col(c) for c in cols])
+    top = [F.col(v) for v in versions]
+    rows = df.withColumn("_fp", fp).withColumn(
+        "_fp_rev", F.translate(F.col("_fp"), _HEX, _HEX[::-1]))
+    agg = rows.groupBy(key).agg(
+        F.max_by(F.struct(*[F.col(c) for c in cols]), F.struct(*top, F.col("_fp")))
+        .alias("_row"),
+        F.max(F.struct(*top, F.col("_fp"))).alias("_hi"),
+        F.max(F.struct(*top, F.col("_fp_rev"))).alias("_lo"))
+    tie = F.col("_hi._fp") != F.translate(F.col("_lo._fp_rev"), _HEX[::-1], _HEX)
     if fail_on_tie:
-        per_version = unique.groupBy(key, *versions).agg(F.count(F.lit(1)).alias("_n"))
-        ties = (per_version.groupBy(key)
-                .agg(F.max_by(F.col("_n"), F.struct(*[F.col(v) for v in versions]))
-                     .alias("_n_top"))
-                .where(F.col("_n_top") > 1).select(key).limit(1).collect())
+        ties = agg.where(tie).select(key).limit(1).collect()
         if ties:
             raise ConflictingVersions(
                 f"different rows share the newest version of {key}={ties[0][0]!r}")
-    row = F.struct(*[F.col(c) for c in cols])
-    return (unique.groupBy(key).agg(F.max_by(row, order).alias("_row"))
-            .select("_row.*"))
+    return agg.select("_row.*")
 
 
 def newest_order(*cols: str) -> list[Column]:

@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens.functions.calendar import utc_month
-from ledgerlens.operators.dedup import newest_per_key
+from ledgerlens.operators.dedup import ConflictingVersions, fingerprint, newest_per_key
 from ledgerlens.sources.tables import CHARGES, OBJECT_TABLES, SCHEMAS, read_table, table_path
 from ledgerlens.store import fs
 from ledgerlens.store.runlog import completed_objects, log_run, new_run_id, now
@@ -356,6 +356,13 @@ def resync_all(spark: SparkSession, store: str, sources: dict[str, DataFrame],
 
 CHARGE_ONLY_COLUMNS = ("payment_intent", "balance_transaction", "failure_code", "metadata")
 
+# The stored charges keep, beside their declared columns, the ``updated`` time and row
+# fingerprint of the change last applied to each id. Readers select the declared
+# columns, so these stay hidden; files written before any change simply read as NULL.
+APPLIED_VERSION = [T.StructField("_updated", T.LongType()),
+                   T.StructField("_fingerprint", T.StringType())]
+VERSIONED_CHARGES = T.StructType(CHARGES.fields + APPLIED_VERSION)
+
 
 def charge_versions(updates: DataFrame) -> DataFrame:
     """Newest version of each charge id in a batch of changes (verbatim repeats count
@@ -367,18 +374,47 @@ def apply_charge_versions(spark: SparkSession, store: str, versions: DataFrame,
                           run_id: str | None = None) -> tuple[int, int, int]:
     """Upsert newest charge versions (one row per id) into the stored charges.
 
-    Columns the change feed lacks (payment intent, balance transaction, failure code,
-    metadata) keep their stored values for known ids and are NULL for new ids.
+    A version replaces the stored charge only when it is newer than the version applied
+    before (or none was); an older or identical version changes nothing, and a different
+    row with the same ``updated`` as the applied one fails the job. Columns the change
+    feed lacks (payment intent, balance transaction, failure code, metadata) keep their
+    stored values for known ids and are NULL for new ids. Only the month partitions of
+    the incoming charges are read.
     """
     run_id = run_id or new_run_id()
-    live = table_path(store, "charges")
-    if fs.exists(spark, live):
-        extra = read_table(spark, store, "charges").select("id", *CHARGE_ONLY_COLUMNS)
-        joined = versions.join(extra, "id", "left")
-    else:
-        joined = versions
-    rows = conform(joined, "charges").select(*CHARGES.fieldNames())
-    return upsert_by_id(spark, store, "charges", rows, run_id)
+    staging = f"{store.rstrip('/')}/_staging/{run_id}-{uuid.uuid4().hex[:8]}"
+    fp_cols = [c for c in versions.columns]
+    staged_path = f"{staging}/versions.parquet"
+    with_month(versions.withColumn("_fingerprint", fingerprint(*[F.col(c) for c in fp_cols]))
+               ).write.parquet(staged_path)
+    try:
+        incoming = spark.read.parquet(staged_path)
+        months = [r[0] for r in incoming.select(MONTH).distinct().collect()]
+        live = table_path(store, "charges")
+        if fs.exists(spark, live) and months:
+            stored = read_stored(spark, store, "charges", VERSIONED_CHARGES).where(
+                _in_months(months)).select("id", *CHARGE_ONLY_COLUMNS, "_updated",
+                                           F.col("_fingerprint").alias("_stored_fp"))
+            joined = incoming.join(stored, "id", "left")
+        else:
+            joined = incoming
+            for c in CHARGE_ONLY_COLUMNS:
+                joined = joined.withColumn(c, F.lit(None).cast("string"))
+            joined = (joined.withColumn("_updated", F.lit(None).cast("bigint"))
+                      .withColumn("_stored_fp", F.lit(None).cast("string")))
+        clash = joined.where((F.col("updated") == F.col("_updated"))
+                             & (F.col("_fingerprint") != F.col("_stored_fp"))
+                             ).select("id").limit(1).collect()
+        if clash:
+            raise ConflictingVersions(
+                f"a different version of charge {clash[0][0]!r} was already applied "
+                "with the same updated time")
+        newer = joined.where(F.col("_updated").isNull() | (F.col("updated") > F.col("_updated")))
+        rows = newer.withColumn("_updated", F.col("updated")).select(
+            *[F.col(f.name).cast(f.dataType) for f in VERSIONED_CHARGES.fields])
+        return upsert_by_id(spark, store, "charges", rows, run_id, schema=VERSIONED_CHARGES)
+    finally:
+        fs.remove_own_folder(spark, staging)
 
 
 def resync_charges(spark: SparkSession, store: str, updates: DataFrame) -> DataFrame:

@@ -4,12 +4,12 @@ Changes are read as a file stream with a declared schema. Each micro-batch:
 
 1. collapses to the newest version per id (verbatim repeats count once; two different
    rows sharing the newest ``updated`` fail the query);
-2. compares those versions with the versions already applied, kept in the side table
-   ``<store>/charge_versions.parquet`` (id, updated, fingerprint), reading only the
-   month partitions of the batch's charges;
+2. compares those versions with the version already applied to each stored charge
+   (its ``updated`` time and row fingerprint, kept in hidden columns of the stored
+   charges), reading only the month partitions of the batch's charges;
 3. keeps versions newer than the applied one, fails on a different row with the same
    ``updated``, and ignores older or identical ones;
-4. upserts the survivors into the stored charges, then records them as applied.
+4. upserts the survivors into the stored charges together with their version.
 
 Progress is checkpointed by Structured Streaming. A replayed micro-batch finds its
 versions already applied (or re-applies identical rows), so a restart neither loses
@@ -20,70 +20,15 @@ one-shot :func:`ledgerlens.store.load.resync_charges` of the whole change feed.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerlens.operators.dedup import ConflictingVersions
-from ledgerlens.sources.tables import CHARGE_UPDATES, table_path
-from ledgerlens.store import fs
-from ledgerlens.store.load import (
-    MONTH, apply_charge_versions, charge_versions, read_stored, upsert_by_id, with_month)
-from ledgerlens.store.runlog import new_run_id
-
-VERSIONS = "charge_versions"
-VERSIONS_SCHEMA = T.StructType([
-    T.StructField("id", T.StringType()),
-    T.StructField("updated", T.LongType()),
-    T.StructField("fingerprint", T.StringType()),
-    T.StructField("created", T.LongType()),
-])
-
-
-def _fingerprint(df: DataFrame) -> DataFrame:
-    cols = [c for c in CHARGE_UPDATES.fieldNames()]
-    return df.withColumn("fingerprint", F.sha2(F.to_json(F.struct(*cols)), 256))
-
+from ledgerlens.sources.tables import CHARGE_UPDATES
+from ledgerlens.store.load import apply_charge_versions, charge_versions
 
 def apply_change_batch(spark: SparkSession, store: str, batch: DataFrame) -> int:
-    """Apply one micro-batch of charge changes; returns the number of versions applied."""
-    versions = with_month(_fingerprint(charge_versions(batch)))
-    months = [r[0] for r in versions.select(MONTH).distinct().collect()]
-    if not months:
-        return 0
-    if fs.exists(spark, table_path(store, VERSIONS)):
-        in_months = F.col(MONTH).isin([m for m in months if m is not None])
-        if None in months:
-            in_months = in_months | F.col(MONTH).isNull()
-        applied = (read_stored(spark, store, VERSIONS, VERSIONS_SCHEMA).where(in_months)
-                   .select("id", F.col("updated").alias("_applied"),
-                           F.col("fingerprint").alias("_applied_fp")))
-        compared = versions.join(applied, "id", "left")
-    else:
-        compared = (versions.withColumn("_applied", F.lit(None).cast("bigint"))
-                    .withColumn("_applied_fp", F.lit(None).cast("string")))
-    clash = compared.where((F.col("updated") == F.col("_applied"))
-                           & (F.col("fingerprint") != F.col("_applied_fp"))
-                           ).select("id").limit(1).collect()
-    if clash:
-        raise ConflictingVersions(
-            f"a different version of charge {clash[0][0]!r} was already applied "
-            "with the same updated time")
-    newer = compared.where(F.col("_applied").isNull() | (F.col("updated") > F.col("_applied")))
-    # Stage the winning versions once below the store: both writes below read the same
-    # rows, and the lineage back to the source files is cut.
-    staging = f"{store.rstrip('/')}/_staging/{new_run_id()}"
-    newer.drop("_applied", "_applied_fp", MONTH).write.parquet(f"{staging}/versions.parquet")
-    newer = spark.read.parquet(f"{staging}/versions.parquet")
-    try:
-        applied_count = newer.count()
-        if applied_count:
-            apply_charge_versions(spark, store, newer.drop("fingerprint"))
-            upsert_by_id(spark, store, VERSIONS, newer.select(*VERSIONS_SCHEMA.fieldNames()),
-                         schema=VERSIONS_SCHEMA)
-    finally:
-        fs.remove_own_folder(spark, staging)
-    return applied_count
+    """Apply one micro-batch of charge changes; returns the number of changed ids."""
+    inserted, replaced, _ = apply_charge_versions(spark, store, charge_versions(batch))
+    return inserted + replaced
 
 
 def start_charges_upsert(spark: SparkSession, store: str, changes_path: str,
