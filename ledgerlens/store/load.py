@@ -248,7 +248,8 @@ def _in_months(months: list) -> "F.Column":
 
 def upsert_by_id(spark: SparkSession, store: str, name: str, rows: DataFrame,
                  run_id: str | None = None,
-                 schema: T.StructType | None = None) -> tuple[int, int, int]:
+                 schema: T.StructType | None = None,
+                 carry: list[T.StructField] | None = None) -> tuple[int, int, int]:
     """Upsert ``rows`` (one per id, with the table's columns) into a stored table by id.
 
     An id's ``created`` never changes, so its stored row lives in the month partition of
@@ -259,18 +260,22 @@ def upsert_by_id(spark: SparkSession, store: str, name: str, rows: DataFrame,
     Rows identical to the stored ones change nothing, so applying the same rows twice
     is a no-op. Returns (inserted, replaced, kept) id counts.
 
-    ``schema`` names the columns of tables outside the billing schemas (side tables).
+    ``schema`` names the columns the rows carry (default: the table's declared columns).
+    ``carry`` names stored columns outside ``schema`` whose values known ids keep (NULL
+    for new ids), such as the hidden applied-version columns of the stored charges.
     """
     run_id = run_id or new_run_id()
     schema = schema or SCHEMAS[name]
-    cols = schema.fieldNames()
+    carry = [f for f in (carry or []) if f.name not in schema.fieldNames()]
+    full = T.StructType(schema.fields + carry)
+    cols = full.fieldNames()
     live = table_path(store, name)
     staging_root = f"{store.rstrip('/')}/_staging/{run_id}-{uuid.uuid4().hex[:8]}"
     staged = table_path(staging_root, name)
     incoming_path = f"{staging_root}/_incoming_{name}.parquet"
     # Stage the incoming rows once: several steps below read them, and the lineage back
     # to the caller's sources is cut.
-    incoming = with_month(rows.select(*cols))
+    incoming = with_month(rows.select(*schema.fieldNames()))
     incoming.write.parquet(incoming_path)
     incoming = spark.read.schema(incoming.schema).parquet(incoming_path)
     try:
@@ -279,12 +284,15 @@ def upsert_by_id(spark: SparkSession, store: str, name: str, rows: DataFrame,
         n_in = sum(r[1] for r in per_month)
         exists = fs.exists(spark, live)
         if exists:
-            stored_all = read_stored(spark, store, name, schema)
+            stored_all = read_stored(spark, store, name, full)
             total_before = stored_all.count()
             stored = stored_all.where(_in_months(months))
         else:
-            stored = with_month(spark.createDataFrame([], schema))
+            stored = with_month(spark.createDataFrame([], full))
             total_before = 0
+        if carry:
+            carried = stored.select("id", *[f.name for f in carry])
+            incoming = incoming.join(carried, "id", "left").select(*cols, MONTH)
         new = incoming.select("id", MONTH, F.struct(*cols).alias("_new"))
         old = stored.select("id", F.struct(*cols).alias("_old"))
         changed = ~F.col("_new").eqNullSafe(F.col("_old"))
@@ -300,7 +308,7 @@ def upsert_by_id(spark: SparkSession, store: str, name: str, rows: DataFrame,
                 incoming.select("id"), "id", "left_anti")
             content = kept_rows.unionByName(incoming.where(_in_months(touched)))
             _write(content.repartitionByRange(MONTH, "id"), staged)
-            _write(read_stored(spark, staging_root, name, schema), live, dynamic=exists)
+            _write(read_stored(spark, staging_root, name, full), live, dynamic=exists)
     finally:
         fs.remove_own_folder(spark, staging_root)
     return n_in - replaced, replaced, total_before - replaced
@@ -326,7 +334,8 @@ def resync_table(spark: SparkSession, store: str, name: str, export: DataFrame,
     started = now()
     try:
         rows = _unique_export(export, name)
-        inserted, replaced, kept = upsert_by_id(spark, store, name, rows, run_id)
+        inserted, replaced, kept = upsert_by_id(spark, store, name, rows, run_id,
+                                                carry=CARRIED.get(name))
     except Exception as exc:
         log_run(spark, store, run_id, name, "resync", "error", started,
                 error_message=str(exc)[:2000])
@@ -362,6 +371,8 @@ CHARGE_ONLY_COLUMNS = ("payment_intent", "balance_transaction", "failure_code",
 APPLIED_VERSION = [T.StructField("_updated", T.LongType()),
                    T.StructField("_fingerprint", T.StringType())]
 VERSIONED_CHARGES = T.StructType(CHARGES.fields + APPLIED_VERSION)
+# Hidden columns that upserts from other sources keep for known ids.
+CARRIED = {"charges": APPLIED_VERSION}
 
 
 def charge_versions(updates: DataFrame) -> DataFrame:

@@ -191,3 +191,43 @@ def test_sync_entry_validates_before_writing(spark, tmp_store, charges):
     out = load.sync_entry(spark, tmp_store, {"charges": charges}, "auto", "charges").collect()
     assert [tuple(r) for r in out] == [("charges", "skipped", 5)]
     assert set(OBJECT_TABLES) >= {"charges"}
+
+
+def test_export_lines_upsert_into_the_store_and_quarantine_the_rest(spark, tmp_store, charges):
+    import datetime as dt
+
+    from ledgerlens.sources.tables import EXPORT_LINES
+    from ledgerlens.store import export_load
+
+    load.backfill_object(spark, tmp_store, "charges", charges)
+    t0 = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    # Export lines made up for the test: an update of a stored charge, a new charge,
+    # a ledger row, and two lines that cannot be loaded.
+    lines = spark.createDataFrame([
+        (1, "charge", t0, '{"id": "ch_1", "object": "charge", "amount": "250", '
+                          '"created": 1704067200, "payment_method_details": '
+                          '{"type": "card", "card": {"brand": "amex"}}}'),
+        (2, "charge", t0, '{"id": "ch_x", "object": "charge", "amount": 9, "created": 1706745600}'),
+        (3, "balance_transaction", t0, '{"id": "txn_x", "object": "balance_transaction", '
+                                       '"type": "charge", "source": "ch_x", "amount": 9, '
+                                       '"fee": 1, "net": 8, "created": 1706745600, '
+                                       '"fee_details": [{"amount": 1, "description": "p"}]}'),
+        (4, None, t0, '{"id": "ch_y", "object": "charge", "amount": 1.5}'),
+        (5, None, t0, None),
+    ], EXPORT_LINES)
+    report = {r.table_name: r for r in export_load.load_export_lines(
+        spark, tmp_store, lines).collect()}
+    assert tuple(report["charges"])[1:] == (1, 1, 4, 6)
+    assert report["export_quarantine"].inserted == 2
+    stored = {r.id: r for r in read_table(spark, tmp_store, "charges").collect()}
+    assert stored["ch_1"].amount == 250 and stored["ch_1"].metadata == '{"k": "v"}'
+    assert stored["ch_1"].payment_method_details.card.brand == "amex"
+    assert stored["ch_1"].payment_method_details.card.last4 == "4242"
+    assert stored["ch_x"].payment_intent is None
+    ledger = read_table(spark, tmp_store, "balance_transactions").collect()
+    assert [(r.id, r.fee, r.fee_details[0].description) for r in ledger] == [("txn_x", 1, "p")]
+    export_load.load_export_lines(spark, tmp_store, lines)
+    quarantined = export_load.read_quarantine(spark, tmp_store).collect()
+    assert sorted((r.line_no, r.reason) for r in quarantined) == [(4, "bad_value"),
+                                                                  (5, "null_body")]
+    assert read_table(spark, tmp_store, "charges").count() == 6
