@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def one_per_key(df: DataFrame, *keys: str) -> DataFrame:
@@ -35,9 +36,20 @@ def fingerprint(*cols) -> "F.Column":
     return F.sha2(F.to_json(F.struct(*cols)), 256)
 
 
+def row_fingerprint(df: DataFrame) -> "F.Column":
+    """Fingerprint of all of ``df``'s columns. JSON text keeps field names, so a NULL
+    field and a present one never collide; timestamps enter as exact microseconds, since
+    their JSON text stops at milliseconds."""
+    cols = [F.unix_micros(F.col(f.name)).alias(f.name)
+            if isinstance(f.dataType, T.TimestampType) else F.col(f.name)
+            for f in df.schema.fields]
+    return fingerprint(*cols)
+
+
 def newest_per_key(df: DataFrame, key: str, version: str | list[str],
                    fail_on_tie: bool = True) -> DataFrame:
-    """Keep, per ``key``, the row with the greatest ``version``.
+    """Keep, per ``key``, the row with the greatest ``version`` (with no version columns,
+    the key's only row: any two different rows of one key are then a conflict).
 
     One aggregation does it all: ``max_by`` picks the winner, and the highest and lowest
     row fingerprints at the top version are kept beside it (the lowest via an
@@ -51,7 +63,7 @@ def newest_per_key(df: DataFrame, key: str, version: str | list[str],
     """
     versions = [version] if isinstance(version, str) else list(version)
     cols = df.columns
-    fp = fingerprint(*[F.col(c) for c in cols])
+    fp = row_fingerprint(df)
     top = [F.col(v) for v in versions]
     rows = df.withColumn("_fp", fp).withColumn(
         "_fp_rev", F.translate(F.col("_fp"), _HEX, _HEX[::-1]))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.dedup import one_per_key
+from ledgerlens.operators.dedup import one_per_key, row_fingerprint
 from ledgerlens.sources.tables import REPEATING_TABLES
 
 
@@ -145,14 +145,17 @@ def repeated_row_census(tables: dict[str, DataFrame]) -> DataFrame:
     values included, NULL equal to NULL), distinct non-NULL first-column values, and
     first-column values carried by two or more different rows.
 
-    Each table is grouped once by all its columns (counting copies) and once more by
-    its first column over the distinct rows; the union of the per-table summaries is
-    one row per table.
+    Rows are compared by a 256-bit fingerprint of all their columns rather than by the
+    columns themselves, so the shuffle moves a key and a digest per row, not whole rows
+    with kilobytes of metadata (a collision is vanishingly unlikely). Each table is
+    grouped once by (first column, fingerprint), counting copies, and once more by its
+    first column; the union of the per-table summaries is one row per table.
     """
     parts = []
     for name, df in tables.items():
         key = df.columns[0]
-        copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+        keyed = df.select(F.col(key), row_fingerprint(df).alias("_fp"))
+        copies = keyed.groupBy(key, "_fp").agg(F.count(F.lit(1)).alias("_copies"))
         per_key = copies.groupBy(key).agg(F.count(F.lit(1)).alias("_versions"),
                                           F.sum("_copies").alias("_rows"))
         parts.append(per_key.agg(

@@ -315,12 +315,15 @@ def upsert_by_id(spark: SparkSession, store: str, name: str, rows: DataFrame,
 
 
 def _unique_export(df: DataFrame, name: str) -> DataFrame:
-    """Export rows without verbatim repeats; fails when an id still has two rows."""
-    rows = conform(df, name).dropDuplicates()
-    clash = rows.groupBy("id").count().where(F.col("count") > 1).select("id").limit(1).collect()
-    if clash:
-        raise DuplicateIds(f"{name}: export holds different rows for id {clash[0][0]!r}")
-    return rows
+    """Export rows without verbatim repeats; fails when an id still has two rows.
+
+    One aggregation by id keeps a row and the extreme row fingerprints of the id, which
+    differ exactly when the id carries two different rows.
+    """
+    try:
+        return newest_per_key(conform(df, name), "id", [], fail_on_tie=True)
+    except ConflictingVersions as exc:
+        raise DuplicateIds(f"{name}: export holds different rows for one id ({exc})") from exc
 
 
 def resync_table(spark: SparkSession, store: str, name: str, export: DataFrame,
