@@ -92,6 +92,14 @@ def converted_settlements(spark: SparkSession, root: str) -> DataFrame:
                                       _t(spark, root, "balance_transactions"))
 
 
+def fee_components_by_currency(spark: SparkSession, root: str) -> DataFrame:
+    return fees.fee_components_by_currency(_t(spark, root, "balance_transactions"))
+
+
+def monthly_net_settlement(spark: SparkSession, root: str) -> DataFrame:
+    return fees.monthly_net_settlement(_t(spark, root, "balance_transactions"))
+
+
 # Listings --------------------------------------------------------------------------
 
 def recent_ledger(spark: SparkSession, root: str, n: int = 200) -> DataFrame:

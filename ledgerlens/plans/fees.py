@@ -258,10 +258,54 @@ def daily_ledger_by_type(ledger: DataFrame) -> DataFrame:
     ).orderBy(F.col("day").desc_nulls_first(), "type", "currency")
 
 
+
+
+
+def fee_components_by_currency(ledger: DataFrame) -> DataFrame:
+    """Fee component totals per settlement currency (the ledger row's currency), with each
+    component's share of that currency's component total, so shares never mix
+    currencies."""
+    elements = _fee_elements(ledger, "currency")
+    grouped = elements.groupBy("currency", "fee_component").agg(
+        F.count(F.lit(1)).alias("occurrences"), F.sum("amount").alias("_sum"))
+    currency_total = F.sum("_sum").over(Window.partitionBy("currency"))
+    return grouped.select(
+        "currency", "fee_component", "occurrences",
+        minor_to_units(F.col("_sum")).alias("total_amount"),
+        share_pct(F.col("_sum"), currency_total).alias("pct_of_currency"),
+    ).orderBy(F.col("currency").asc_nulls_first(), F.col("total_amount").desc_nulls_first(),
+              "fee_component")
+
+
+# Ledger types with a column of their own in the settlement report; the rest add to
+# other_amount.
+SETTLEMENT_TYPES = ("charge", "refund", "payout")
+
+
+def monthly_net_settlement(ledger: DataFrame) -> DataFrame:
+    """Balance movement per UTC month and settlement currency: amounts of charges, refunds,
+    payouts and all other ledger types, total fees and the stored net, exact in units.
+
+    One pass, one aggregation: each measure is a conditional sum.
+    """
+    rows = one_per_key(ledger.select("id", "type", "currency", "amount", "fee", "net",
+                                     "created"), "id")
+    typed = [minor_to_units(F.sum(F.when(F.col("type") == t, F.col("amount"))))
+             .alias(f"{t}_amount") for t in SETTLEMENT_TYPES]
+    other = ~F.coalesce(F.col("type").isin(*SETTLEMENT_TYPES), F.lit(False))
+    return rows.groupBy(utc_month(F.col("created")).alias("month"), "currency").agg(
+        F.count(F.lit(1)).alias("transactions"), *typed,
+        minor_to_units(F.sum(F.when(other, F.col("amount")))).alias("other_amount"),
+        minor_to_units(F.sum("fee")).alias("total_fees"),
+        minor_to_units(F.sum("net")).alias("total_net"),
+    ).orderBy(F.col("month").desc_nulls_first(), F.col("currency").asc_nulls_first())
+
+
 __all__ = [
     "fee_summary", "monthly_fees", "payment_method_split", "card_type_split",
     "fees_by_card_type", "fee_components", "card_origin_fees", "ledger_by_type",
     "fee_summary_by_currency", "monthly_fees_by_currency", "monthly_payment_method_fees",
     "monthly_card_origin_fees", "daily_ledger_by_type", "fee_components_by_month",
     "customer_fee_profile", "converted_settlements",
+    "fee_components_by_currency", "monthly_net_settlement",
 ]

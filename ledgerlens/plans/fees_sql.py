@@ -208,3 +208,24 @@ SELECT CAST(make_timestamp(CAST(created AS BIGINT) * 1000000) AS DATE) AS day, t
        {_cents('sum(fee)')} AS total_fees, {_cents('sum(net)')} AS total_net
 FROM {_LEDGER} t GROUP BY 1, 2, 3
 """
+
+FEE_COMPONENTS_BY_CURRENCY_SQL = f"""
+WITH e AS (SELECT currency, unnest(fee_details) AS el FROM {_LEDGER} t WHERE type = 'charge'),
+g AS (SELECT currency, el.description AS fee_component, count(*) AS occurrences,
+             sum(el.amount) AS s
+      FROM e GROUP BY 1, 2)
+SELECT currency, fee_component, occurrences, {_cents('s')} AS total_amount,
+       {_share('s', '(sum(s) OVER (PARTITION BY currency))')} AS pct_of_currency
+FROM g
+"""
+
+MONTHLY_NET_SETTLEMENT_SQL = f"""
+SELECT {_MONTH.format(c='created')} AS month, currency, count(*) AS transactions,
+       {_cents("sum(amount) FILTER (WHERE type = 'charge')")} AS charge_amount,
+       {_cents("sum(amount) FILTER (WHERE type = 'refund')")} AS refund_amount,
+       {_cents("sum(amount) FILTER (WHERE type = 'payout')")} AS payout_amount,
+       {_cents("sum(amount) FILTER (WHERE type IS NULL OR type NOT IN ('charge', 'refund', 'payout'))")}
+         AS other_amount,
+       {_cents('sum(fee)')} AS total_fees, {_cents('sum(net)')} AS total_net
+FROM {_LEDGER} t GROUP BY 1, 2
+"""
