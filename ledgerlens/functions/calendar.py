@@ -19,8 +19,3 @@ def utc_day(epoch_seconds: Column) -> Column:
 def utc_month(epoch_seconds: Column) -> Column:
     """'yyyy-MM' text of the UTC month of an epoch-seconds column."""
     return F.date_format(utc_day(epoch_seconds), "yyyy-MM")
-
-
-def timestamp_month(ts: Column) -> Column:
-    """'yyyy-MM' text of a TIMESTAMP column in UTC."""
-    return F.date_format(F.to_date(F.to_utc_timestamp(ts, F.current_timezone())), "yyyy-MM")

@@ -13,11 +13,6 @@ def method_type(pmd: str = "payment_method_details") -> Column:
     return F.col(pmd).getField("type")
 
 
-def method_or_unknown(pmd: str = "payment_method_details") -> Column:
-    """Payment method type with NULL read as 'unknown' (merging with a literal 'unknown')."""
-    return F.coalesce(method_type(pmd), F.lit(UNKNOWN))
-
-
 def card_field(field: str, pmd: str = "payment_method_details") -> Column:
     return F.col(pmd).getField("card").getField(field)
 

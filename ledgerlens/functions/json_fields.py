@@ -21,11 +21,6 @@ _JSON_SPACE = r"[ \t\n\r]+"
 _NOT_BRACKET = r"[^\[\]{}]"
 
 
-def parse_json(text: Column) -> Column:
-    """VARIANT of ``text``, NULL when it is not valid JSON."""
-    return F.try_parse_json(text)
-
-
 def _closes_once(brackets: Column) -> Column:
     """True when a string of brackets opens with '{' and closes it only at its end."""
 
