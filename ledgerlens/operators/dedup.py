@@ -41,36 +41,50 @@ def row_fingerprint(df: DataFrame) -> "F.Column":
     return fingerprint(*cols)
 
 
-def newest_per_key(df: DataFrame, key: str, version: str | list[str],
-                   fail_on_tie: bool = True) -> DataFrame:
-    """Keep, per ``key``, the row with the greatest ``version`` (with no version columns,
-    the key's only row: any two different rows of one key are then a conflict).
+def newest_with_conflicts(df: DataFrame, key: str, version: str | list[str]) -> DataFrame:
+    """Per ``key``, the row with the greatest ``version`` plus a boolean ``_conflict``:
+    true when a different row shares that greatest version (with no version columns:
+    when the key carries two different rows).
 
     One aggregation does it all: ``max_by`` picks the winner, and the highest and lowest
     row fingerprints at the top version are kept beside it (the lowest via an
     order-reversing translation of the hex digest). They differ exactly when two
     different rows share the top version; verbatim copies share a fingerprint and are
-    never a conflict. With ``fail_on_tie`` such a key raises
-    :class:`ConflictingVersions` (the check returns at most one key to the driver).
-
-    The aggregate has a map-side partial step, so a key with many versions never
-    gathers all its rows in one task.
+    never a conflict. The aggregate has a map-side partial step, so a key with many
+    versions never gathers all its rows in one task.
     """
     versions = [version] if isinstance(version, str) else list(version)
     cols = df.columns
-    fp = row_fingerprint(df)
     top = [F.col(v) for v in versions]
-    rows = df.withColumn("_fp", fp).withColumn(
+    rows = df.withColumn("_fp", row_fingerprint(df)).withColumn(
         "_fp_rev", F.translate(F.col("_fp"), _HEX, _HEX[::-1]))
     agg = rows.groupBy(key).agg(
         F.max_by(F.struct(*[F.col(c) for c in cols]), F.struct(*top, F.col("_fp")))
         .alias("_row"),
         F.max(F.struct(*top, F.col("_fp"))).alias("_hi"),
         F.max(F.struct(*top, F.col("_fp_rev"))).alias("_lo"))
-    tie = F.col("_hi._fp") != F.translate(F.col("_lo._fp_rev"), _HEX[::-1], _HEX)
+    conflict = F.col("_hi._fp") != F.translate(F.col("_lo._fp_rev"), _HEX[::-1], _HEX)
+    return agg.select("_row.*", conflict.alias("_conflict"))
+
+
+def raise_on_conflict(df: DataFrame, key: str) -> None:
+    """Raise :class:`ConflictingVersions` if any row of ``df`` has ``_conflict`` set
+    (returns at most one key to the driver)."""
+    clash = df.where(F.col("_conflict")).select(key).limit(1).collect()
+    if clash:
+        raise ConflictingVersions(
+            f"different rows share the newest version of {key}={clash[0][0]!r}")
+
+
+def newest_per_key(df: DataFrame, key: str, version: str | list[str],
+                   fail_on_tie: bool = True) -> DataFrame:
+    """Keep, per ``key``, the row with the greatest ``version`` (with no version columns,
+    the key's only row: any two different rows of one key are then a conflict).
+
+    With ``fail_on_tie`` two different rows sharing the greatest version raise
+    :class:`ConflictingVersions`; see :func:`newest_with_conflicts`.
+    """
+    out = newest_with_conflicts(df, key, version)
     if fail_on_tie:
-        ties = agg.where(tie).select(key).limit(1).collect()
-        if ties:
-            raise ConflictingVersions(
-                f"different rows share the newest version of {key}={ties[0][0]!r}")
-    return agg.select("_row.*")
+        raise_on_conflict(out, key)
+    return out.drop("_conflict")

@@ -34,7 +34,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens.functions.calendar import utc_month
-from ledgerlens.operators.dedup import ConflictingVersions, fingerprint, newest_per_key
+from ledgerlens.operators.dedup import (
+    ConflictingVersions, fingerprint, newest_per_key, newest_with_conflicts, raise_on_conflict)
 from ledgerlens.sources.tables import CHARGES, OBJECT_TABLES, SCHEMAS, read_table, table_path
 from ledgerlens.store import fs
 from ledgerlens.store.runlog import completed_objects, log_run, new_run_id, now
@@ -378,10 +379,16 @@ VERSIONED_CHARGES = T.StructType(CHARGES.fields + APPLIED_VERSION)
 CARRIED = {"charges": APPLIED_VERSION}
 
 
-def charge_versions(updates: DataFrame) -> DataFrame:
+def charge_versions(updates: DataFrame, check: bool = True) -> DataFrame:
     """Newest version of each charge id in a batch of changes (verbatim repeats count
-    once; two different rows sharing the newest ``updated`` fail the job)."""
-    return newest_per_key(updates, "id", "updated", fail_on_tie=True)
+    once; two different rows sharing the newest ``updated`` fail the job).
+
+    With ``check=False`` the result keeps a ``_conflict`` column instead, for callers
+    that stage the versions anyway and check the staged rows (one pass instead of two).
+    """
+    if check:
+        return newest_per_key(updates, "id", "updated", fail_on_tie=True)
+    return newest_with_conflicts(updates, "id", "updated")
 
 
 def apply_charge_versions(spark: SparkSession, store: str, versions: DataFrame,
@@ -397,12 +404,15 @@ def apply_charge_versions(spark: SparkSession, store: str, versions: DataFrame,
     """
     run_id = run_id or new_run_id()
     staging = f"{store.rstrip('/')}/_staging/{run_id}-{uuid.uuid4().hex[:8]}"
-    fp_cols = [c for c in versions.columns]
+    fp_cols = [c for c in versions.columns if c != "_conflict"]
     staged_path = f"{staging}/versions.parquet"
     with_month(versions.withColumn("_fingerprint", fingerprint(*[F.col(c) for c in fp_cols]))
                ).write.parquet(staged_path)
     try:
         incoming = spark.read.parquet(staged_path)
+        if "_conflict" in incoming.columns:
+            raise_on_conflict(incoming, "id")
+            incoming = incoming.drop("_conflict")
         months = [r[0] for r in incoming.select(MONTH).distinct().collect()]
         live = table_path(store, "charges")
         if fs.exists(spark, live) and months:
@@ -438,7 +448,7 @@ def resync_charges(spark: SparkSession, store: str, updates: DataFrame) -> DataF
     started = now()
     try:
         inserted, replaced, kept = apply_charge_versions(
-            spark, store, charge_versions(updates), run_id)
+            spark, store, charge_versions(updates, check=False), run_id)
     except Exception as exc:
         log_run(spark, store, run_id, "charges", "resync", "error", started,
                 error_message=str(exc)[:2000])
