@@ -24,9 +24,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlens.sources.export_lines import (
     CHARGE, LEDGER, _rows_where, charges_of, classified)
-from ledgerlens.sources.tables import EXPORT_LINES, PAYMENT_METHOD_DETAILS, table_path
+from ledgerlens.sources.tables import EXPORT_LINES, table_path
 from ledgerlens.store import fs
-from ledgerlens.store.load import MONTH, read_stored, upsert_by_id
+from ledgerlens.store.load import read_stored, upsert_by_id
 
 TYPED = "export_charges"
 QUARANTINE = "export_quarantine"
@@ -47,7 +47,6 @@ TYPED_SCHEMA = T.StructType([
     T.StructField("exported_at", T.TimestampType()), T.StructField("line_no", T.LongType()),
 ])
 OUTPUT_COLUMNS = TYPED_SCHEMA.fieldNames()[:-2]
-del PAYMENT_METHOD_DETAILS
 
 
 def apply_lines_batch(spark: SparkSession, out: str, batch: DataFrame, batch_id: int) -> None:
@@ -98,6 +97,3 @@ def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path).select("line_no", "object", "reason", "body")
 
-
-__all__ = ["apply_lines_batch", "start_export_lines_conform", "read_typed", "read_quarantine",
-           "MONTH"]
