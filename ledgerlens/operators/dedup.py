@@ -1,10 +1,11 @@
 """Removing verbatim repeats and collapsing versions.
 
-Exports repeat some rows verbatim. The billing exports promise that rows sharing an
-id are copies, so keeping one row per id removes exactly the repeats. Deduplicating
-on the id alone, after projecting only the columns a query needs, shuffles narrow rows
-keyed by a high-cardinality id (no hot keys), and leaves the data hash-partitioned by
-id, which a following join or aggregation on the id reuses without another exchange.
+Exports repeat some rows verbatim, and the billing exports promise that rows sharing
+an id are copies. After projecting only the columns a query needs, the rows are
+shuffled by id (a high-cardinality key, no hot values) and made distinct there: all
+copies of a row meet in one task, the distinct runs as a hash aggregation with no
+further exchange (its grouping includes the id), and the result stays hash-partitioned
+by id, which a following join or aggregation on the id reuses.
 """
 
 from __future__ import annotations
@@ -15,8 +16,9 @@ from pyspark.sql import types as T
 
 
 def one_per_key(df: DataFrame, *keys: str) -> DataFrame:
-    """One row per key, for inputs where equal keys mean equal rows."""
-    return df.dropDuplicates(list(keys or ("id",)))
+    """Remove verbatim repeats from an input whose equal keys mean equal rows, leaving
+    one row per key, hash-partitioned by the key."""
+    return df.repartition(*(keys or ("id",))).distinct()
 
 
 class ConflictingVersions(ValueError):

@@ -10,9 +10,10 @@ Plan shape, one shuffle per side:
 * charges are filtered to 'succeeded', projected, and deduplicated by id; the
   aggregate leaves them hash-partitioned by id, which the join reuses;
 * ledger rows are filtered to 'charge', projected and shuffled by ``source``;
-* after the sort-merge join, repeated ledger rows are removed by (source, ledger id).
-  That grouping is already satisfied by the join's partitioning on ``source``, so the
-  dedup adds no exchange. (A ledger id names one row, so its copies share the source.)
+* after the sort-merge join, repeated ledger rows are removed with a ``distinct`` of the
+  joined rows. Its grouping includes ``source``, so the join's partitioning already
+  satisfies it and the dedup adds no exchange. (A ledger id names one row, so its
+  copies share the source and join to the same charge.)
 
 Both filters and both projections reach the Parquet scans. The join key is a charge
 id, so it has no hot values; AQE may still pick a broadcast when a side is small.
@@ -65,4 +66,4 @@ def matched_pairs(charges: DataFrame, ledger: DataFrame,
     t = t.select(F.col("id").alias("txn_id"), F.col("source").alias("txn_source"),
                  *[F.col(f).alias(f"txn_{f}") for f in ledger_fields])
     joined = c.join(t, c["charge_id"] == t["txn_source"], "inner")
-    return joined.dropDuplicates(["txn_source", "txn_id"]).drop("txn_source")
+    return joined.distinct().drop("txn_source")

@@ -159,7 +159,8 @@ def customer_fee_profile(charges: DataFrame, ledger: DataFrame) -> DataFrame:
 
     The marketplace settlement account can hold a large share of all charges; the
     measures are algebraic, so its rows are pre-aggregated in every task before the
-    shuffle and its group costs one row per task, not one task for all its rows.
+    shuffle and its group costs one row per task, not one task for all its rows. One
+    row per customer grows with the data, so the result is left unsorted.
     """
     pairs = matched_pairs(charges, ledger)
     agg = pairs.groupBy(F.col("charge_customer").alias("customer")).agg(
@@ -167,7 +168,7 @@ def customer_fee_profile(charges: DataFrame, ledger: DataFrame) -> DataFrame:
         *fee_profile_aggs(F.col("charge_amount"), F.col("txn_fee")))
     prof = dict(zip(PROFILE_COLUMNS, fee_profile_columns()))
     return agg.select("customer", "charges", prof["total_amount"], prof["total_fees"],
-                      prof["avg_fee_pct"]).orderBy(_desc("total_fees", "customer"))
+                      prof["avg_fee_pct"])
 
 
 def converted_settlements(charges: DataFrame, ledger: DataFrame) -> DataFrame:

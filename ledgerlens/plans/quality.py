@@ -1,5 +1,8 @@
 """Data-quality checks: the gaps and inconsistencies that silently skew fee reports.
 
+The row-level checks return their findings unsorted: they can grow with the data, and a
+global sort would add a sampling pass and a full shuffle for no reader benefit.
+
 Joins here are anti/semi/left joins on ids (no hot keys). Where a table is joined on
 its ``customer`` column, which the settlement account dominates, rows are first
 aggregated per customer so the join sees one row per customer, not one per charge.
@@ -20,7 +23,7 @@ def unmatched_succeeded_charges(charges: DataFrame, ledger: DataFrame) -> DataFr
         "id", "customer", "amount", "currency", "created",
         F.col("payment_method_details.type").alias("payment_method_type")))
     sources = ledger.where(F.col("type") == "charge").select(F.col("source").alias("_src"))
-    return c.join(sources, c["id"] == sources["_src"], "left_anti").orderBy("id")
+    return c.join(sources, c["id"] == sources["_src"], "left_anti")
 
 
 def orphan_ledger_charges(charges: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -28,7 +31,7 @@ def orphan_ledger_charges(charges: DataFrame, ledger: DataFrame) -> DataFrame:
     t = one_per_key(ledger.where(F.col("type") == "charge").select(
         "id", "source", "amount", "fee", "currency", "created"))
     ids = charges.select(F.col("id").alias("_cid"))
-    return t.join(ids, t["source"] == ids["_cid"], "left_anti").orderBy("id")
+    return t.join(ids, t["source"] == ids["_cid"], "left_anti")
 
 
 def multi_row_charges(charges: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -42,7 +45,7 @@ def multi_row_charges(charges: DataFrame, ledger: DataFrame) -> DataFrame:
     c = one_per_key(charges.select("id", "status", F.col("amount").alias("charge_amount")))
     return per_source.join(c, per_source["source"] == c["id"], "inner").select(
         F.col("id").alias("charge_id"), "status", "charge_amount", "ledger_rows",
-        "ledger_amount", "ledger_fee").orderBy("charge_id")
+        "ledger_amount", "ledger_fee")
 
 
 def ledger_net_mismatches(ledger: DataFrame) -> DataFrame:
@@ -51,7 +54,7 @@ def ledger_net_mismatches(ledger: DataFrame) -> DataFrame:
     reason = (F.when(F.col("fee").isNull(), "fee_missing")
               .when(F.col("net").isNull(), "net_missing")
               .when(F.col("net") != F.col("amount") - F.col("fee"), "net_differs"))
-    return t.withColumn("reason", reason).where(F.col("reason").isNotNull()).orderBy("id")
+    return t.withColumn("reason", reason).where(F.col("reason").isNotNull())
 
 
 def fee_details_total(details: str = "fee_details"):
@@ -72,7 +75,7 @@ def fee_details_mismatches(ledger: DataFrame) -> DataFrame:
               .when(F.col("details_total").isNotNull()
                     & (F.col("details_total") != F.col("fee")), "sum_differs"))
     return (t.withColumn("reason", reason).where(F.col("reason").isNotNull())
-            .select("id", "type", "fee", "details_total", "reason").orderBy("id"))
+            .select("id", "type", "fee", "details_total", "reason"))
 
 
 def charge_intent_mismatches(charges: DataFrame, intents: DataFrame) -> DataFrame:
@@ -89,8 +92,7 @@ def charge_intent_mismatches(charges: DataFrame, intents: DataFrame) -> DataFram
               .when((F.col("status") == "succeeded") & (F.col("_status") != "succeeded"),
                     "status_conflict"))
     return (j.withColumn("reason", reason).where(F.col("reason").isNotNull())
-            .select(F.col("id").alias("charge_id"), "payment_intent", "reason")
-            .orderBy("charge_id"))
+            .select(F.col("id").alias("charge_id"), "payment_intent", "reason"))
 
 
 def normalized_email(email: str = "email"):
@@ -111,8 +113,7 @@ def customer_email_duplicates(customers: DataFrame) -> DataFrame:
         F.col("customers") >= 2)
     ids = c.join(shared.select("email_norm"), "email_norm", "left_semi").groupBy(
         "email_norm").agg(F.sort_array(F.collect_list("id")).alias("customer_ids"))
-    return shared.join(ids, "email_norm").select(
-        "email_norm", "customers", "customer_ids").orderBy("email_norm")
+    return shared.join(ids, "email_norm").select("email_norm", "customers", "customer_ids")
 
 
 CUSTOMER_REFERRERS = ("charges", "invoices", "subscriptions", "payment_intents",
@@ -137,7 +138,7 @@ def dangling_customer_refs(customers: DataFrame, referrers: dict[str, DataFrame]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.orderBy("table_name", "customer")
+    return out
 
 
 def repeated_row_census(tables: dict[str, DataFrame]) -> DataFrame:

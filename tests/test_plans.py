@@ -24,7 +24,8 @@ def _no_broadcast(spark):
 
 def test_fee_summary_pushes_filter_and_prunes_columns(spark, sf001):
     plan = _plan(catalog.fee_summary(spark, sf001))
-    assert "PushedFilters: [IsNotNull(type), EqualTo(type,charge)" in plan
+    assert ("PushedFilters: [IsNotNull(type), IsNotNull(amount), EqualTo(type,charge), "
+            "GreaterThan(amount,0)]") in plan
     assert "ReadSchema: struct<id:string,type:string,amount:bigint,fee:bigint>" in plan
     assert "fee_details" not in plan.split("ReadSchema")[1]
 
@@ -41,6 +42,7 @@ def test_nested_card_fields_are_pruned(spark, sf001):
 def test_reports_stay_on_the_jvm(spark, sf001, name):
     plan = _plan(getattr(catalog, name)(spark, sf001))
     assert "Python" not in plan and "ArrowEval" not in plan
+    assert "SortAggregate" not in plan
 
 
 def test_listing_is_a_top_k(spark, sf001):
