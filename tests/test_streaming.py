@@ -3,6 +3,8 @@ micro-batches in arbitrary order, and a restart from the checkpoint changes noth
 
 from __future__ import annotations
 
+import time
+
 import pytest
 
 from ledgerlens.plans import fees
@@ -65,3 +67,24 @@ def test_export_line_stream_equals_batch_conformance(spark, tmp_path, root):
                                                "'balance_transaction'")
     got_q = export_lines.read_quarantine(spark, out).select("line_no", "reason")
     assert _same(got_q, expected_q.select("line_no", "reason"))
+
+
+def test_charge_upsert_stream_stopped_midway_resumes_from_checkpoint(spark, tmp_path, root):
+    once, streamed = str(tmp_path / "once"), str(tmp_path / "streamed")
+    for store in (once, streamed):
+        load.backfill_object(spark, store, "charges", read_table(spark, root, "charges"))
+    load.resync_charges(spark, once, read_table(spark, root, "charge_updates"))
+    src = _split(spark, root, "charge_updates", str(tmp_path / "in"), pieces=4)
+    ck = str(tmp_path / "ck")
+    query = charges_upsert.start_charges_upsert(spark, streamed, src, ck,
+                                                max_files_per_trigger=1, available_now=False)
+    deadline = time.time() + 300
+    while time.time() < deadline:
+        progress = query.lastProgress
+        if progress and progress["batchId"] >= 1:
+            break
+        time.sleep(0.5)
+    query.stop()
+    charges_upsert.start_charges_upsert(spark, streamed, src, ck,
+                                        max_files_per_trigger=1).awaitTermination()
+    assert _same(read_table(spark, streamed, "charges"), read_table(spark, once, "charges"))
