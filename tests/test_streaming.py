@@ -88,3 +88,21 @@ def test_charge_upsert_stream_stopped_midway_resumes_from_checkpoint(spark, tmp_
     charges_upsert.start_charges_upsert(spark, streamed, src, ck,
                                         max_files_per_trigger=1).awaitTermination()
     assert _same(read_table(spark, streamed, "charges"), read_table(spark, once, "charges"))
+
+
+def test_monthly_fee_stream_stopped_midway_resumes_from_checkpoint(spark, tmp_path, root):
+    src = _split(spark, root, "balance_transactions", str(tmp_path / "in"), pieces=4)
+    report, ck = str(tmp_path / "report"), str(tmp_path / "ck")
+    query = ledger_fees.start_monthly_fees_stream(spark, src, report, ck,
+                                                  max_files_per_trigger=1, available_now=False)
+    deadline = time.time() + 300
+    while time.time() < deadline:
+        progress = query.lastProgress
+        if progress and progress["batchId"] >= 1:
+            break
+        time.sleep(0.5)
+    query.stop()
+    ledger_fees.start_monthly_fees_stream(spark, src, report, ck,
+                                          max_files_per_trigger=1).awaitTermination()
+    expected = fees.monthly_fees(read_table(spark, root, "balance_transactions"))
+    assert _same(ledger_fees.read_report(spark, report), expected)
