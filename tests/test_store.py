@@ -231,3 +231,16 @@ def test_export_lines_upsert_into_the_store_and_quarantine_the_rest(spark, tmp_s
     assert sorted((r.line_no, r.reason) for r in quarantined) == [(4, "bad_value"),
                                                                   (5, "null_body")]
     assert read_table(spark, tmp_store, "charges").count() == 6
+
+
+def test_empty_exports_load_and_count_as_zero(spark, tmp_store, charges):
+    from ledgerlens.plans import quality
+    from ledgerlens.sources.tables import empty_table
+
+    load.backfill_all(spark, tmp_store, {"charges": charges,
+                                         "products": empty_table(spark, "products")})
+    out = load.resync_all(spark, tmp_store, {"products": empty_table(spark, "products")})
+    assert tuple(out.first())[1:] == (0, 0, 0, 0)
+    census = quality.table_row_counts({n: read_table(spark, tmp_store, n)
+                                       for n in ("charges", "products")}).collect()
+    assert [tuple(r) for r in census] == [("billing.charges", 5), ("billing.products", 0)]
