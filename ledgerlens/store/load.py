@@ -250,7 +250,8 @@ def _in_months(months: list) -> "F.Column":
 def upsert_by_id(spark: SparkSession, store: str, name: str, rows: DataFrame,
                  run_id: str | None = None,
                  schema: T.StructType | None = None,
-                 carry: list[T.StructField] | None = None) -> tuple[int, int, int]:
+                 carry: list[T.StructField] | None = None,
+                 count_kept: bool = True) -> tuple[int, int, int | None]:
     """Upsert ``rows`` (one per id, with the table's columns) into a stored table by id.
 
     An id's ``created`` never changes, so its stored row lives in the month partition of
@@ -264,6 +265,8 @@ def upsert_by_id(spark: SparkSession, store: str, name: str, rows: DataFrame,
     ``schema`` names the columns the rows carry (default: the table's declared columns).
     ``carry`` names stored columns outside ``schema`` whose values known ids keep (NULL
     for new ids), such as the hidden applied-version columns of the stored charges.
+    ``count_kept=False`` skips counting the whole stored table (``kept`` is then None):
+    streams upserting every micro-batch do not pay a pass over all file footers.
     """
     run_id = run_id or new_run_id()
     schema = schema or SCHEMAS[name]
@@ -286,7 +289,7 @@ def upsert_by_id(spark: SparkSession, store: str, name: str, rows: DataFrame,
         exists = fs.exists(spark, live)
         if exists:
             stored_all = read_stored(spark, store, name, full)
-            total_before = stored_all.count()
+            total_before = stored_all.count() if count_kept else None
             stored = stored_all.where(_in_months(months))
         else:
             stored = with_month(spark.createDataFrame([], full))
@@ -312,7 +315,8 @@ def upsert_by_id(spark: SparkSession, store: str, name: str, rows: DataFrame,
             _write(read_stored(spark, staging_root, name, full), live, dynamic=exists)
     finally:
         fs.remove_own_folder(spark, staging_root)
-    return n_in - replaced, replaced, total_before - replaced
+    kept = None if total_before is None else total_before - replaced
+    return n_in - replaced, replaced, kept
 
 
 def _unique_export(df: DataFrame, name: str) -> DataFrame:
@@ -392,7 +396,8 @@ def charge_versions(updates: DataFrame, check: bool = True) -> DataFrame:
 
 
 def apply_charge_versions(spark: SparkSession, store: str, versions: DataFrame,
-                          run_id: str | None = None) -> tuple[int, int, int]:
+                          run_id: str | None = None,
+                          count_kept: bool = True) -> tuple[int, int, int | None]:
     """Upsert newest charge versions (one row per id) into the stored charges.
 
     A version replaces the stored charge only when it is newer than the version applied
@@ -436,7 +441,8 @@ def apply_charge_versions(spark: SparkSession, store: str, versions: DataFrame,
         newer = joined.where(F.col("_updated").isNull() | (F.col("updated") > F.col("_updated")))
         rows = newer.withColumn("_updated", F.col("updated")).select(
             *[F.col(f.name).cast(f.dataType) for f in VERSIONED_CHARGES.fields])
-        return upsert_by_id(spark, store, "charges", rows, run_id, schema=VERSIONED_CHARGES)
+        return upsert_by_id(spark, store, "charges", rows, run_id, schema=VERSIONED_CHARGES,
+                            count_kept=count_kept)
     finally:
         fs.remove_own_folder(spark, staging)
 

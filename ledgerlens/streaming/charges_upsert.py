@@ -27,8 +27,8 @@ from ledgerlens.store.load import apply_charge_versions, charge_versions
 
 def apply_change_batch(spark: SparkSession, store: str, batch: DataFrame) -> int:
     """Apply one micro-batch of charge changes; returns the number of changed ids."""
-    inserted, replaced, _ = apply_charge_versions(spark, store,
-                                                  charge_versions(batch, check=False))
+    inserted, replaced, _ = apply_charge_versions(
+        spark, store, charge_versions(batch, check=False), count_kept=False)
     return inserted + replaced
 
 

@@ -68,7 +68,7 @@ def apply_lines_batch(spark: SparkSession, out: str, batch: DataFrame, batch_id:
         latest = latest.join(stored, "id", "left").where(
             F.col("_stored_order").isNull()
             | (F.struct("exported_at", "line_no") > F.col("_stored_order"))).drop("_stored_order")
-    upsert_by_id(spark, out, TYPED, latest, schema=TYPED_SCHEMA)
+    upsert_by_id(spark, out, TYPED, latest, schema=TYPED_SCHEMA, count_kept=False)
 
 
 def start_export_lines_conform(spark: SparkSession, lines_path: str, out: str,
