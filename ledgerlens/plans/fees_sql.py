@@ -28,8 +28,8 @@ def _tenths(x: str) -> str:
 
 def _share(part: str, total: str) -> str:
     """part ÷ total × 100 to 1 place; NULL when total is 0 or NULL."""
-    return (f"CASE WHEN {total} IS NULL OR {total} = 0 THEN NULL ELSE "
-            f"{_tenths(_r(f'1000 * CAST({part} AS HUGEINT) * sign({total})', f'abs({total})'))} END")
+    rounded = _r(f"1000 * CAST({part} AS HUGEINT) * sign({total})", f"abs({total})")
+    return f"CASE WHEN {total} IS NULL OR {total} = 0 THEN NULL ELSE {_tenths(rounded)} END"
 
 
 _E20 = "CAST('100000000000000000000' AS HUGEINT)"
@@ -219,13 +219,15 @@ SELECT currency, fee_component, occurrences, {_cents('s')} AS total_amount,
 FROM g
 """
 
+_OTHER_TYPES_AMOUNT = ("sum(amount) FILTER (WHERE type IS NULL "
+                       "OR type NOT IN ('charge', 'refund', 'payout'))")
+
 MONTHLY_NET_SETTLEMENT_SQL = f"""
 SELECT {_MONTH.format(c='created')} AS month, currency, count(*) AS transactions,
        {_cents("sum(amount) FILTER (WHERE type = 'charge')")} AS charge_amount,
        {_cents("sum(amount) FILTER (WHERE type = 'refund')")} AS refund_amount,
        {_cents("sum(amount) FILTER (WHERE type = 'payout')")} AS payout_amount,
-       {_cents("sum(amount) FILTER (WHERE type IS NULL OR type NOT IN ('charge', 'refund', 'payout'))")}
-         AS other_amount,
+       {_cents(_OTHER_TYPES_AMOUNT)} AS other_amount,
        {_cents('sum(fee)')} AS total_fees, {_cents('sum(net)')} AS total_net
 FROM {_LEDGER} t GROUP BY 1, 2
 """
