@@ -251,7 +251,8 @@ def upsert_by_id(spark: SparkSession, store: str, name: str, rows: DataFrame,
                  run_id: str | None = None,
                  schema: T.StructType | None = None,
                  carry: list[T.StructField] | None = None,
-                 count_kept: bool = True) -> tuple[int, int, int | None]:
+                 count_kept: bool = True,
+                 ids_may_move: bool = False) -> tuple[int, int, int | None]:
     """Upsert ``rows`` (one per id, with the table's columns) into a stored table by id.
 
     An id's ``created`` never changes, so its stored row lives in the month partition of
@@ -267,6 +268,9 @@ def upsert_by_id(spark: SparkSession, store: str, name: str, rows: DataFrame,
     for new ids), such as the hidden applied-version columns of the stored charges.
     ``count_kept=False`` skips counting the whole stored table (``kept`` is then None):
     streams upserting every micro-batch do not pay a pass over all file footers.
+    ``ids_may_move=True`` drops the stable-``created`` assumption: stored rows of the
+    incoming ids are looked up in every month (reading only the id column and the
+    partition values), and a month that loses a row to another month is rewritten too.
     """
     run_id = run_id or new_run_id()
     schema = schema or SCHEMAS[name]
@@ -290,6 +294,11 @@ def upsert_by_id(spark: SparkSession, store: str, name: str, rows: DataFrame,
         if exists:
             stored_all = read_stored(spark, store, name, full)
             total_before = stored_all.count() if count_kept else None
+            if ids_may_move:
+                moved = stored_all.select("id", MONTH).join(
+                    incoming.select("id"), "id", "left_semi").select(MONTH).distinct()
+                months = sorted(set(months) | {r[0] for r in moved.collect()},
+                                key=lambda m: (m is None, m))
             stored = stored_all.where(_in_months(months))
         else:
             stored = with_month(spark.createDataFrame([], full))
@@ -298,21 +307,39 @@ def upsert_by_id(spark: SparkSession, store: str, name: str, rows: DataFrame,
             carried = stored.select("id", *[f.name for f in carry])
             incoming = incoming.join(carried, "id", "left").select(*cols, MONTH)
         new = incoming.select("id", MONTH, F.struct(*cols).alias("_new"))
-        old = stored.select("id", F.struct(*cols).alias("_old"))
+        old = stored.select("id", F.col(MONTH).alias("_old_month"),
+                            F.struct(*cols).alias("_old"))
         changed = ~F.col("_new").eqNullSafe(F.col("_old"))
+        moved_out = changed & F.col("_old").isNotNull() & \
+            ~F.col("_old_month").eqNullSafe(F.col(MONTH))
         summary = new.join(old, "id", "left").agg(
             F.count("_old").alias("replaced"),
             F.collect_set(F.when(changed, F.col(MONTH))).alias("months"),
             F.max(F.when(changed & F.col(MONTH).isNull(), True)).alias("null_month"),
+            F.collect_set(F.when(moved_out, F.col("_old_month"))).alias("old_months"),
+            F.max(F.when(moved_out & F.col("_old_month").isNull(), True)).alias("old_null"),
         ).first()
         replaced = summary["replaced"]
-        touched = list(summary["months"]) + ([None] if summary["null_month"] else [])
+        touched = set(summary["months"]) | set(summary["old_months"])
+        if summary["null_month"] or summary["old_null"]:
+            touched.add(None)
+        touched = list(touched)
         if touched:
             kept_rows = stored.where(_in_months(touched)).join(
                 incoming.select("id"), "id", "left_anti")
             content = kept_rows.unionByName(incoming.where(_in_months(touched)))
             _write(content.repartitionByRange(MONTH, "id"), staged)
-            _write(read_stored(spark, staging_root, name, full), live, dynamic=exists)
+            new_content = read_stored(spark, staging_root, name, full)
+            _write(new_content, live, dynamic=exists)
+            if ids_may_move and exists:
+                # Dynamic overwrite replaces only months present in the new content; a
+                # month whose last row moved away is moved aside instead.
+                present = {r[0] for r in new_content.select(MONTH).distinct().collect()}
+                retired = f"{store.rstrip('/')}/_retired/{run_id}/{name}.parquet"
+                for month in set(touched) - present:
+                    folder = f"{MONTH}={'__HIVE_DEFAULT_PARTITION__' if month is None else month}"
+                    if fs.exists(spark, f"{live}/{folder}"):
+                        fs.rename(spark, f"{live}/{folder}", f"{retired}/{folder}")
     finally:
         fs.remove_own_folder(spark, staging_root)
     kept = None if total_before is None else total_before - replaced

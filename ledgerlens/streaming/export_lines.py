@@ -6,7 +6,8 @@ Each micro-batch is classified with the same rules as the batch conformance
 * usable charge lines become typed rows kept in ``<out>/export_charges.parquet`` with
   their ``exported_at`` and ``line_no``; a row replaces the stored one for its id only
   when it is later in (exported_at, line_no) order, so a losing line that arrives late
-  changes nothing;
+  changes nothing. Lines of one charge may disagree on ``created`` (a key can be
+  missing), so the replaced row is looked for in every month partition;
 * rejected lines that are not ledger lines go to ``<out>/export_quarantine.parquet``,
   written per micro-batch under ``batch=<id>``, so a replayed batch overwrites its own
   output instead of duplicating it.
@@ -63,12 +64,13 @@ def apply_lines_batch(spark: SparkSession, out: str, batch: DataFrame, batch_id:
                                                   F.struct("exported_at", "line_no")).alias("_r"))
               .select("_r.*"))
     if fs.exists(spark, table_path(out, TYPED)):
-        stored = read_stored(spark, out, TYPED, TYPED_SCHEMA).select(
-            "id", F.struct("exported_at", "line_no").alias("_stored_order"))
+        stored = read_stored(spark, out, TYPED, TYPED_SCHEMA).groupBy("id").agg(
+            F.max(F.struct("exported_at", "line_no")).alias("_stored_order"))
         latest = latest.join(stored, "id", "left").where(
             F.col("_stored_order").isNull()
             | (F.struct("exported_at", "line_no") > F.col("_stored_order"))).drop("_stored_order")
-    upsert_by_id(spark, out, TYPED, latest, schema=TYPED_SCHEMA, count_kept=False)
+    upsert_by_id(spark, out, TYPED, latest, schema=TYPED_SCHEMA, count_kept=False,
+                 ids_may_move=True)
 
 
 def start_export_lines_conform(spark: SparkSession, lines_path: str, out: str,

@@ -106,3 +106,29 @@ def test_monthly_fee_stream_stopped_midway_resumes_from_checkpoint(spark, tmp_pa
                                           max_files_per_trigger=1).awaitTermination()
     expected = fees.monthly_fees(read_table(spark, root, "balance_transactions"))
     assert _same(ledger_fees.read_report(spark, report), expected)
+
+
+def test_export_line_stream_keeps_one_row_when_created_moves(spark, tmp_path):
+    import datetime as dt
+
+    from ledgerlens.sources.tables import EXPORT_LINES
+
+    t0 = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    # Export lines made up for the test: one charge exported three times, its created
+    # time present, then missing, then in another month.
+    batches = [
+        [(1, "charge", t0, '{"id": "ch_m", "object": "charge", "amount": 1, '
+                           '"created": 1704067200}')],
+        [(2, "charge", t0 + dt.timedelta(hours=1), '{"id": "ch_m", "object": "charge", '
+                                                   '"amount": 2}')],
+        [(3, "charge", t0 + dt.timedelta(hours=2), '{"id": "ch_m", "object": "charge", '
+                                                   '"amount": 3, "created": 1709251200}')],
+    ]
+    src = str(tmp_path / "in")
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, EXPORT_LINES).coalesce(1).write.parquet(f"{src}/{i}")
+    out = str(tmp_path / "out")
+    export_lines.start_export_lines_conform(spark, f"{src}/*", out, str(tmp_path / "ck"),
+                                            max_files_per_trigger=1).awaitTermination()
+    rows = export_lines.read_typed(spark, out).collect()
+    assert [(r.id, r.amount, r.created) for r in rows] == [("ch_m", 3, 1709251200)]
