@@ -29,3 +29,17 @@ def test_sync_loads_a_store(spark, data_dir, tmp_path):
     store = str(tmp_path / "store")
     main(["sync", "--exports", f"{data_dir}/sf0.001", "--store", store, "--object", "prices"])
     assert spark.read.parquet(f"{store}/prices.parquet").count() > 0
+
+
+def test_lines_loads_export_lines_into_a_store(spark, data_dir, tmp_path):
+    from ledgerlens.sources import export_lines
+    from ledgerlens.sources.tables import read_table
+    from ledgerlens.store import export_load
+
+    root, store = f"{data_dir}/sf0.001", str(tmp_path / "store")
+    main(["lines", "--lines", f"{root}/export_lines.parquet", "--store", store])
+    lines = read_table(spark, root, "export_lines")
+    assert read_table(spark, store, "charges").count() == \
+        export_lines.conform_export_charges(lines).count()
+    assert sorted(r.line_no for r in export_load.read_quarantine(spark, store).collect()) == \
+        sorted(r.line_no for r in export_lines.quarantine_export_lines(lines).collect())
