@@ -448,9 +448,15 @@ def apply_charge_versions(spark: SparkSession, store: str, versions: DataFrame,
         months = [r[0] for r in incoming.select(MONTH).distinct().collect()]
         live = table_path(store, "charges")
         if fs.exists(spark, live) and months:
-            stored = read_stored(spark, store, "charges", VERSIONED_CHARGES).where(
-                _in_months(months)).select("id", *CHARGE_ONLY_COLUMNS, "_updated",
-                                           F.col("_fingerprint").alias("_stored_fp"))
+            stored_all = read_stored(spark, store, "charges", VERSIONED_CHARGES)
+            # A change may carry another created time than the version applied before,
+            # so the applied version is looked up in every month: the ids and partition
+            # values locate it, and only those months are read in full.
+            found = stored_all.select("id", MONTH).join(
+                incoming.select("id"), "id", "left_semi").select(MONTH).distinct().collect()
+            months = list(set(months) | {r[0] for r in found})
+            stored = stored_all.where(_in_months(months)).select(
+                "id", *CHARGE_ONLY_COLUMNS, "_updated", F.col("_fingerprint").alias("_stored_fp"))
             joined = incoming.join(stored, "id", "left")
         else:
             joined = incoming
@@ -469,7 +475,7 @@ def apply_charge_versions(spark: SparkSession, store: str, versions: DataFrame,
         rows = newer.withColumn("_updated", F.col("updated")).select(
             *[F.col(f.name).cast(f.dataType) for f in VERSIONED_CHARGES.fields])
         return upsert_by_id(spark, store, "charges", rows, run_id, schema=VERSIONED_CHARGES,
-                            count_kept=count_kept)
+                            count_kept=count_kept, ids_may_move=True)
     finally:
         fs.remove_own_folder(spark, staging)
 
