@@ -244,3 +244,15 @@ def test_empty_exports_load_and_count_as_zero(spark, tmp_store, charges):
     census = quality.table_row_counts({n: read_table(spark, tmp_store, n)
                                        for n in ("charges", "products")}).collect()
     assert [tuple(r) for r in census] == [("billing.charges", 5), ("billing.products", 0)]
+
+
+def test_charge_changes_that_move_months_leave_one_row(spark, tmp_store, charges):
+    load.backfill_object(spark, tmp_store, "charges", charges)
+    # Made-up change batches: an older version of ch_1 dated in March, then the newest
+    # back in January, then a stale version that must change nothing.
+    for batch in ([_update("ch_1", MAR, 5, 10)], [_update("ch_1", JAN, 7, 20)],
+                  [_update("ch_1", MAR, 9, 15)]):
+        load.resync_charges(spark, tmp_store, spark.createDataFrame(batch, CHARGE_UPDATES))
+    rows = [r for r in read_table(spark, tmp_store, "charges").collect() if r.id == "ch_1"]
+    assert [(r.amount, r.created) for r in rows] == [(7, JAN)]
+    assert read_table(spark, tmp_store, "charges").count() == 5
