@@ -178,3 +178,16 @@ def identify_corpus(documents: DataFrame) -> DataFrame:
     languages, logs = learn_languages(documents.where(~is_held_out(F.col("doc_id"))))
     return identify_languages(documents, languages, logs).withColumn(
         "held_out", is_held_out(F.col("doc_id")))
+
+
+def in_known_language(documents: DataFrame) -> DataFrame:
+    """The rows of ``documents`` whose text has letters, with all columns: every other text
+    is in no language. Where nothing is labelled, no language is known and no row stays."""
+    languages, logs = learn_languages(documents.where(~is_held_out(F.col("doc_id"))))
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in arrow_text.slices(batches):
+            shares, known = language_sets(part.column("text"), logs)
+            yield part.filter(pa.array(known & (shares.max(axis=1) > 0)))
+
+    return documents.mapInArrow(keep, documents.schema) if languages else documents.limit(0)

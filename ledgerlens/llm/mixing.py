@@ -84,7 +84,7 @@ def fitted_cells(cells: DataFrame, targets: Mapping[str, Mapping[str | None, flo
 
 
 def mix_sources(documents: DataFrame, targets: Mapping[str, Mapping[str | None, float]] | None = None,
-                size: float = 1.0, seed: int = 7) -> DataFrame:
+                size: float = 1.0, seed: int = 7, keep_text: bool = False) -> DataFrame:
     """Sample ``documents`` (doc_id, text, lang, source) so that tokens follow the targets.
 
     Returns ``(doc_id, source, lang, topic, tokens, rate, copies)`` per sampled row.
@@ -92,17 +92,14 @@ def mix_sources(documents: DataFrame, targets: Mapping[str, Mapping[str | None,
     ``size`` times the corpus's tokens: scarce cells are repeated, plentiful ones thinned
     out. ``copies`` is ``rate`` rounded up or down at random, with that expectation, by a
     hash of the row, so that a repeated run takes the same sample. Documents without words
-    weigh nothing and are left out. NULL is a source or language of its own.
+    weigh nothing and are left out. NULL is a source or language of its own. With
+    ``keep_text`` the text comes too.
     """
-    spark = documents.sparkSession
-    counted = documents.select("doc_id", "source", "lang", form_topic(F.col("text")).alias("topic"),
+    counted = documents.select("doc_id", *(["text"] if keep_text else []), "source", "lang",
+                               form_topic(F.col("text")).alias("topic"),
                                token_estimate(F.col("text")).alias("tokens"),
-                               F.xxhash64("doc_id", "text", F.lit(seed)).alias("draw"))
-    where = scratch_path(spark, "mixing")
-    counted.where("tokens > 0").write.parquet(where)
-    counted = spark.read.parquet(where)
-    cells = counted.groupBy(*MARGINALS).agg(F.sum("tokens").alias("tokens"))
-    fitted = fitted_cells(cells, targets or {})
+                               F.xxhash64("doc_id", "text", F.lit(seed)).alias("draw")).where("tokens > 0")
+    fitted = fitted_cells(counted.groupBy(*MARGINALS).agg(F.sum("tokens").alias("tokens")), targets or {})
     total = fitted.agg(F.sum("tokens")).first()[0] or 0
     rates = fitted.select(*[F.col(m).alias(f"of_{m}") for m in MARGINALS],
                           (F.col("share") / F.col("tokens") * float(total * size)).alias("rate"))
@@ -110,5 +107,4 @@ def mix_sources(documents: DataFrame, targets: Mapping[str, Mapping[str | None,
     chance = F.shiftrightunsigned("draw", 11) / F.lit(float(1 << 53))
     return (counted.join(rates, same[0] & same[1] & same[2])
             .withColumn("copies", (F.floor("rate") + (chance < F.col("rate") % 1).cast("long")))
-            .where("copies > 0")
-            .select("doc_id", *MARGINALS, "tokens", "rate", "copies"))
+            .where("copies > 0").drop("draw", *[f"of_{m}" for m in MARGINALS]))

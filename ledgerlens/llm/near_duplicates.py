@@ -227,3 +227,13 @@ def duplicate_classes(documents: DataFrame) -> DataFrame:
     classes = placed.join(heads, "label").select("content", "class_id")
     return rows.join(classes, "content", "left").select("doc_id", F.when(
         F.col("content").isNull(), F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"))
+
+
+def first_of_each_class(documents: DataFrame) -> DataFrame:
+    """One row of ``documents`` for each class of near duplicates, with all columns: the one
+    with the least doc_id, and one of the copies where rows repeat that id. Texts without
+    words all stay, one row for each id."""
+    heads = duplicate_classes(documents).where(F.col("doc_id").eqNullSafe(F.col("class_id"))).select(
+        F.col("doc_id").alias("_head")).distinct()
+    return (documents.join(heads, F.col("doc_id").eqNullSafe(F.col("_head")), "left_semi")
+            .dropDuplicates(["doc_id"]).select(documents.columns))

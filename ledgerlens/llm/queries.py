@@ -9,8 +9,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.llm import (decontamination, fingerprints, language_id, licenses, mixing,
-                            token_lengths, toxicity, url_filter)
+from ledgerlens.llm import (decontamination, fingerprints, language_id, licenses, mixing, near_duplicates,
+                            repeated_text, token_lengths, toxicity, url_filter)
 
 #: Verdicts by canonical URL prefix; the longest that fits decides.
 URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block",
@@ -69,3 +69,13 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     the next document's."""
     ranges = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     return fingerprints.splice_report(_read(spark, folder, "documents"), ranges)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What removing passages that repeat across the corpus leaves of every document."""
+    return repeated_text.removal_report(_read(spark, folder, "documents"))
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near duplicates that every document belongs to."""
+    return near_duplicates.duplicate_classes(_read(spark, folder, "documents"))
