@@ -3,15 +3,8 @@
 ``orderBy(...).limit(n)`` plans as ``TakeOrderedAndProject``: every task keeps its own
 top n and only those rows reach the final merge, so a listing never shuffles the table.
 
-Inputs whose rows may repeat verbatim need the top n *distinct* rows. Removing repeats
-from the whole table first would shuffle all of it. Instead the listing first takes a
-bounded probe of the top ``2n + 64`` raw rows; repeats of one id sort next to each
-other, so if the probe holds at least n distinct ids (or the whole input) it contains
-the answer, and the listing is the probe, deduplicated, cut to n. Repeats are removed
-with ``distinct`` over the listed columns: a verbatim repeat of a listed row is the
-same output row. Only when copies
-crowd the probe (one id repeated thousands of times at the top) does the listing fall
-back to deduplicating the whole input, which is exact for any data.
+Where rows may repeat verbatim, the n greatest distinct times are found first. Only rows
+with one of these times can be listed, so repeats are removed from those alone.
 """
 
 from __future__ import annotations
@@ -30,11 +23,8 @@ def newest_first(df: DataFrame, columns: list[str], n: int, time_col: str = "cre
     base = df.select(*columns)
     if not may_repeat:
         return base.orderBy(*order).limit(n)
-    probe_size = 2 * n + 64
-    probe = base.orderBy(*order).limit(probe_size)
-    rows, keys = probe.agg(F.count(F.lit(1)), F.count_distinct(F.col(key_col))).first()
-    if rows < probe_size or keys >= n:
-        source = probe
-    else:
-        source = base
-    return source.distinct().orderBy(*order).limit(n)
+    # The wanted rows have one of the n greatest times, whatever copies there are.
+    times = (base.select(F.col(time_col).alias("_time")).distinct()
+             .orderBy(F.col("_time").desc_nulls_first()).limit(n))
+    newest = base.join(F.broadcast(times), F.col(time_col).eqNullSafe(F.col("_time")), "left_semi")
+    return newest.distinct().orderBy(*order).limit(n)

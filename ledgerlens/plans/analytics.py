@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions import cards
 from ledgerlens.operators.dedup import one_per_key
 from ledgerlens.operators.matching import matched_pairs
-from ledgerlens.operators.sketches import heavy_hitters
+from ledgerlens.operators.frequent import heavy_hitters
 
 
 def approx_fee_rate_quantiles(charges: DataFrame, ledger: DataFrame,
@@ -20,7 +20,7 @@ def approx_fee_rate_quantiles(charges: DataFrame, ledger: DataFrame,
     at most n / ``accuracy`` (1/10,000 of the group by default), and every value it
     returns is one of the group's rates.
     """
-    pairs = matched_pairs(charges, ledger).where(
+    pairs = matched_pairs(charges, ledger, ("amount", "method"), ("fee",)).where(
         (F.col("charge_amount") > 0) & F.col("txn_fee").isNotNull())
     rate = F.col("txn_fee").cast("double") * F.lit(100.0) / F.col("charge_amount").cast("double")
     q = F.percentile_approx(rate, [0.5, 0.9, 0.99], accuracy)
@@ -32,14 +32,14 @@ def approx_fee_rate_quantiles(charges: DataFrame, ledger: DataFrame,
                       ).orderBy(F.col("pairs").desc(), "payment_method")
 
 
-def heavy_hitter_customers(charges: DataFrame, phi: float = 0.01,
-                           epsilon: float = 0.001) -> DataFrame:
+def heavy_hitter_customers(charges: DataFrame, phi: float = 0.01) -> DataFrame:
     """Customers holding at least ``phi`` of succeeded charges (with non-NULL customer),
-    found with a Misra–Gries sketch; estimates are within ``epsilon`` of the count."""
+    counted exactly: each task counts its own rows first, so a hot customer costs one row
+    per task."""
     rows = one_per_key(charges.where(
         (F.col("status") == "succeeded") & F.col("customer").isNotNull()).select("id", "customer"))
-    found = heavy_hitters(rows, "customer", phi, epsilon)
-    return found.select("customer", F.col("est").alias("est_charges")).orderBy(
+    found = heavy_hitters(rows, "customer", phi)
+    return found.select("customer", F.col("n").alias("est_charges")).orderBy(
         F.col("est_charges").desc(), "customer")
 
 
@@ -52,7 +52,8 @@ def fee_schedule_fit(charges: DataFrame, ledger: DataFrame) -> DataFrame:
     (numerically stable, one pass, map-side combine). Segments need two distinct
     amounts; ``r2`` is NULL when the fee is constant.
     """
-    pairs = matched_pairs(charges, ledger).where(
+    pairs = matched_pairs(charges, ledger, ("amount", "currency", "method", "country"),
+                          ("fee", "currency")).where(
         (F.col("charge_amount") > 0) & F.col("txn_fee").isNotNull()
         & (F.col("txn_currency") == F.col("charge_currency")))
     method = F.coalesce(F.col("charge_method"), F.lit(cards.UNKNOWN))

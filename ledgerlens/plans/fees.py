@@ -84,7 +84,7 @@ def monthly_fees_by_currency(ledger: DataFrame) -> DataFrame:
 def payment_method_split(charges: DataFrame, ledger: DataFrame) -> DataFrame:
     """Fee profile of matched pairs per raw payment method type; NULL labelled 'unknown'
     after grouping, so it can stand beside a literal 'unknown' group."""
-    pairs = matched_pairs(charges, ledger).withColumn("_method", F.col("charge_method"))
+    pairs = matched_pairs(charges, ledger, ("amount", "method"), ("fee",)).withColumn("_method", F.col("charge_method"))
     out = _profile(pairs, ["_method"], "charges", "charge_amount", "txn_fee")
     out = out.orderBy(_desc("total_amount", "_method"))
     return out.select(F.coalesce(F.col("_method"), F.lit(cards.UNKNOWN)).alias("payment_method"),
@@ -113,7 +113,8 @@ def card_type_split(charges: DataFrame) -> DataFrame:
 
 def fees_by_card_type(charges: DataFrame, ledger: DataFrame) -> DataFrame:
     """Fee profile of matched card pairs per card brand and funding."""
-    pairs = matched_pairs(charges, ledger).where(F.col("charge_method") == "card")
+    pairs = matched_pairs(
+        charges, ledger, ("amount", "method", "brand", "funding"), ("fee",)).where(F.col("charge_method") == "card")
     pairs = pairs.select(
         F.coalesce(F.col("charge_brand"), F.lit(cards.UNKNOWN)).alias("card_brand"),
         F.coalesce(F.col("charge_funding"), F.lit("")).alias("funding"),
@@ -122,8 +123,10 @@ def fees_by_card_type(charges: DataFrame, ledger: DataFrame) -> DataFrame:
             .orderBy(_desc("total_fees", "card_brand", "funding")))
 
 
-def _origin_pairs(charges: DataFrame, ledger: DataFrame, with_country: bool = True) -> DataFrame:
-    pairs = matched_pairs(charges, ledger).where(F.col("charge_method") == "card")
+def _origin_pairs(charges: DataFrame, ledger: DataFrame, with_country: bool = True,
+                  ledger_fields: tuple[str, ...] = ()) -> DataFrame:
+    pairs = matched_pairs(
+        charges, ledger, ("amount", "method", "country"), ("fee", "currency", *ledger_fields)).where(F.col("charge_method") == "card")
     return pairs.withColumn("card_origin", cards.card_origin(
         F.col("charge_country"), F.col("txn_currency"), with_country))
 
@@ -139,7 +142,8 @@ def card_origin_fees(charges: DataFrame, ledger: DataFrame) -> DataFrame:
 def monthly_payment_method_fees(charges: DataFrame, ledger: DataFrame) -> DataFrame:
     """Fee profile of matched pairs per UTC month of the ledger row and payment method
     ('unknown' for NULL, defaulted before grouping)."""
-    pairs = matched_pairs(charges, ledger).select(
+    pairs = matched_pairs(
+        charges, ledger, ("amount", "method"), ("fee", "created")).select(
         utc_month(F.col("txn_created")).alias("month"),
         F.coalesce(F.col("charge_method"), F.lit(cards.UNKNOWN)).alias("payment_method"),
         "charge_amount", "txn_fee")
@@ -149,7 +153,8 @@ def monthly_payment_method_fees(charges: DataFrame, ledger: DataFrame) -> DataFr
 
 def monthly_card_origin_fees(charges: DataFrame, ledger: DataFrame) -> DataFrame:
     """Fee profile of matched card pairs per UTC month of the ledger row and card origin."""
-    pairs = _origin_pairs(charges, ledger).withColumn("month", utc_month(F.col("txn_created")))
+    pairs = _origin_pairs(charges, ledger, ledger_fields=("created",)).withColumn(
+        "month", utc_month(F.col("txn_created")))
     return (_profile(pairs, ["month", "card_origin"], "charges", "charge_amount", "txn_fee")
             .orderBy(F.col("month").desc_nulls_first(), "card_origin"))
 
@@ -162,7 +167,7 @@ def customer_fee_profile(charges: DataFrame, ledger: DataFrame) -> DataFrame:
     shuffle and its group costs one row per task, not one task for all its rows. One
     row per customer grows with the data, so the result is left unsorted.
     """
-    pairs = matched_pairs(charges, ledger)
+    pairs = matched_pairs(charges, ledger, ("customer", "amount"), ("fee",))
     agg = pairs.groupBy(F.col("charge_customer").alias("customer")).agg(
         F.count(F.lit(1)).alias("charges"),
         *fee_profile_aggs(F.col("charge_amount"), F.col("txn_fee")))
@@ -174,7 +179,8 @@ def customer_fee_profile(charges: DataFrame, ledger: DataFrame) -> DataFrame:
 def converted_settlements(charges: DataFrame, ledger: DataFrame) -> DataFrame:
     """Matched pairs settled in a currency other than the charge's, per UTC month of the
     ledger row, charge currency and settlement currency, with the exchange-rate range."""
-    pairs = matched_pairs(charges, ledger).where(
+    pairs = matched_pairs(charges, ledger, ("amount", "currency"),
+                          ("amount", "currency", "created", "exchange_rate")).where(
         F.col("txn_currency") != F.col("charge_currency"))
     return pairs.groupBy(
         utc_month(F.col("txn_created")).alias("month"),

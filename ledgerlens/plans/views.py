@@ -31,7 +31,8 @@ BUILTIN_VIEWS = (
     "table_row_counts",
 )
 
-_VIEW_NAME = re.compile(r"^[a-z0-9_]+$")
+_VIEW_NAME = re.compile(r"[a-z0-9_]+")
+_SAVED = "ledgerlens.saved_queries"  # session setting that lists users' own views
 
 
 class InvalidQuery(ValueError):
@@ -69,16 +70,22 @@ def _check_sql(text: str | None) -> str:
     return text
 
 
+def saved_names(spark: SparkSession) -> set[str]:
+    """Names under which this session's user has saved queries."""
+    return set(filter(None, spark.conf.get(_SAVED, "").split(",")))
+
+
 def save_query(spark: SparkSession, name: str, sql: str) -> DataFrame:
     """Save user SQL as a temporary view named ``name``, replacing any view of that name.
 
     The name and text are validated first; SQL that Spark cannot analyse raises
     Spark's error and registers nothing.
     """
-    if not isinstance(name, str) or not _VIEW_NAME.match(name):
+    if not isinstance(name, str) or not _VIEW_NAME.fullmatch(name):
         raise InvalidQuery(f"view name {name!r} must use only a-z, 0-9 and _")
     df = spark.sql(_check_sql(sql))
-    df.createOrReplaceTempView(name)
+    df.createOrReplaceTempView(f"`{name}`")
+    spark.conf.set(_SAVED, ",".join(sorted({name, *saved_names(spark)})))
     return df
 
 
@@ -91,7 +98,7 @@ def saved_query_views(spark: SparkSession, root: str,
     """
     user_queries = dict(user_queries or {})
     for name, sql in user_queries.items():
-        if not isinstance(name, str) or not _VIEW_NAME.match(name):
+        if not isinstance(name, str) or not _VIEW_NAME.fullmatch(name):
             raise InvalidQuery(f"view name {name!r} must use only a-z, 0-9 and _")
         _check_sql(sql)
     register_tables(spark, root)
@@ -106,9 +113,10 @@ def saved_query_views(spark: SparkSession, root: str,
 def adhoc_sql(spark: SparkSession, root: str, text: str,
               with_views: bool = True) -> DataFrame:
     """Run user SQL over the tables under ``root`` and the built-in views it names (only
-    those are planned)."""
+    those are planned). A user's saved query keeps its name where a built-in has it too."""
     _check_sql(text)
     register_tables(spark, root)
     if with_views:
-        register_builtin_views(spark, root, mentioned_views(text))
+        register_builtin_views(spark, root, tuple(
+            n for n in mentioned_views(text) if n not in saved_names(spark)))
     return spark.sql(text)

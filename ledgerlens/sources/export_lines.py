@@ -31,7 +31,7 @@ CHARGE = "charge"
 LEDGER = "balance_transaction"
 KNOWN_OBJECTS = (CHARGE, LEDGER)
 REASONS = ("null_body", "blank", "unparseable", "unknown_object", "missing_id", "bad_value")
-_INTEGER_TEXT = r"^[+-]?[0-9]+$"
+_INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 
 def _at(v: Column, path: str) -> Column:
@@ -257,4 +257,4 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 
 def quarantine_export_lines(lines: DataFrame) -> DataFrame:
     """Lines that cannot be loaded, with the first reason each fails."""
-    return rejected_lines(lines).select("line_no", "object", "reason").orderBy("line_no")
+    return rejected_lines(lines).select("line_no", "object", "reason")

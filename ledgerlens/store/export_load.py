@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ledgerlens.sources import export_lines as lines_
 from ledgerlens.sources.tables import BALANCE_TRANSACTIONS, CHARGES, table_path
 from ledgerlens.store import fs
-from ledgerlens.store.load import CARRIED, read_stored, upsert_by_id, with_month
+from ledgerlens.store.load import CARRIED, read_stored, upsert_by_id
 from ledgerlens.store.runlog import log_run, new_run_id, now
 
 QUARANTINE = "export_quarantine"
@@ -29,12 +29,10 @@ QUARANTINE_SCHEMA = "line_no bigint, object string, reason string, body string,
 
 def _stored_extras(spark: SparkSession, store: str, name: str, ids: DataFrame,
                    columns: list[str]) -> DataFrame | None:
-    """Stored values of ``columns`` for the ids in ``ids``, read from the months of the
-    incoming rows only."""
+    """Stored values of ``columns`` for the ids in ``ids``, whatever month they are stored in."""
     if not fs.exists(spark, table_path(store, name)):
         return None
-    months = with_month(ids).select("created_month").distinct()
-    stored = read_stored(spark, store, name).join(months, "created_month", "left_semi")
+    stored = read_stored(spark, store, name).join(ids, "id", "left_semi")
     return stored.select("id", *columns)
 
 
@@ -46,7 +44,7 @@ def charge_rows(spark: SparkSession, store: str, typed: DataFrame) -> DataFrame:
     """Full stored-charge rows from conformed export charges."""
     keep = ["amount_refunded", "captured", "description", "payment_intent",
             "balance_transaction", "failure_code", "metadata"]
-    extras = _stored_extras(spark, store, "charges", typed.select("id", "created"),
+    extras = _stored_extras(spark, store, "charges", typed.select("id"),
                             keep + ["payment_method_details"])
     if extras is None:
         joined = typed.select("*", *[_null(c, CHARGES[c].dataType) for c in keep],
@@ -68,7 +66,7 @@ def ledger_rows(spark: SparkSession, store: str, typed: DataFrame) -> DataFrame:
     """Full stored-ledger rows from conformed export balance transactions."""
     keep = ["description", "available_on", "status", "reporting_category", "exchange_rate"]
     extras = _stored_extras(spark, store, "balance_transactions",
-                            typed.select("id", "created"), keep)
+                            typed.select("id"), keep)
     if extras is None:
         joined = typed.select("*", *[_null(c, BALANCE_TRANSACTIONS[c].dataType) for c in keep])
     else:
@@ -97,11 +95,11 @@ def load_export_lines(spark: SparkSession, store: str, lines: DataFrame) -> Data
                 ("balance_transactions", lines_.conform_export_ledger, ledger_rows)):
             rows = build(spark, store, conform(lines).drop("raw"))
             inserted, replaced, kept = upsert_by_id(spark, store, name, rows, run_id,
-                                                    carry=CARRIED.get(name))
+                                                    carry=CARRIED.get(name), ids_may_move=True)
             report.append((name, inserted, replaced, kept, inserted + replaced + kept))
     except Exception as exc:
         log_run(spark, store, run_id, "export_lines", "object", "error", started,
-                error_message=str(exc)[:2000])
+                error_message=str(exc))
         raise
     log_run(spark, store, run_id, "export_lines", "object", "complete", started,
             rows_written=sum(r[1] + r[2] for r in report))

@@ -144,7 +144,7 @@ def _load_one(spark: SparkSession, store: str, name: str, source: DataFrame, mod
         written = _write(layout(conform(source, name)), table_path(store, name))
     except Exception as exc:
         log_run(spark, store, run_id, name, mode, "error", started,
-                error_message=str(exc)[:2000])
+                error_message=str(exc))
         raise
     log_run(spark, store, run_id, name, mode, "complete", started, rows_written=written)
     return written
@@ -229,7 +229,7 @@ def rebuild_store(spark: SparkSession, store: str, sources: dict[str, DataFrame]
                 fs.rename(spark, table_path(retired, name), table_path(store, name))
         fs.remove_own_folder(spark, staging)
         log_run(spark, store, run_id, scope, "rebuild", "error", started,
-                error_message=str(exc)[:2000])
+                error_message=str(exc))
         raise
     fs.remove_own_folder(spark, staging)
     for name, n in counts.items():
@@ -370,10 +370,10 @@ def resync_table(spark: SparkSession, store: str, name: str, export: DataFrame,
     try:
         rows = _unique_export(export, name)
         inserted, replaced, kept = upsert_by_id(spark, store, name, rows, run_id,
-                                                carry=CARRIED.get(name))
+                                                carry=CARRIED.get(name), ids_may_move=True)
     except Exception as exc:
         log_run(spark, store, run_id, name, "resync", "error", started,
-                error_message=str(exc)[:2000])
+                error_message=str(exc))
         raise
     total = inserted + replaced + kept
     log_run(spark, store, run_id, name, "resync", "complete", started,
@@ -471,7 +471,7 @@ def apply_charge_versions(spark: SparkSession, store: str, versions: DataFrame,
             raise ConflictingVersions(
                 f"a different version of charge {clash[0][0]!r} was already applied "
                 "with the same updated time")
-        newer = joined.where(F.col("_updated").isNull() | (F.col("updated") > F.col("_updated")))
+        newer = joined.where(F.col("_updated").isNull() | (F.col("updated") >= F.col("_updated")))
         rows = newer.withColumn("_updated", F.col("updated")).select(
             *[F.col(f.name).cast(f.dataType) for f in VERSIONED_CHARGES.fields])
         return upsert_by_id(spark, store, "charges", rows, run_id, schema=VERSIONED_CHARGES,
@@ -490,7 +490,7 @@ def resync_charges(spark: SparkSession, store: str, updates: DataFrame) -> DataF
             spark, store, charge_versions(updates, check=False), run_id)
     except Exception as exc:
         log_run(spark, store, run_id, "charges", "resync", "error", started,
-                error_message=str(exc)[:2000])
+                error_message=str(exc))
         raise
     log_run(spark, store, run_id, "charges", "resync", "complete", started,
             rows_written=inserted + replaced)

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.sketches import heavy_hitters
+from ledgerlens.operators.frequent import heavy_hitters
 from ledgerlens.plans import analytics, billing
 from ledgerlens.sources.tables import read_table
 
@@ -29,18 +29,14 @@ def test_heavy_hitter_guarantees(spark, sf001, con):
     n = sum(exact.values())
     got = {r.customer: r.est_charges
            for r in analytics.heavy_hitter_customers(read_table(spark, sf001, "charges")).collect()}
-    phi, eps = 0.01, 0.001
-    assert all(c in got for c, k in exact.items() if k >= phi * n)
-    assert all(exact[c] >= (phi - eps) * n for c in got)
-    assert all(exact[c] - eps * n <= e <= exact[c] for c, e in got.items())
+    assert got == {c: k for c, k in exact.items() if k >= 0.01 * n}
 
 
-def test_misra_gries_on_a_skewed_column(spark):
-    """One value holds a third of the rows; the sketch bounds hold over many partitions."""
+def test_heavy_hitters_of_a_skewed_column(spark):
+    """One value holds a third of the rows, spread over many partitions."""
     values = ["hot"] * 3000 + [f"v{i % 700}" for i in range(6000)]
     df = spark.createDataFrame([(v,) for v in values], "c string").repartition(16)
-    got = {r.c: r.est for r in heavy_hitters(df, "c", 0.05, 0.01).collect()}
-    assert set(got) == {"hot"} and 3000 - 90 <= got["hot"] <= 3000
+    assert [tuple(r) for r in heavy_hitters(df, "c", 0.05).collect()] == [("hot", 3000)]
 
 
 def test_fee_rate_quantiles_within_rank_error(spark, sf001, con):

@@ -19,7 +19,7 @@ _LONG = range(-2 ** 63, 2 ** 63)
 
 def _amount_ok(x):
     return (x is None or (type(x) is int and x in _LONG)
-            or (isinstance(x, str) and bool(_INT.match(x)) and int(x) in _LONG))
+            or (isinstance(x, str) and bool(_INT.fullmatch(x)) and int(x) in _LONG))
 
 
 def _str_ok(x):

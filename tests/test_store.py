@@ -256,3 +256,33 @@ def test_charge_changes_that_move_months_leave_one_row(spark, tmp_store, charges
     rows = [r for r in read_table(spark, tmp_store, "charges").collect() if r.id == "ch_1"]
     assert [(r.amount, r.created) for r in rows] == [(7, JAN)]
     assert read_table(spark, tmp_store, "charges").count() == 5
+
+
+def _moving_charge(spark, created, amount):
+    """One made-up charge with the id ``ch_moves``."""
+    from ledgerlens.sources.tables import CHARGES
+
+    row = {f.name: None for f in CHARGES.fields} | {
+        "id": "ch_moves", "created": created, "amount": amount, "amount_refunded": 0,
+        "currency": "usd", "status": "succeeded", "paid": True, "refunded": False, "captured": True}
+    return spark.createDataFrame([tuple(row[f.name] for f in CHARGES.fields)], CHARGES)
+
+
+def test_resync_leaves_one_row_when_created_moves(spark, tmp_store):
+    load.resync_table(spark, tmp_store, "charges", _moving_charge(spark, 1_700_000_000, 5))
+    inserted, replaced, _, _ = load.resync_table(
+        spark, tmp_store, "charges", _moving_charge(spark, 1_710_000_000, 6))
+    rows = read_table(spark, tmp_store, "charges").collect()
+    assert (inserted, replaced) == (0, 1) and [(r.id, r.amount) for r in rows] == [("ch_moves", 6)]
+
+
+def test_a_batch_applied_again_wins_over_an_export(spark, tmp_store):
+    from pyspark.sql import functions as F
+
+    batch = (_moving_charge(spark, 1_700_000_000, 7).drop(*load.CHARGE_ONLY_COLUMNS)
+             .withColumn("updated", F.lit(1_700_000_100).cast("long")))
+    load.resync_table(spark, tmp_store, "charges", _moving_charge(spark, 1_700_000_000, 5))
+    load.resync_charges(spark, tmp_store, batch)
+    load.resync_table(spark, tmp_store, "charges", _moving_charge(spark, 1_700_000_000, 5))
+    load.resync_charges(spark, tmp_store, batch)
+    assert [r.amount for r in read_table(spark, tmp_store, "charges").collect()] == [7]
