@@ -10,7 +10,7 @@ Layout:
 
 * ``sources``   - declared table schemas, readers, JSON export conformance
 * ``functions`` - column expressions: money, time buckets, card origin, JSON fields
-* ``operators`` - reusable DataFrame operators: dedup, top-k, charge matching, sketches
+* ``operators`` - reusable DataFrame operators: dedup, top-k, charge matching, frequent values
 * ``plans``     - the reports, listings and checks, as DataFrame-in/DataFrame-out
 * ``store``     - backfill, resync, rebuild and the run log over a Parquet store
 * ``streaming`` - Structured Streaming versions of the upsert and report jobs
