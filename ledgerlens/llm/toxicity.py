@@ -22,7 +22,7 @@ from ledgerlens.llm import arrow_text
 from ledgerlens.llm.held_out import is_held_out
 
 #: Most labelled texts per class that the classifier is fitted on.
-MOST_EXAMPLES = 6000
+MOST_EXAMPLES = 3000
 FEATURE_BITS = 20
 PREFIX_BYTES = (4, 5, 6)
 KEPT_FEATURES = 500
@@ -84,7 +84,8 @@ def _feature_lists(column: pa.Array) -> pa.Array:
 
 def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in arrow_text.slices(batches):
-        other = pa.array([swapped(t or "") for t in part.column("text").to_pylist()], pa.string())
+        texts = [(t or "").lower() for t in part.column("text").to_pylist()]
+        other = pa.array([s if (s := swapped(t)) != t else None for t in texts], pa.string())
         yield pa.RecordBatch.from_arrays(
             [part.column("toxic"), _feature_lists(part.column("text")), _feature_lists(other)],
             ["toxic", "features", "after_swap"])
@@ -93,7 +94,7 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def fit(toxic: np.ndarray, features: Sequence[np.ndarray],
         after_swap: Sequence[np.ndarray]) -> Classifier:
     """Fit the classifier to examples given by the features they have, before and after
-    the swap of identity terms. Both classes weigh alike. Examples of one class only teach
+    the swap of identity terms (no features: nothing to swap). Both classes weigh alike. Examples of one class only teach
     nothing: every score is then that class."""
     y = np.asarray(toxic, float)
     size = 1 << FEATURE_BITS
@@ -117,7 +118,7 @@ def fit(toxic: np.ndarray, features: Sequence[np.ndarray],
         return out
 
     x = matrix(features)
-    moved = [i for i, (a, b) in enumerate(zip(features, after_swap)) if not np.array_equal(a, b)]
+    moved = [i for i, (a, b) in enumerate(zip(features, after_swap)) if len(b) and not np.array_equal(a, b)]
     change = x[moved] - matrix([after_swap[i] for i in moved])
     fixed = RIDGE * np.eye(x.shape[1], dtype=np.float32)
     fixed[-1, -1] = 1e-6
