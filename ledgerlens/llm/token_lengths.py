@@ -14,6 +14,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.session import scratch_path
+
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 PIECE_CHARS = 20_000
 BUCKET = 1024  # lengths summed together before the sums over all lengths
@@ -72,9 +74,11 @@ def length_report(counts: DataFrame) -> DataFrame:
     cutting each document to L. Between two rows the total is linear in the limit, and
     above the last it stays. An empty corpus has no row. NULL counts are left out.
     """
-    histogram = (counts.where("tokens IS NOT NULL").groupBy("tokens")
-                 .agg(F.count("*").alias("documents"))
-                 .withColumn("bucket", F.floor(F.col("tokens") / BUCKET)))
+    spark = counts.sparkSession
+    where = scratch_path(spark, "token-lengths")  # written, so that texts are encoded only once
+    (counts.where("tokens IS NOT NULL").groupBy("tokens").agg(F.count("*").alias("documents"))
+     .withColumn("bucket", F.floor(F.col("tokens") / BUCKET)).write.parquet(where))
+    histogram = spark.read.parquet(where)
     held = F.col("documents") * F.col("tokens")
     buckets = histogram.groupBy("bucket").agg(F.sum("documents").alias("d"), F.sum(held).alias("t"))
     below = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
