@@ -9,6 +9,9 @@ with one anchor form a segment. What can repeat is then found by counting:
    are, and need no further look;
 3. only the other segments of repeated anchors, which hold the edges of shared passages, are
    fetched and compared window by window, together with one example of each segment of 2.
+   An anchor's segments are compared in one task as long as they are few. Where a passage
+   stands in very many texts, the windows at its edges are counted by their hashes instead,
+   so that no task holds them all.
 """
 
 from __future__ import annotations
@@ -26,11 +29,13 @@ from ledgerlens.session import scratch_path
 
 PASSAGE_BYTES = 200
 ANCHOR_BYTES = 40
-COMPARED_BYTES = 4 << 20
+COMPARED_BYTES = 1 << 20
+MOST_TOGETHER = 1000  # different segments of one anchor that one task compares
+SALTS = 16  # parts into which the places of one window are dealt
 _PLACE_BITS = np.uint64(22)
 _PLACES = np.uint64((1 << 22) - 1)
 _SPREAD = 0x2545F5
-_CHUNK = 1 << 21
+_CHUNK = 1 << 20
 
 
 def _least_of_each(values: np.ndarray, width: int) -> np.ndarray:
@@ -109,23 +114,29 @@ def _fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in part.to_pylist():
             data = row["text"].encode()
             rows += [{"doc_id": row["doc_id"], "text_hash": row["text_hash"], "start": p["start"],
-                      "anchor": p["anchor"], "copies": p["copies"],
+                      "anchor": p["anchor"], "copies": p["copies"], "crowded": p["crowded"],
                       "bytes": data[p["start"]:p["start"] + p["windows"] + PASSAGE_BYTES - 1]}
                      for p in row["places"]]
         if rows:
-            names = ["doc_id", "text_hash", "start", "anchor", "copies", "bytes"]
-            kinds = [part.schema.field("doc_id").type, pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
+            names = ["doc_id", "text_hash", "start", "anchor", "copies", "crowded", "bytes"]
+            kinds = [part.schema.field("doc_id").type, pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.bool_(),
+                     pa.binary()]
             yield pa.RecordBatch.from_pylist(rows, pa.schema(list(zip(names, kinds))))
 
 
-def _repeated_windows(rows: pa.Table) -> pa.RecordBatch:
-    """Ranges of the windows in ``rows`` that occur twice or more among them."""
-    data, at = arrow_text.utf8(rows["bytes"].combine_chunks())
+def _windows(segments: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(owner, place, hash)`` of every window in the bytes of ``segments``."""
+    data, at = arrow_text.utf8(segments)
     sizes = np.diff(at) - PASSAGE_BYTES + 1
     owner = np.repeat(np.arange(len(sizes)), sizes)
     place = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     first = at[owner] + place
-    windows = arrow_text.range_hash(arrow_text.running_hash(data), first, first + PASSAGE_BYTES)
+    return owner, place, arrow_text.range_hash(arrow_text.running_hash(data), first, first + PASSAGE_BYTES)
+
+
+def _repeated_windows(rows: pa.Table) -> pa.RecordBatch:
+    """Ranges of the windows in ``rows`` that occur twice or more among them."""
+    owner, place, windows = _windows(rows["bytes"].combine_chunks())
     order = np.argsort(windows, kind="stable")
     same = windows[order][1:] == windows[order][:-1]
     again = np.zeros(len(windows), bool)
@@ -144,7 +155,7 @@ def _repeated_windows(rows: pa.Table) -> pa.RecordBatch:
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compare the segments of each anchor; the rows come ordered by anchor."""
     held, size = [], 0
-    for batch in arrow_text.slices(batches, "bytes"):
+    for batch in arrow_text.slices(batches, "bytes", COMPARED_BYTES):
         anchors = batch.column("anchor").to_numpy()
         if held and size > COMPARED_BYTES:
             cut = int(np.argmax(anchors != last)) if (anchors != last).any() else len(anchors)
@@ -161,6 +172,33 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _repeated_windows(pa.Table.from_batches(held))
 
 
+def _hash_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for part in arrow_text.slices(batches, "bytes", COMPARED_BYTES):
+        owner, place, windows = _windows(part.column("bytes"))
+        of = pa.array(owner)
+        yield pa.RecordBatch.from_arrays(
+            [*(part.column(c).take(of) for c in ("doc_id", "text_hash", "start", "copies")),
+             pa.array(place, pa.int32()), pa.array(windows.view(np.int64))],
+            ["doc_id", "text_hash", "start", "copies", "place", "window"])
+
+
+def _counted_edges(segments: DataFrame, kind: str) -> DataFrame:
+    """The same ranges as ``_compare`` finds, by counting windows over the cluster. A window
+    can stand in a third of all texts, so its places are dealt into ``SALTS`` parts."""
+    windows = segments.mapInArrow(
+        _hash_windows, f"doc_id {kind}, text_hash long, start int, copies long, place int, window long")
+    again = (windows.groupBy("window").agg(F.count("*").alias("n")).where("n > 1")
+             .select("window", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")))
+    salt = F.pmod(F.xxhash64("doc_id", "text_hash", "start"), F.lit(SALTS)).cast("int")
+    found = (windows.where("copies = 1").withColumn("salt", salt).join(again, ["window", "salt"])
+             .groupBy("doc_id", "text_hash", "start").agg(F.collect_set("place").alias("places")))
+    first, last = F.array_min("places"), F.array_max("places")
+    run = lambda place, n: F.struct((F.col("start") + place).alias("start"), n.cast("int").alias("windows"))
+    runs = F.when(last - first + 1 == F.size("places"), F.array(run(first, F.size("places")))).otherwise(
+        F.transform("places", lambda place: run(place, F.lit(1))))
+    return found.select("doc_id", "text_hash", F.explode(runs).alias("run")).select("doc_id", "text_hash", "run.*")
+
+
 def repeated_ranges(documents: DataFrame) -> DataFrame:
     """``(doc_id, text_hash, ranges)`` for the rows of ``documents`` (doc_id, text,
     text_hash) that hold repeated passages: where repeated windows start, and how many."""
@@ -177,17 +215,23 @@ def repeated_ranges(documents: DataFrame) -> DataFrame:
     contents = shared.groupBy("anchor", "content").agg(F.count("*").alias("copies"), F.min(place).alias("place"))
     copied = contents.where("copies > 1").select("anchor", "content")
     whole = shared.join(copied, ["anchor", "content"], "left_semi")
-    unsettled = contents.where("copies = 1").select("anchor").distinct()
-    places = (contents.join(unsettled, "anchor", "left_semi")
+    unsettled = (contents.groupBy("anchor").agg(F.count("*").alias("n"), F.min("copies").alias("least"))
+                 .where("least = 1").select("anchor", (F.col("n") > MOST_TOGETHER).alias("crowded")))
+    places = (contents.join(unsettled, "anchor")
               .select("place.doc_id", "place.text_hash",
-                      F.struct("place.start", "place.windows", "anchor", "copies").alias("p"))
+                      F.struct("place.start", "place.windows", "anchor", "copies", "crowded").alias("p"))
               .groupBy("doc_id", "text_hash").agg(F.collect_list("p").alias("places")))
-    fetched = (documents.join(places, _same_row(documents, places))
-               .select(documents.doc_id, documents.text_hash, "text", "places")
-               .mapInArrow(_fetch, f"doc_id {kind}, text_hash long, start int, anchor long, copies long, bytes binary"))
-    edges = (fetched.repartition("anchor").sortWithinPartitions("anchor")
+    (documents.join(places, _same_row(documents, places))
+     .select(documents.doc_id, documents.text_hash, "text", "places")
+     .mapInArrow(_fetch, f"doc_id {kind}, text_hash long, start int, anchor long, copies long, crowded boolean, "
+                         "bytes binary")
+     .write.partitionBy("crowded").parquet(f"{where}/edges"))
+    fetched = spark.read.schema(f"doc_id {kind}, text_hash long, start int, anchor long, copies long, bytes binary, "
+                                "crowded boolean").parquet(f"{where}/edges")
+    edges = (fetched.where("NOT crowded").drop("crowded").repartition("anchor").sortWithinPartitions("anchor")
              .mapInArrow(_compare, f"doc_id {kind}, text_hash long, start int, windows int"))
     (whole.select("doc_id", "text_hash", "start", "windows").unionAll(edges)
+     .unionAll(_counted_edges(fetched.where("crowded"), kind))
      .groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct("start", "windows")).alias("ranges"))
      .write.parquet(f"{where}/ranges"))
     return spark.read.parquet(f"{where}/ranges")

@@ -133,7 +133,10 @@ def test_mix_follows_its_targets(spark):
         assert abs(sums[value] / sum(sums.values()) - share) < 0.05
 
 
-def test_repeated_passages_equal_brute_force(docs):
+@pytest.mark.parametrize("together", [repeated_text.MOST_TOGETHER, 1])
+def test_repeated_passages_equal_brute_force(docs, monkeypatch, together):
+    """Whether the edges of a passage are compared in one task or counted over the cluster."""
+    monkeypatch.setattr(repeated_text, "MOST_TOGETHER", together)
     data = [(r[0], (r[1] or "").encode()) for r in ROWS]
     starts: dict[bytes, int] = {}
     for _, d in data:
