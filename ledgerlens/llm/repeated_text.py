@@ -190,7 +190,8 @@ def _counted_edges(segments: DataFrame, kind: str) -> DataFrame:
     again = (windows.groupBy("window").agg(F.count("*").alias("n")).where("n > 1")
              .select("window", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")))
     salt = F.pmod(F.xxhash64("doc_id", "text_hash", "start"), F.lit(SALTS)).cast("int")
-    found = (windows.where("copies = 1").withColumn("salt", salt).join(again, ["window", "salt"])
+    found = (windows.where("copies = 1").withColumn("salt", salt)
+             .join(again, ["window", "salt"], "left_semi")
              .groupBy("doc_id", "text_hash", "start").agg(F.collect_set("place").alias("places")))
     first, last = F.array_min("places"), F.array_max("places")
     run = lambda place, n: F.struct((F.col("start") + place).alias("start"), n.cast("int").alias("windows"))
