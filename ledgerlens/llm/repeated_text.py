@@ -10,8 +10,9 @@ with one anchor form a segment. What can repeat is then found by counting:
 3. only the other segments of repeated anchors, which hold the edges of shared passages, are
    fetched and compared window by window, together with one example of each segment of 2.
    An anchor's segments are compared in one task as long as they are few. Where a passage
-   stands in very many texts, the windows at its edges are counted by their hashes instead,
-   so that no task holds them all.
+   stands in very many texts, its edges are counted by hashes over the cluster instead, so
+   that no task holds them all: first in blocks of neighbouring windows, then window by
+   window in the blocks where an edge falls.
 """
 
 from __future__ import annotations
@@ -31,7 +32,8 @@ PASSAGE_BYTES = 200
 ANCHOR_BYTES = 40
 COMPARED_BYTES = 1 << 20
 MOST_TOGETHER = 1000  # different segments of one anchor that one task compares
-SALTS = 16  # parts into which the places of one window are dealt
+BLOCK_WINDOWS = 16
+SALTS = 16  # parts into which the places of one repeated string are dealt
 _PLACE_BITS = np.uint64(22)
 _PLACES = np.uint64((1 << 22) - 1)
 _SPREAD = 0x2545F5
@@ -124,19 +126,19 @@ def _fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_pylist(rows, pa.schema(list(zip(names, kinds))))
 
 
-def _windows(segments: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``(owner, place, hash)`` of every window in the bytes of ``segments``."""
-    data, at = arrow_text.utf8(segments)
+def _windows(sums: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(owner, place, hash)`` of every window in the segments that start and end ``at``."""
     sizes = np.diff(at) - PASSAGE_BYTES + 1
     owner = np.repeat(np.arange(len(sizes)), sizes)
     place = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     first = at[owner] + place
-    return owner, place, arrow_text.range_hash(arrow_text.running_hash(data), first, first + PASSAGE_BYTES)
+    return owner, place, arrow_text.range_hash(sums, first, first + PASSAGE_BYTES)
 
 
 def _repeated_windows(rows: pa.Table) -> pa.RecordBatch:
     """Ranges of the windows in ``rows`` that occur twice or more among them."""
-    owner, place, windows = _windows(rows["bytes"].combine_chunks())
+    data, at = arrow_text.utf8(rows["bytes"].combine_chunks())
+    owner, place, windows = _windows(arrow_text.running_hash(data), at)
     order = np.argsort(windows, kind="stable")
     same = windows[order][1:] == windows[order][:-1]
     again = np.zeros(len(windows), bool)
@@ -172,32 +174,66 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _repeated_windows(pa.Table.from_batches(held))
 
 
-def _hash_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The windows of each segment in blocks of up to ``BLOCK_WINDOWS`` neighbours.
+
+    Blocks are laid out from the first place of the anchor in a window, so that equal windows
+    fall into equal places of their blocks. ``cover`` is a hash of all bytes of a block's
+    windows: if it repeats, they all do. ``core`` is a hash of the bytes that every window of
+    such a block has: unless it repeats, none of them does.
+    """
     for part in arrow_text.slices(batches, "bytes", COMPARED_BYTES):
-        owner, place, windows = _windows(part.column("bytes"))
-        of = pa.array(owner)
+        data, at = arrow_text.utf8(part.column("bytes"))
+        sums = arrow_text.running_hash(data)
+        owner, place, windows = _windows(sums, at)
+        gram = np.arange(len(data) - ANCHOR_BYTES + 1)
+        anchors = np.repeat(part.column("anchor").to_numpy().view(np.uint64), np.diff(at))[:len(gram)]
+        anchored = np.flatnonzero(
+            arrow_text.range_hash(sums, gram, gram + ANCHOR_BYTES) >> _PLACE_BITS == anchors)
+        first = at[owner] + place
+        anchor = anchored[np.searchsorted(anchored, first)]
+        end = anchor - (anchor - first) // BLOCK_WINDOWS * BLOCK_WINDOWS  # the block's last window
+        edge = np.flatnonzero(np.r_[True, (owner[1:] != owner[:-1]) | (anchor[1:] != anchor[:-1])
+                                    | (end[1:] != end[:-1])])
+        bounds = np.append(edge, len(owner))
+        cover = arrow_text.range_hash(sums, first[edge], first[bounds[1:] - 1] + PASSAGE_BYTES)
+        core = arrow_text.range_hash(sums, end[edge], end[edge] - BLOCK_WINDOWS + 1 + PASSAGE_BYTES)
+        of = pa.array(owner[edge])
+        start = part.column("start").to_numpy()[owner[edge]] + place[edge]
         yield pa.RecordBatch.from_arrays(
-            [*(part.column(c).take(of) for c in ("doc_id", "text_hash", "start", "copies")),
-             pa.array(place, pa.int32()), pa.array(windows.view(np.int64))],
-            ["doc_id", "text_hash", "start", "copies", "place", "window"])
-
-
-def _counted_edges(segments: DataFrame, kind: str) -> DataFrame:
-    """The same ranges as ``_compare`` finds, by counting windows over the cluster. A window
-    can stand in a third of all texts, so its places are dealt into ``SALTS`` parts."""
-    windows = segments.mapInArrow(
-        _hash_windows, f"doc_id {kind}, text_hash long, start int, copies long, place int, window long")
-    again = (windows.groupBy("window").agg(F.count("*").alias("n")).where("n > 1")
-             .select("window", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")))
-    salt = F.pmod(F.xxhash64("doc_id", "text_hash", "start"), F.lit(SALTS)).cast("int")
-    found = (windows.where("copies = 1").withColumn("salt", salt)
-             .join(again, ["window", "salt"], "left_semi")
-             .groupBy("doc_id", "text_hash", "start").agg(F.collect_set("place").alias("places")))
-    first, last = F.array_min("places"), F.array_max("places")
-    run = lambda place, n: F.struct((F.col("start") + place).alias("start"), n.cast("int").alias("windows"))
-    runs = F.when(last - first + 1 == F.size("places"), F.array(run(first, F.size("places")))).otherwise(
-        F.transform("places", lambda place: run(place, F.lit(1))))
-    return found.select("doc_id", "text_hash", F.explode(runs).alias("run")).select("doc_id", "text_hash", "run.*")
+            [*(part.column(c).take(of) for c in ("doc_id", "text_hash", "copies")),
+             pa.array(start, pa.int32()), pa.array(cover.view(np.int64)), pa.array(core.view(np.int64)),
+             pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(windows.view(np.int64)))],
+            ["doc_id", "text_hash", "copies", "start", "cover", "core", "hashes"])
+
+
+def _repeated(rows: DataFrame, key: str) -> DataFrame:
+    """``(key, salt)`` for the values of ``key`` that stand in several rows. One value can
+    stand in a third of all texts, so that joins deal its rows into ``SALTS`` parts."""
+    return (rows.groupBy(key).agg(F.count("*").alias("n")).where("n > 1")
+            .select(key, F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")))
+
+
+def _counted_edges(segments: DataFrame, kind: str, where: str) -> DataFrame:
+    """The same windows as ``_compare`` finds, by counting over the cluster. Blocks that
+    repeat, or cannot, are settled as a whole; only the others are taken apart."""
+    blocks = segments.mapInArrow(
+        _blocks, f"doc_id {kind}, text_hash long, copies long, start int, cover long, core long, hashes array<long>"
+    ).withColumn("salt", F.pmod(F.xxhash64("doc_id", "text_hash", "start"), F.lit(SALTS)).cast("int"))
+    blocks.join(_repeated(blocks, "core"), ["core", "salt"], "left_semi").write.parquet(f"{where}/blocks")
+    blocks = segments.sparkSession.read.parquet(f"{where}/blocks")
+    again = _repeated(blocks, "cover")
+    single = blocks.where("copies = 1")
+    whole = single.join(again, ["cover", "salt"], "left_semi")
+    mixed = single.join(again, ["cover", "salt"], "left_anti")
+    taken_apart = lambda rows: rows.select(
+        "doc_id", "text_hash", "start", "salt", F.posexplode("hashes").alias("place", "window"))
+    sought = mixed.select("core").distinct().select(
+        "core", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
+    windows = taken_apart(blocks.join(sought, ["core", "salt"], "left_semi"))
+    edges = taken_apart(mixed).join(_repeated(windows, "window"), ["window", "salt"], "left_semi")
+    return whole.select("doc_id", "text_hash", "start", F.size("hashes").alias("windows")).unionAll(
+        edges.select("doc_id", "text_hash", F.col("start") + F.col("place"), F.lit(1)))
 
 
 def repeated_ranges(documents: DataFrame) -> DataFrame:
@@ -232,7 +268,7 @@ def repeated_ranges(documents: DataFrame) -> DataFrame:
     edges = (fetched.where("NOT crowded").drop("crowded").repartition("anchor").sortWithinPartitions("anchor")
              .mapInArrow(_compare, f"doc_id {kind}, text_hash long, start int, windows int"))
     (whole.select("doc_id", "text_hash", "start", "windows").unionAll(edges)
-     .unionAll(_counted_edges(fetched.where("crowded"), kind))
+     .unionAll(_counted_edges(fetched.where("crowded"), kind, where))
      .groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct("start", "windows")).alias("ranges"))
      .write.parquet(f"{where}/ranges"))
     return spark.read.parquet(f"{where}/ranges")
