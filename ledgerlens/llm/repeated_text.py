@@ -11,14 +11,15 @@ with one anchor form a segment. What can repeat is then found by counting:
    fetched and compared window by window, together with one example of each segment of 2.
    An anchor's segments are compared in one task as long as they are few. Where a passage
    stands in very many texts, its edges are counted by hashes over the cluster instead, so
-   that no task holds them all: first in blocks of neighbouring windows, then window by
-   window in the blocks where an edge falls.
+   that no task holds them all: first in blocks of neighbouring windows, then in ever
+   smaller ones where an edge falls.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,7 @@ PASSAGE_BYTES = 200
 ANCHOR_BYTES = 40
 COMPARED_BYTES = 1 << 20
 MOST_TOGETHER = 1000  # different segments of one anchor that one task compares
-BLOCK_WINDOWS = 16
+BLOCK_WINDOWS = (16, 4, 1)  # neighbouring windows that are counted as one, step by step
 SALTS = 16  # parts into which the places of one repeated string are dealt
 _PLACE_BITS = np.uint64(22)
 _PLACES = np.uint64((1 << 22) - 1)
@@ -174,66 +175,75 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _repeated_windows(pa.Table.from_batches(held))
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The windows of each segment in blocks of up to ``BLOCK_WINDOWS`` neighbours.
+def _blocks(segments: DataFrame, most: int) -> DataFrame:
+    """The windows of each segment in blocks of up to ``most`` neighbours.
 
     Blocks are laid out from the first place of the anchor in a window, so that equal windows
     fall into equal places of their blocks. ``cover`` is a hash of all bytes of a block's
     windows: if it repeats, they all do. ``core`` is a hash of the bytes that every window of
     such a block has: unless it repeats, none of them does.
     """
-    for part in arrow_text.slices(batches, "bytes", COMPARED_BYTES):
-        data, at = arrow_text.utf8(part.column("bytes"))
-        sums = arrow_text.running_hash(data)
-        owner, place, windows = _windows(sums, at)
-        gram = np.arange(len(data) - ANCHOR_BYTES + 1)
-        anchors = np.repeat(part.column("anchor").to_numpy().view(np.uint64), np.diff(at))[:len(gram)]
-        anchored = np.flatnonzero(
-            arrow_text.range_hash(sums, gram, gram + ANCHOR_BYTES) >> _PLACE_BITS == anchors)
-        first = at[owner] + place
-        anchor = anchored[np.searchsorted(anchored, first)]
-        end = anchor - (anchor - first) // BLOCK_WINDOWS * BLOCK_WINDOWS  # the block's last window
-        edge = np.flatnonzero(np.r_[True, (owner[1:] != owner[:-1]) | (anchor[1:] != anchor[:-1])
-                                    | (end[1:] != end[:-1])])
-        bounds = np.append(edge, len(owner))
-        cover = arrow_text.range_hash(sums, first[edge], first[bounds[1:] - 1] + PASSAGE_BYTES)
-        core = arrow_text.range_hash(sums, end[edge], end[edge] - BLOCK_WINDOWS + 1 + PASSAGE_BYTES)
-        of = pa.array(owner[edge])
-        start = part.column("start").to_numpy()[owner[edge]] + place[edge]
-        yield pa.RecordBatch.from_arrays(
-            [*(part.column(c).take(of) for c in ("doc_id", "text_hash", "copies")),
-             pa.array(start, pa.int32()), pa.array(cover.view(np.int64)), pa.array(core.view(np.int64)),
-             pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(windows.view(np.int64)))],
-            ["doc_id", "text_hash", "copies", "start", "cover", "core", "hashes"])
-
-
-def _repeated(rows: DataFrame, key: str) -> DataFrame:
-    """``(key, salt)`` for the values of ``key`` that stand in several rows. One value can
-    stand in a third of all texts, so that joins deal its rows into ``SALTS`` parts."""
-    return (rows.groupBy(key).agg(F.count("*").alias("n")).where("n > 1")
-            .select(key, F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")))
-
-
-def _counted_edges(segments: DataFrame, kind: str, where: str) -> DataFrame:
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in arrow_text.slices(batches, "bytes", COMPARED_BYTES):
+            data, at = arrow_text.utf8(part.column("bytes"))
+            sums = arrow_text.running_hash(data)
+            owner, place, _ = _windows(sums, at)
+            gram = np.arange(len(data) - ANCHOR_BYTES + 1)
+            anchors = np.repeat(part.column("anchor").to_numpy().view(np.uint64), np.diff(at))[:len(gram)]
+            anchored = np.flatnonzero(
+                arrow_text.range_hash(sums, gram, gram + ANCHOR_BYTES) >> _PLACE_BITS == anchors)
+            first = at[owner] + place
+            anchor = anchored[np.searchsorted(anchored, first)]
+            last = anchor - (anchor - first) // most * most  # where a full block's last window starts
+            edge = np.flatnonzero(np.r_[True, (owner[1:] != owner[:-1]) | (anchor[1:] != anchor[:-1])
+                                        | (last[1:] != last[:-1])])
+            size = np.diff(np.append(edge, len(owner)))
+            start, end = first[edge], first[edge] + size - 1 + PASSAGE_BYTES
+            cover = arrow_text.range_hash(sums, start, end)
+            core = arrow_text.range_hash(sums, last[edge], last[edge] - most + 1 + PASSAGE_BYTES)
+            of = pa.array(owner[edge])
+            yield pa.RecordBatch.from_arrays(
+                [*(part.column(c).take(of) for c in ("doc_id", "text_hash", "anchor", "open")),
+                 pa.array(part.column("start").to_numpy()[owner[edge]] + place[edge], pa.int32()),
+                 pa.array(size, pa.int32()), pa.array(cover.view(np.int64)), pa.array(core.view(np.int64)),
+                 pa.array([data[a:b].tobytes() for a, b in zip(start, end)], pa.binary())],
+                ["doc_id", "text_hash", "anchor", "open", "start", "windows", "cover", "core", "bytes"])
+
+    kind = segments.schema["doc_id"].dataType.simpleString()
+    salt = F.pmod(F.xxhash64("doc_id", "text_hash", "start"), F.lit(SALTS)).cast("int")
+    return segments.mapInArrow(
+        cut, f"doc_id {kind}, text_hash long, anchor long, open boolean, start int, windows int, cover long, "
+             "core long, bytes binary").withColumn("salt", salt)
+
+
+def _in_salts(keys: DataFrame) -> DataFrame:
+    """``keys`` once for each salt: one key can stand in a third of all texts, so that joins
+    deal its rows into ``SALTS`` parts."""
+    return keys.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+
+
+def _repeated(blocks: DataFrame, key: str) -> DataFrame:
+    return _in_salts(blocks.groupBy(key).agg(F.count("*").alias("n")).where("n > 1").select(key))
+
+
+def _counted_edges(segments: DataFrame, where: str) -> DataFrame:
     """The same windows as ``_compare`` finds, by counting over the cluster. Blocks that
-    repeat, or cannot, are settled as a whole; only the others are taken apart."""
-    blocks = segments.mapInArrow(
-        _blocks, f"doc_id {kind}, text_hash long, copies long, start int, cover long, core long, hashes array<long>"
-    ).withColumn("salt", F.pmod(F.xxhash64("doc_id", "text_hash", "start"), F.lit(SALTS)).cast("int"))
-    blocks.join(_repeated(blocks, "core"), ["core", "salt"], "left_semi").write.parquet(f"{where}/blocks")
-    blocks = segments.sparkSession.read.parquet(f"{where}/blocks")
-    again = _repeated(blocks, "cover")
-    single = blocks.where("copies = 1")
-    whole = single.join(again, ["cover", "salt"], "left_semi")
-    mixed = single.join(again, ["cover", "salt"], "left_anti")
-    taken_apart = lambda rows: rows.select(
-        "doc_id", "text_hash", "start", "salt", F.posexplode("hashes").alias("place", "window"))
-    sought = mixed.select("core").distinct().select(
-        "core", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
-    windows = taken_apart(blocks.join(sought, ["core", "salt"], "left_semi"))
-    edges = taken_apart(mixed).join(_repeated(windows, "window"), ["window", "salt"], "left_semi")
-    return whole.select("doc_id", "text_hash", "start", F.size("hashes").alias("windows")).unionAll(
-        edges.select("doc_id", "text_hash", F.col("start") + F.col("place"), F.lit(1)))
+    repeat, or cannot, are settled as a whole; those left open are taken apart, together with
+    the blocks that may hold the same windows."""
+    spark = segments.sparkSession
+    left = segments.withColumn("open", F.col("copies") == 1)
+    found = []
+    for most in BLOCK_WINDOWS:
+        blocks = _blocks(left, most)
+        blocks.join(_repeated(blocks, "core"), ["core", "salt"], "left_semi").write.parquet(f"{where}/blocks-{most}")
+        blocks = spark.read.parquet(f"{where}/blocks-{most}")
+        blocks = blocks.join(_repeated(blocks, "cover").withColumn("again", F.lit(True)), ["cover", "salt"], "left")
+        found.append(blocks.where("open AND again").select("doc_id", "text_hash", "start", "windows"))
+        blocks = blocks.withColumn("open", F.expr("open AND again IS NULL"))
+        sought = _in_salts(blocks.where("open").select("core").distinct())
+        left = blocks.join(sought, ["core", "salt"], "left_semi")
+    return reduce(DataFrame.unionAll, found)
 
 
 def repeated_ranges(documents: DataFrame) -> DataFrame:
@@ -268,7 +278,7 @@ def repeated_ranges(documents: DataFrame) -> DataFrame:
     edges = (fetched.where("NOT crowded").drop("crowded").repartition("anchor").sortWithinPartitions("anchor")
              .mapInArrow(_compare, f"doc_id {kind}, text_hash long, start int, windows int"))
     (whole.select("doc_id", "text_hash", "start", "windows").unionAll(edges)
-     .unionAll(_counted_edges(fetched.where("crowded"), kind, where))
+     .unionAll(_counted_edges(fetched.where("crowded"), where))
      .groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct("start", "windows")).alias("ranges"))
      .write.parquet(f"{where}/ranges"))
     return spark.read.parquet(f"{where}/ranges")
