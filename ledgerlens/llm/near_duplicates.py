@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import arrow_text
@@ -67,10 +67,24 @@ def sketches(shingles: np.ndarray, weights: np.ndarray, owner: np.ndarray, n_tex
     return kept.reshape(-1, REGISTERS)
 
 
+def text_key() -> Column:
+    """A hash of ``text``. Ids can be missing or shared by different texts, so a row is known
+    by its id and this key together."""
+    return F.xxhash64("text")
+
+
+def rows_with(documents: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``documents`` whose id and text key are in ``wanted`` (doc_id, text_key),
+    with the column ``_text_key`` added."""
+    wanted = wanted.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
+    return documents.withColumn("_text_key", text_key()).join(
+        wanted, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_key") == F.col("_key")), "left_semi")
+
+
 def sketch_documents(documents: DataFrame) -> DataFrame:
-    """``(doc_id, content, bands)`` per row of ``documents`` (doc_id, text). ``content``
-    identifies the text's set of shingles; it and ``bands`` are NULL for a text without
-    words."""
+    """``(doc_id, text_key, content, bands)`` per row of ``documents`` (doc_id, text).
+    ``text_key`` identifies the text and ``content`` its set of shingles; ``content`` is NULL
+    for a text without words."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in arrow_text.slices(batches):
@@ -82,12 +96,13 @@ def sketch_documents(documents: DataFrame) -> DataFrame:
             content, some = content_keys(shingles, owner, part.num_rows)
             lists = pa.FixedSizeListArray.from_arrays(pa.array(bands.view(np.int64).ravel()), BANDS)
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(content, mask=~some), lists.cast(pa.list_(pa.int64()))],
-                ["doc_id", "content", "bands"])
+                [part.column("doc_id"), part.column("text_key"), pa.array(content, mask=~some),
+                 lists.cast(pa.list_(pa.int64()))],
+                ["doc_id", "text_key", "content", "bands"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInArrow(
-        sketch, f"doc_id {kind}, content long, bands array<long>")
+    return documents.select("doc_id", "text", text_key().alias("text_key")).mapInArrow(
+        sketch, f"doc_id {kind}, text_key long, content long, bands array<long>")
 
 
 def content_keys(shingles: np.ndarray, owner: np.ndarray, n_texts: int) -> tuple[np.ndarray, np.ndarray]:
@@ -195,18 +210,16 @@ def _near_links(members: DataFrame, sets: DataFrame, where: str) -> DataFrame:
     return spark.read.parquet(f"{where}/links").select("a", "b")
 
 
-def duplicate_classes(documents: DataFrame) -> DataFrame:
-    """``(doc_id, class_id)`` for every row of ``documents`` (doc_id, text).
-
-    ``class_id`` is the least doc_id among the documents that a chain of near duplicates
-    connects with the row. Copies, repeated rows included, are in one class. A text without
-    words (NULL, empty, or punctuation only) is like no other and stands alone.
-    """
+def _classes(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(doc_id, text_key, content)`` for every row of ``documents``, and ``(content, label,
+    first)`` for every content: contents of one class have one label, and ``first`` is the
+    content's row (no_id, doc_id, text_key) with the least id, rows without an id last."""
     spark = documents.sparkSession
     where = scratch_path(spark, "near-duplicates")
     sketch_documents(documents).write.parquet(f"{where}/sketches")
     rows = spark.read.parquet(f"{where}/sketches")
     worded = rows.where("content IS NOT NULL")
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")
     # Copies count once from here on.
     texts = worded.groupBy("content").agg(F.min(F.struct("doc_id", "bands")).alias("one"))
     members = texts.select("content", F.explode("one.bands").alias("band"))
@@ -214,16 +227,26 @@ def duplicate_classes(documents: DataFrame) -> DataFrame:
     members.join(shared, "band").write.parquet(f"{where}/candidates")
     members = spark.read.parquet(f"{where}/candidates")
 
-    least = worded.groupBy("content").agg(F.min("doc_id").alias("id"))
-    wanted = members.select("content").distinct().join(least, "content").select("id").distinct()
-    (shingle_sets(documents.select("doc_id", "text").join(
-        wanted, F.col("doc_id").eqNullSafe(F.col("id")), "left_semi"))
+    firsts = worded.groupBy("content").agg(F.min(row).alias("first"))
+    wanted = members.select("content").distinct().join(firsts, "content").select("first.doc_id", "first.text_key")
+    (shingle_sets(rows_with(documents.select("doc_id", "text"), wanted))
      .where("content IS NOT NULL").dropDuplicates(["content"]).write.parquet(f"{where}/sets"))
 
     labels = connected_components(_near_links(members, spark.read.parquet(f"{where}/sets"), where))
-    placed = least.join(labels, least.content == labels.node, "left").select(
-        "content", "id", F.coalesce("label", "content").alias("label"))
-    heads = placed.groupBy("label").agg(F.min("id").alias("class_id"))
+    return rows.select("doc_id", "text_key", "content"), firsts.join(
+        labels, firsts.content == labels.node, "left").select(
+        "content", F.coalesce("label", "content").alias("label"), "first")
+
+
+def duplicate_classes(documents: DataFrame) -> DataFrame:
+    """``(doc_id, class_id)`` for every row of ``documents`` (doc_id, text).
+
+    ``class_id`` is the least doc_id among the documents that a chain of near duplicates
+    connects with the row. Copies, repeated rows included, are in one class. A text without
+    words (NULL, empty, or punctuation only) is like no other and stands alone.
+    """
+    rows, placed = _classes(documents)
+    heads = placed.groupBy("label").agg(F.min("first.doc_id").alias("class_id"))
     classes = placed.join(heads, "label").select("content", "class_id")
     return rows.join(classes, "content", "left").select("doc_id", F.when(
         F.col("content").isNull(), F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"))
@@ -231,9 +254,11 @@ def duplicate_classes(documents: DataFrame) -> DataFrame:
 
 def first_of_each_class(documents: DataFrame) -> DataFrame:
     """One row of ``documents`` for each class of near duplicates, with all columns: the one
-    with the least doc_id, and one of the copies where rows repeat that id. Texts without
-    words all stay, one row for each id."""
-    heads = duplicate_classes(documents).where(F.col("doc_id").eqNullSafe(F.col("class_id"))).select(
-        F.col("doc_id").alias("_head")).distinct()
-    return (documents.join(heads, F.col("doc_id").eqNullSafe(F.col("_head")), "left_semi")
-            .dropDuplicates(["doc_id"]).select(documents.columns))
+    with the least doc_id, or any where none has an id. Different texts without an id, or with
+    the same one, are different documents. Texts without words all stay, one row for each id
+    and text."""
+    rows, placed = _classes(documents)
+    heads = placed.groupBy("label").agg(F.min("first").alias("first")).select("first.doc_id", "first.text_key")
+    wordless = rows.where("content IS NULL").select("doc_id", "text_key")
+    return (rows_with(documents, heads.unionAll(wordless))
+            .dropDuplicates(["doc_id", "_text_key"]).select(documents.columns))

@@ -180,6 +180,15 @@ def test_duplicate_classes_equal_brute_force(docs):
     assert sorted(got, key=str) == sorted(want, key=str)
 
 
+def test_different_texts_with_no_id_or_the_same_id_all_stay(spark):
+    texts = [prose(60) for _ in range(8)]
+    rows = [(None, t) for t in texts[:4]] + [(7, t) for t in texts[4:7]] + [(3, texts[7])]
+    copies = [(None, texts[0]), (None, texts[7]), (7, texts[7]), (9, texts[5])]
+    docs = spark.createDataFrame(rows + copies, "doc_id long, text string").repartition(3)
+    got = [tuple(r) for r in near_duplicates.first_of_each_class(docs).collect()]
+    assert sorted(got, key=str) == sorted(rows, key=str)
+
+
 def test_large_bands_connect_members_that_miss_the_centre(spark):
     """A chain of texts, each near the next one only, is one class."""
     text, chain = prose(300).split(), []
