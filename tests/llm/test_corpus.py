@@ -8,6 +8,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import textwrap
 
 import numpy as np
 import pyarrow as pa
@@ -123,6 +124,53 @@ def test_licences(spark):
     assert {(0, "MIT"), (1, "MIT"), (4, "Apache-2.0")} <= got and not {d for d, _ in got} & {2, 3, 5}
 
 
+GPL = ("This program is free software{} you can redistribute it and/or modify it under the terms of the GNU "
+       "General Public License as published by the Free Software Foundation{} version {}")
+BSD = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided "
+       "that the following conditions are met:\n\n")
+NOTICES = {
+    "MIT": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
+           "associated documentation files (the \"Software\"), to deal in the Software without restriction, "
+           "including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, "
+           "and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, "
+           "subject to the following conditions:",
+    "Apache-2.0": "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file "
+                  "except in compliance with the License. You may obtain a copy of the License at",
+    "GPL-3.0-only": GPL.format(":", ",", "3."),
+    "GPL-3.0-or-later": GPL.format(":", ", either", "3 of the License, or (at your option) any later version."),
+    "GPL-2.0-only": GPL.format(";", ";", "2."),
+    "GPL-2.0-or-later": GPL.format(";", "; either", "2 of the License, or (at your option) any later version."),
+    "CC-BY-NC-4.0": "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International "
+                    "License.",
+    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+    "CC0-1.0": "To the extent possible under law, the author(s) have dedicated all copyright and related and "
+               "neighboring rights to this software to the public domain worldwide.",
+    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of "
+               "the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
+    "BSD-2-Clause": BSD + "1. Redistributions of source code must retain the above copyright notice.",
+    "BSD-3-Clause": BSD + "3. Neither the name of the copyright holder nor the names of its contributors may be "
+                          "used to endorse or promote products derived from this software without specific prior "
+                          "written permission.",
+    "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+           "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+}
+
+
+def test_the_standard_notice_of_every_licence_is_found(spark):
+    """However its lines are wrapped, and also as a comment in source code."""
+    assert NOTICES.keys() == licenses.RULES.keys()
+    rows = []
+    for name, notice in NOTICES.items():
+        rows.append((name, "Copyright 2020 A. Person\n\n" + notice))
+        for width in (30, 60, 79):
+            lines = [x for part in notice.split("\n\n") for x in [*textwrap.wrap(part, width), ""]]
+            rows.append((name, "Copyright 2020 A. Person\n" + "\n".join(lines) + "\nMore"))
+            rows.append((name, "# Copyright 2020 A. Person\n#\n" + "\n".join(f"# {x}" for x in lines) + "\nimport os"))
+    docs = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(rows)], "doc_id long, text string")
+    got = sorted((r.doc_id, r.license) for r in licenses.license_scan(docs).collect())
+    assert got == [(i, name) for i, (name, _) in enumerate(rows)]
+
+
 def test_mix_follows_its_targets(spark):
     rows = [(i, prose(20), "en" if i % 4 else "de", "big" if i % 10 else "small") for i in range(2000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
