@@ -6,6 +6,7 @@ Each function takes (spark, folder) and returns the operator's whole result.
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,9 +16,8 @@ from ledgerlens.llm import (decontamination, fingerprints, language_id, licenses
 #: Verdicts by canonical URL prefix; the longest that fits decides.
 URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block",
              "com/fr/": "allow", "com/de/": "block"}
-#: Hosts known for spam, blocked where no rule decides.
-SPAM_HOSTS = [f"{name}.example.{zone}/" for name in ("casino-win", "cheap-pills", "spam-farm")
-              for zone in ("com", "net", "org")]
+#: Hosts known for spam, one a line; blocked with their subdomains where no rule decides.
+SPAM_HOSTS = Path(__file__).with_name("spam_hosts.txt")
 
 
 def _read(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -26,7 +26,8 @@ def _read(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block every crawled page by its URL."""
-    entries = url_filter.list_entries(spark, URL_RULES, SPAM_HOSTS)
+    blocked = [f"{host}/" for host in SPAM_HOSTS.read_text().split()]
+    entries = url_filter.list_entries(spark, URL_RULES, blocked)
     return url_filter.judge_urls(_read(spark, folder, "pages"), entries)
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from ledgerlens.llm import (arrow_text, decontamination, fingerprints, language_id, licenses, mixing,
-                            near_duplicates, repeated_text, token_lengths, toxicity, url_filter)
+                            near_duplicates, queries, repeated_text, token_lengths, toxicity, url_filter)
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, content string, anchor int"
 RNG = random.Random(5)
@@ -94,6 +94,15 @@ def test_url_verdicts(spark):
     assert url_filter.judge_urls(pages.limit(0), entries).count() == 0
 
 
+def test_every_kind_of_spam_host_is_blocked(spark, tmp_path):
+    kinds = ["ads-track", "adult-x", "casino-win", "cheap-pills", "free-bets", "spam-farm", "garden"]
+    # A rule decides for hosts under org.
+    urls = [(k, f"https://{sub}{k}.example.{zone}/p/1") for k in kinds for sub in ("", "m.") for zone in ("com", "net")]
+    spark.createDataFrame(urls, "page_id string, url string").write.parquet(str(tmp_path / "pages.parquet"))
+    got = {(r.page_id, r.verdict) for r in queries.url_verdicts(spark, str(tmp_path)).collect()}
+    assert got == {(k, "allow" if k == "garden" else "block") for k in kinds}
+
+
 def test_length_report_answers_every_limit(spark):
     lengths = [0, 3, 3, 7, 2000, 5000, 5000, 9]
     report = token_lengths.length_report(spark.createDataFrame([(n,) for n in lengths] + [(None,)], "tokens long"))
