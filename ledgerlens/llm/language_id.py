@@ -25,6 +25,9 @@ RUN_WORDS = 6  # consecutive words taken as one draw from the mixture
 EM_STEPS = 12
 PENALTY = 1.0  # of half the logarithm of the number of draws, for each further language
 UNKNOWN = "und"
+#: What precedes a text's first letter, and characters outside ASCII that are no part of a word,
+#: with their marks. Without these, every byte outside ASCII belongs to a word.
+NO_LETTERS = r"^\P{L}+|(?:[^\p{L}\p{M}\x00-\x7F]\p{M}*)+"
 _LETTER = np.array([chr(b).isalpha() if b < 128 else True for b in range(256)])
 
 
@@ -32,7 +35,7 @@ def _word_grams(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Buckets of the trigrams that end in each byte of each word with a letter (the word
     is padded with a blank at both ends), where each word's grams start, and the range of
     each text's words."""
-    data, at = arrow_text.utf8(pc.utf8_lower(column))
+    data, at = arrow_text.utf8(pc.utf8_lower(pc.replace_substring_regex(column, NO_LETTERS, " ")))
     inside = _LETTER[data]
     code = np.where(inside, data, 32).astype(np.uint32)
     before = np.concatenate([[32], code[:-1]]).astype(np.uint32)

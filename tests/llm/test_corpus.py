@@ -276,11 +276,17 @@ def test_languages_and_their_mixture(spark):
     say = lambda lang, n: " ".join(RNG.choices(tongues[lang].split(), k=n))
     rows = [(i, say(lang, 40), lang) for i, lang in enumerate(["aa", "bb"] * 40)]
     rows += [(900, say("aa", 60) + " " + say("bb", 30), None), (901, None, None), (902, "12 ?", "aa"), (903, "", None)]
+    rows += [(910 + i, t, None) for i, t in enumerate(["12 € – 15 €", "…", "😀 ❤️", "1️⃣ 2", "«10» × ½"])]
+    rows += [(920, "😀 " * 30 + say("bb", 40) + " – …", None)]
     got = {r.doc_id: r for r in language_id.identify_corpus(
         spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
     assert all(got[i].lang_pred == lang for i, _, lang in rows[:80])
     assert got[900].lang_pred == "aa" and abs(got[900].languages["bb"] - 1 / 3) < 0.1
     assert [got[i].lang_pred for i in (901, 902, 903)] == ["und"] * 3
+    assert [(got[i].lang_pred, got[i].score) for i in range(910, 915)] == [("und", 0.0)] * 5
+    assert got[920].lang_pred == "bb"
+    kept = language_id.in_known_language(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert {r.doc_id for r in kept.collect()} == {*range(80), 900, 920}
 
 
 def test_toxicity_ignores_which_group_is_named(spark):
