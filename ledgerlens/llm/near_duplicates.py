@@ -1,10 +1,10 @@
 """Classes of near-duplicate documents by ProbMinHash.
 
-A document is a set of five-word shingles, each weighing more the more often it occurs.
-Every shingle sends out arrivals at random times, at a rate of its weight, each to one of
-the sketch's registers, and the first arrival keeps the register. A shingle stops as soon as
-its next arrival is later than what all registers hold. Two documents then agree in a
-register with the probability Jaccard similarity of their weighted shingles.
+A document is a set of five-word shingles. Each weighs the same, however often it occurs, as
+in the exact comparison below. Every shingle sends out arrivals at random times, each to one
+of the sketch's registers, and the first arrival keeps the register. A shingle stops as soon
+as its next arrival is later than what all registers hold. Two documents then agree in a
+register with a probability that is the Jaccard similarity of their sets.
 
 Registers are joined into bands. Documents that share a band are candidates, and an exact
 comparison of their shingles decides. A band can be shared by a third of all documents, so
@@ -34,19 +34,18 @@ BLOCK_MEMBERS = 256
 _UNIT = 2.0**-53
 
 
-def weighted_shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct shingles of every text, their weights, and the texts they belong to."""
+def distinct_shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct shingles of every text, and the texts they belong to."""
     shingles, at = arrow_text.shingles(*arrow_text.words(texts))
     owner = np.repeat(np.arange(len(texts), dtype=np.uint64), np.diff(at))
     # 12 bits hold the text's place in the slice, which has at most 4096 rows.
     pairs = np.sort(owner << np.uint64(52) | shingles >> np.uint64(12))
     first = np.flatnonzero(np.r_[True, pairs[1:] != pairs[:-1]]) if len(pairs) else np.zeros(0, int)
-    times = np.diff(np.append(first, len(pairs)))
     pairs = pairs[first]
-    return pairs & np.uint64(2**52 - 1), 1 + np.log(times), (pairs >> np.uint64(52)).astype(np.int64)
+    return pairs & np.uint64(2**52 - 1), (pairs >> np.uint64(52)).astype(np.int64)
 
 
-def sketches(shingles: np.ndarray, weights: np.ndarray, owner: np.ndarray, n_texts: int) -> np.ndarray:
+def sketches(shingles: np.ndarray, owner: np.ndarray, n_texts: int) -> np.ndarray:
     """The shingle in each register of every text, a row per text."""
     times = np.full(n_texts * REGISTERS, np.inf)
     kept = np.zeros(n_texts * REGISTERS, np.uint64)
@@ -55,7 +54,7 @@ def sketches(shingles: np.ndarray, weights: np.ndarray, owner: np.ndarray, n_tex
     while len(going):
         arrival += np.uint64(1)
         draw = arrow_text.mixed(shingles[going] + (arrival << np.uint64(52)))
-        clock[going] -= np.log(((draw >> np.uint64(11)).astype(float) + 1) * _UNIT) / weights[going]
+        clock[going] -= np.log(((draw >> np.uint64(11)).astype(float) + 1) * _UNIT)
         going_in = clock[going] < last[owner[going]]
         going, draw = going[going_in], draw[going_in]
         place = owner[going] * REGISTERS + (arrow_text.mixed(draw) % np.uint64(REGISTERS)).astype(np.int64)
@@ -88,8 +87,8 @@ def sketch_documents(documents: DataFrame) -> DataFrame:
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in arrow_text.slices(batches):
-            shingles, weights, owner = weighted_shingles(part.column("text"))
-            kept = sketches(shingles, weights, owner, part.num_rows)
+            shingles, owner = distinct_shingles(part.column("text"))
+            kept = sketches(shingles, owner, part.num_rows)
             bands = np.zeros((part.num_rows, BANDS), np.uint64) + np.arange(BANDS, dtype=np.uint64)
             for row in range(ROWS):
                 bands = arrow_text.mixed(bands * np.uint64(31) + kept[:, row::ROWS])
@@ -117,7 +116,7 @@ def shingle_sets(documents: DataFrame) -> DataFrame:
 
     def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in arrow_text.slices(batches):
-            shingles, _, owner = weighted_shingles(part.column("text"))
+            shingles, owner = distinct_shingles(part.column("text"))
             content, some = content_keys(shingles, owner, part.num_rows)
             at = np.searchsorted(owner, np.arange(part.num_rows + 1))
             lists = pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(

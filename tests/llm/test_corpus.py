@@ -237,6 +237,14 @@ def test_duplicate_classes_equal_brute_force(docs):
     assert sorted(got, key=str) == sorted(want, key=str)
 
 
+def test_repeats_within_a_text_do_not_change_its_sketch():
+    """Sketches agree as far as the sets do, which the exact comparison uses too."""
+    line, rest = prose(100) + " ", prose(100)
+    texts = pa.array([line * 2 + rest, line * 1000 + rest])
+    a, b = near_duplicates.sketches(*near_duplicates.distinct_shingles(texts), 2)
+    assert shingle_set(texts[0].as_py()) == shingle_set(texts[1].as_py()) and (a == b).all()
+
+
 def test_different_texts_with_no_id_or_the_same_id_all_stay(spark):
     texts = [prose(60) for _ in range(8)]
     rows = [(None, t) for t in texts[:4]] + [(7, t) for t in texts[4:7]] + [(3, texts[7])]
