@@ -9,9 +9,10 @@ import os
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlens.llm import (decontamination, fingerprints, language_id, licenses, mixing, near_duplicates,
-                            repeated_text, token_lengths, toxicity, url_filter)
+                            repeated_text, secret_scan, token_alignment, token_lengths, toxicity, url_filter)
 
 #: Verdicts by canonical URL prefix; the longest that fits decides.
 URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block",
@@ -80,3 +81,28 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near duplicates that every document belongs to."""
     return near_duplicates.duplicate_classes(_read(spark, folder, "documents"))
+
+
+def token_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document, with a digest of the
+    groups. Both vocabulary files are looked for in the folder that ``TOKENIZER_DIR`` names."""
+    tokenizers = os.environ["TOKENIZER_DIR"]
+    model = os.path.join(tokenizers, "piece_bpe_32k.model")
+    aligned = token_alignment.align_tokens(
+        _read(spark, folder, "documents"), os.path.join(tokenizers, "byte_bpe_50k.json"), model)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    counted = token_alignment.with_link_counts(
+        aligned.withColumn("groups_sha256", digest).drop("groups"), model)
+    return counted.select(F.col("doc_id").cast("long"), "n_a", "n_b", "n_groups", "n_links", "n_best",
+                          "count_sum", "groups_sha256")
+
+
+def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """The secrets in every document, with counts and a digest of those in a known form."""
+    found = secret_scan.find_secrets(_read(spark, folder, "documents"))
+    ranks = F.transform("secrets", lambda s: s["rank"])
+    counts = [(F.size(ranks) - F.size(F.array_remove(ranks, rank))).cast("long").alias(f"n_{kind}")
+              for rank, kind in enumerate(secret_scan.KNOWN)]
+    known = F.filter("secrets", lambda s: s["rank"] < len(secret_scan.KNOWN))
+    return found.select("doc_id", *counts, F.sha2(secret_scan.written(known), 256).alias("base_sha256"),
+                        secret_scan.written(F.col("secrets")).alias("spans"))
