@@ -73,7 +73,7 @@ def plain(rows):
 
 def test_conversations_of_every_kind(spark):
     talks = {0: [(0, "user", "Hi."), (1, "assistant", "Yes?")], 1: [(None, " ", " ")], 2: [(5, "system", "Be kind.")],
-             3: [(1, "user", "Again.")] * 50, 4: [(None, "user", "é"), (None, "assistant", "a. "), (3, "tool", "x.")]}
+             3: [(1, "user", "Again.")] * 50, 4: [(None, "assistant", "a.\u00a0"), (None, "user", "é"), (3, "tool", "x.")]}
     for n in range(5, 30):
         talks[n] = [(t, RNG.choice(["user", "assistant", "assistant", "system", ""]),
                      RNG.choice(["", "\t", "One.", "Two!", "cut", f"text {t}."]))
