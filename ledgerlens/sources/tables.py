@@ -6,6 +6,7 @@ pushdown reach the scan because the plan names only the columns a query uses.
 
 A table named ``charges`` lives at ``<root>/charges.parquet``, either a single file or
 a directory of files (the store writes directories partitioned by ``created_month``).
+Tables that a store has replaced since lie where its latest pointer says.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from ledgerlens.store import versions
+
 CARD = T.StructType([
     T.StructField("brand", T.StringType()),
     T.StructField("funding", T.StringType()),
@@ -126,6 +129,7 @@ REPEATING_TABLES = frozenset({"charges", "balance_transactions", "customers", "p
 
 
 def table_path(root: str, name: str) -> str:
+    """Where an export, or the first load of a stored table, lies."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
@@ -136,7 +140,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     stored table reads back with exactly its own columns.
     """
     schema = SCHEMAS[name]
-    df = spark.read.schema(schema).parquet(table_path(root, name))
+    df = spark.read.schema(schema).parquet(versions.folder(spark, root, name))
     return df.select(*schema.fieldNames())
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ledgerlens.sources import export_lines as lines_
 from ledgerlens.sources.tables import BALANCE_TRANSACTIONS, CHARGES, table_path
 from ledgerlens.store import fs
-from ledgerlens.store.load import CARRIED, read_stored, upsert_by_id
+from ledgerlens.store.load import CARRIED, is_stored, read_stored, upsert_by_id
 from ledgerlens.store.runlog import log_run, new_run_id, now
 
 QUARANTINE = "export_quarantine"
@@ -30,7 +30,7 @@ QUARANTINE_SCHEMA = "line_no bigint, object string, reason string, body string,
 def _stored_extras(spark: SparkSession, store: str, name: str, ids: DataFrame,
                    columns: list[str]) -> DataFrame | None:
     """Stored values of ``columns`` for the ids in ``ids``, whatever month they are stored in."""
-    if not fs.exists(spark, table_path(store, name)):
+    if not is_stored(spark, store, name):
         return None
     stored = read_stored(spark, store, name).join(ids, "id", "left_semi")
     return stored.select("id", *columns)

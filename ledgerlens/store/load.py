@@ -13,7 +13,8 @@ Jobs:
 * :func:`resync_all` / :func:`resync_table` / :func:`resync_charges` - upserts by id that
   rewrite only the month partitions holding changed rows and never delete;
 * :func:`rebuild_store` - replace tables wholesale; new tables are written first and
-  swapped in only once all of them succeeded;
+  readers see them, all at once, only when every one is complete
+  (:mod:`ledgerlens.store.versions`);
 * :func:`sync_entry` - the start-up decision between these.
 
 Layout and scale: a load shuffles each table once, range-partitioned by
@@ -37,7 +38,7 @@ from ledgerlens.functions.calendar import utc_month
 from ledgerlens.operators.dedup import (
     ConflictingVersions, fingerprint, newest_per_key, newest_with_conflicts, raise_on_conflict)
 from ledgerlens.sources.tables import CHARGES, OBJECT_TABLES, SCHEMAS, read_table, table_path
-from ledgerlens.store import fs
+from ledgerlens.store import fs, versions
 from ledgerlens.store.runlog import completed_objects, log_run, new_run_id, now
 
 MONTH = "created_month"
@@ -91,12 +92,15 @@ def read_stored(spark: SparkSession, store: str, name: str,
     """A stored table with its ``created_month`` partition column (for pruning)."""
     base = schema or SCHEMAS[name]
     full = T.StructType(base.fields + [T.StructField(MONTH, T.StringType())])
-    return spark.read.schema(full).parquet(table_path(store, name))
+    return spark.read.schema(full).parquet(versions.folder(spark, store, name))
+
+
+def is_stored(spark: SparkSession, store: str, name: str) -> bool:
+    return fs.exists(spark, versions.folder(spark, store, name))
 
 
 def stored_rows(spark: SparkSession, store: str, name: str) -> int:
-    path = table_path(store, name)
-    return read_table(spark, store, name).count() if fs.exists(spark, path) else 0
+    return read_table(spark, store, name).count() if is_stored(spark, store, name) else 0
 
 
 def _write(df: DataFrame, path: str, dynamic: bool = False) -> int:
@@ -139,10 +143,18 @@ def _report(spark: SparkSession, rows: list[tuple], columns: list[str],
 
 def _load_one(spark: SparkSession, store: str, name: str, source: DataFrame, mode: str,
               run_id: str) -> int:
+    """Load one table. Where one of its name exists, even half written, the new one is
+    written beside it and takes its place once it is complete."""
     started = now()
+    replaces = is_stored(spark, store, name)
+    path = versions.new_folder(store, run_id, name) if replaces else table_path(store, name)
     try:
-        written = _write(layout(conform(source, name)), table_path(store, name))
+        written = _write(layout(conform(source, name)), path)
+        if replaces:
+            versions.switch(spark, store, run_id, [name])
     except Exception as exc:
+        if replaces:
+            fs.remove_own_folder(spark, path)
         log_run(spark, store, run_id, name, mode, "error", started,
                 error_message=str(exc))
         raise
@@ -188,50 +200,36 @@ def restart_backfill(spark: SparkSession, store: str,
     (table_name, stored_rows) for every object table in the store afterwards."""
     backfill_all(spark, store, sources, skip_loaded=True)
     rows = [(name, stored_rows(spark, store, name)) for name in OBJECT_TABLES
-            if fs.exists(spark, table_path(store, name))]
+            if is_stored(spark, store, name)]
     return _report(spark, rows, ["table_name", "stored_rows"], ["string", "bigint"])
 
 
 def rebuild_store(spark: SparkSession, store: str, sources: dict[str, DataFrame]) -> DataFrame:
     """Drop and rebuild the tables of ``sources`` so rows absent from them disappear.
 
-    All new tables are first written to ``<store>/_staging/<run>``; readers keep seeing
-    the previous store meanwhile. Only when every table is staged are they swapped in,
-    the old folders moved to ``<store>/_retired/<run>`` (kept for the operator to
-    inspect or purge). A failure before the swap leaves the store as it was; a failure
-    during it moves the swapped tables back. The run log gets one 'complete' row per
-    table and one for the whole rebuild, or a single 'error' row.
+    All new tables are first written to folders of their own; readers keep seeing the
+    previous store meanwhile. When every table is complete, one pointer file makes readers
+    see all of them (:mod:`ledgerlens.store.versions`), so a failure at any step leaves the
+    previous store as it was. The run log gets one 'complete' row per table and one for the
+    whole rebuild, or a single 'error' row.
     """
     for name in sources:
         check_object(name)
     run_id = new_run_id()
     started = now()
-    staging = f"{store.rstrip('/')}/_staging/{run_id}"
-    retired = f"{store.rstrip('/')}/_retired/{run_id}"
     scope = "all" if set(sources) == set(OBJECT_TABLES) else ",".join(sorted(sources))
-    counts = {}
-    swapped: list[str] = []
+    names = [n for n in OBJECT_TABLES if n in sources]
     try:
-        names = [n for n in OBJECT_TABLES if n in sources]
-        counts.update(_each_table(
-            names, lambda n: _write(layout(conform(sources[n], n)), table_path(staging, n)),
-            DEFAULT_PARALLELISM))
-        for name in names:
-            live = table_path(store, name)
-            if fs.exists(spark, live):
-                fs.rename(spark, live, table_path(retired, name))
-            fs.rename(spark, table_path(staging, name), live)
-            swapped.append(name)
+        counts = _each_table(
+            names, lambda n: _write(layout(conform(sources[n], n)), versions.new_folder(store, run_id, n)),
+            DEFAULT_PARALLELISM)
+        versions.switch(spark, store, run_id, names)
     except Exception as exc:
-        for name in reversed(swapped):
-            fs.rename(spark, table_path(store, name), table_path(staging, name))
-            if fs.exists(spark, table_path(retired, name)):
-                fs.rename(spark, table_path(retired, name), table_path(store, name))
-        fs.remove_own_folder(spark, staging)
+        for name in names:
+            fs.remove_own_folder(spark, versions.new_folder(store, run_id, name))
         log_run(spark, store, run_id, scope, "rebuild", "error", started,
                 error_message=str(exc))
         raise
-    fs.remove_own_folder(spark, staging)
     for name, n in counts.items():
         log_run(spark, store, run_id, name, "rebuild", "complete", started, rows_written=n)
     log_run(spark, store, run_id, scope, "rebuild", "complete", started,
@@ -277,7 +275,7 @@ def upsert_by_id(spark: SparkSession, store: str, name: str, rows: DataFrame,
     carry = [f for f in (carry or []) if f.name not in schema.fieldNames()]
     full = T.StructType(schema.fields + carry)
     cols = full.fieldNames()
-    live = table_path(store, name)
+    live = versions.folder(spark, store, name)
     staging_root = f"{store.rstrip('/')}/_staging/{run_id}-{uuid.uuid4().hex[:8]}"
     staged = table_path(staging_root, name)
     incoming_path = f"{staging_root}/_incoming_{name}.parquet"
@@ -446,8 +444,7 @@ def apply_charge_versions(spark: SparkSession, store: str, versions: DataFrame,
             raise_on_conflict(incoming, "id")
             incoming = incoming.drop("_conflict")
         months = [r[0] for r in incoming.select(MONTH).distinct().collect()]
-        live = table_path(store, "charges")
-        if fs.exists(spark, live) and months:
+        if is_stored(spark, store, "charges") and months:
             stored_all = read_stored(spark, store, "charges", VERSIONED_CHARGES)
             # A change may carry another created time than the version applied before,
             # so the applied version is looked up in every month: the ids and partition

@@ -51,10 +51,13 @@ def log_run(spark: SparkSession, store: str, run_id: str, object_name: str, load
 
 
 def completed_objects(spark: SparkSession, store: str) -> set[str]:
-    """Names of objects with at least one completed run in the store's log."""
+    """Names of objects whose latest full load is complete. An object whose reload failed
+    is not among them: it still holds its earlier rows, and is due again."""
     path = table_path(store, RUN_LOG)
     if not fs.exists(spark, path):
         return set()
-    done = (spark.read.schema(SYNC_RUNS).parquet(path)
-            .where(F.col("status") == "complete").select("object_name").distinct().collect())
-    return {r[0] for r in done}
+    loads = spark.read.schema(SYNC_RUNS).parquet(path).where(
+        F.col("load_mode").isin("backfill", "object", "rebuild") & (F.col("status") != "running"))
+    latest = loads.groupBy("object_name").agg(
+        F.max_by("status", F.struct("started_at", "finished_at")).alias("status"))
+    return {r[0] for r in latest.where(F.col("status") == "complete").collect()}
