@@ -5,6 +5,11 @@
     python -m ledgerlens lines --lines DIR --store DIR
     python -m ledgerlens query NAME --root DIR [--rows N] [--out DIR]
     python -m ledgerlens sql   "SELECT ..." --root DIR [--rows N] [--out DIR]
+    python -m ledgerlens save  NAME "SELECT ..." --store DIR [--about TEXT]
+    python -m ledgerlens saved --store DIR
+
+``save`` keeps a query in the store; ``sql`` can then select from its name, and ``saved``
+lists all of them with their present number of rows.
 
 With ``--out`` results are written as Parquet instead of printed. Submit it with
 ``spark-submit`` to run on a cluster; the session takes the cluster's settings.
@@ -22,6 +27,7 @@ from ledgerlens.plans import views
 from ledgerlens.session import build_session
 from ledgerlens.sources.tables import EXPORT_LINES
 from ledgerlens.store import export_load, load
+from ledgerlens.store.saved_queries import SavedQuery, save_queries
 
 
 def _queries() -> dict:
@@ -57,6 +63,15 @@ def main(argv: list[str] | None = None) -> None:
         p.add_argument("--rows", type=int, default=50)
         p.add_argument("--out")
 
+    save = sub.add_parser("save", help="keep a named query in the store")
+    save.add_argument("name")
+    save.add_argument("text", help="SQL text")
+    save.add_argument("--store", required=True)
+    save.add_argument("--about", help="what the query shows")
+
+    saved = sub.add_parser("saved", help="list the queries kept in the store")
+    saved.add_argument("--store", required=True)
+
     args = parser.parse_args(argv)
     spark = build_session(app_name=f"ledgerlens-{args.command}")
 
@@ -71,6 +86,10 @@ def main(argv: list[str] | None = None) -> None:
         if args.text not in queries:
             parser.error(f"unknown query {args.text!r}; choose from {', '.join(sorted(queries))}")
         _emit(queries[args.text](spark, args.root), args.rows, args.out)
+    elif args.command == "save":
+        save_queries(spark, args.store, {args.name: SavedQuery(args.about, args.text)})
+    elif args.command == "saved":
+        views.query_counts(spark, args.store).show(1000, truncate=False)
     else:
         _emit(views.adhoc_sql(spark, args.root, args.text), args.rows, args.out)
 

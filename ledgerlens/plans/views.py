@@ -1,11 +1,16 @@
 """Saved queries as named views, and ad-hoc Spark SQL over a store.
 
 The stored tables are registered as temporary views under their own names, the
-built-in reports and listings as views under theirs, and a user can save more queries
-by name. Views are lazy: selecting from one runs its plan against the store, so it
+built-in reports and listings as views under theirs, and users' saved queries under
+theirs. Views are lazy: selecting from one runs its plan against the store, so it
 returns the same rows as calling the query directly, and user SQL can join a stored
 table to a report view.
 
+Users' queries are kept in a store (:mod:`ledgerlens.store.saved_queries`) or, given to
+:func:`saved_query_views`, last as long as the session. Every call binds the views it needs
+to the store it is asked about, so that an answer never comes from another one used earlier.
+Only a query kept in the store takes the place of a built-in one there.
+
 Ad-hoc text is passed to ``spark.sql`` unchanged, in Spark's SQL dialect: struct
 paths instead of JSON operators, ``yyyy-MM`` date patterns, one statement per call.
 Blank text is rejected before it reaches Spark; Spark's own errors are raised as they
@@ -14,12 +19,19 @@ are, with the engine's message.
 
 from __future__ import annotations
 
+import json
 import re
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ledgerlens.sources.tables import STORE_TABLES, read_table
+from ledgerlens.store import fs, versions
+from ledgerlens.store.saved_queries import (
+    InvalidQuery, SavedQuery, checked_name, checked_sql, saved_queries)
 
-from ledgerlens.sources.tables import STORE_TABLES, read_table, table_path
-from ledgerlens.store import fs
+__all__ = ["BUILTIN_VIEWS", "InvalidQuery", "adhoc_sql", "query_counts", "saved_query_views"]
 
 # The built-in queries registered as views, in listing order.
 BUILTIN_VIEWS = (
@@ -31,19 +43,14 @@ BUILTIN_VIEWS = (
     "table_row_counts",
 )
 
-_VIEW_NAME = re.compile(r"[a-z0-9_]+")
-_SAVED = "ledgerlens.saved_queries"  # session setting that lists users' own views
-
-
-class InvalidQuery(ValueError):
-    """Blank SQL text or a view name outside lower-case letters, digits and underscores."""
+_SESSION = "ledgerlens.session_queries"  # setting that holds the session's own, by name
 
 
 def register_tables(spark: SparkSession, root: str) -> list[str]:
     """Register every table present under ``root`` as a temporary view of its name."""
     names = []
     for name in STORE_TABLES:
-        if fs.exists(spark, table_path(root, name)):
+        if fs.exists(spark, versions.folder(spark, root, name)):
             read_table(spark, root, name).createOrReplaceTempView(name)
             names.append(name)
     return names
@@ -59,64 +66,82 @@ def register_builtin_views(spark: SparkSession, root: str,
     return list(names)
 
 
-def mentioned_views(text: str) -> tuple[str, ...]:
-    """Built-in view names that appear as words in SQL text."""
-    return tuple(n for n in BUILTIN_VIEWS if re.search(rf"\b{n}\b", text, re.IGNORECASE))
+def _session_queries(spark: SparkSession) -> dict[str, str]:
+    return json.loads(spark.conf.get(_SESSION, "{}"))
 
 
-def _check_sql(text: str | None) -> str:
-    if text is None or not text.strip():
-        raise InvalidQuery("the SQL text is blank")
-    return text
+def user_queries_of(spark: SparkSession, root: str) -> dict[str, SavedQuery]:
+    """Users' queries over ``root`` by name: the session's own, and those kept in the store."""
+    own = {name: SavedQuery(None, sql) for name, sql in _session_queries(spark).items()
+           if name not in BUILTIN_VIEWS}
+    return own | saved_queries(spark, root)
 
 
-def saved_names(spark: SparkSession) -> set[str]:
-    """Names under which this session's user has saved queries."""
-    return set(filter(None, spark.conf.get(_SAVED, "").split(",")))
+def _mentioned(text: str, names) -> list[str]:
+    words = {word.lower() for word in re.findall(r"\w+", text)}
+    return [name for name in names if name in words]
 
 
-def save_query(spark: SparkSession, name: str, sql: str) -> DataFrame:
-    """Save user SQL as a temporary view named ``name``, replacing any view of that name.
+def _run_saved(spark: SparkSession, root: str, saved: dict[str, SavedQuery], name: str,
+               within: tuple[str, ...] = ()) -> DataFrame:
+    """A saved query over ``root``. In its text the name of a built-in query means that one,
+    even where a saved query has taken its place."""
+    text = saved[name].sql
+    register_builtin_views(spark, root, tuple(_mentioned(text, BUILTIN_VIEWS)))
+    for other in _mentioned(text, saved.keys() - {*BUILTIN_VIEWS, *within, name}):
+        _run_saved(spark, root, saved, other, (*within, name)).createOrReplaceTempView(other)
+    return spark.sql(text)
 
-    The name and text are validated first; SQL that Spark cannot analyse raises
-    Spark's error and registers nothing.
-    """
-    if not isinstance(name, str) or not _VIEW_NAME.fullmatch(name):
-        raise InvalidQuery(f"view name {name!r} must use only a-z, 0-9 and _")
-    df = spark.sql(_check_sql(sql))
-    df.createOrReplaceTempView(f"`{name}`")
-    spark.conf.set(_SAVED, ",".join(sorted({name, *saved_names(spark)})))
-    return df
+
+def register_mentioned(spark: SparkSession, root: str, text: str) -> None:
+    """Register the built-in and saved queries that SQL text names. A saved query takes the
+    place of a built-in one of its name."""
+    saved = user_queries_of(spark, root)
+    own = {name: _run_saved(spark, root, saved, name) for name in _mentioned(text, saved)}
+    register_builtin_views(spark, root, tuple(n for n in _mentioned(text, BUILTIN_VIEWS) if n not in own))
+    for name, query in own.items():
+        query.createOrReplaceTempView(name)
 
 
 def saved_query_views(spark: SparkSession, root: str,
                       user_queries: dict[str, str] | None = None) -> DataFrame:
-    """Register the stored tables, the built-in views and ``user_queries`` (name → SQL);
-    return one row per registered view: (view_name, kind 'builtin' or 'user').
+    """Register the stored tables, the built-in views, the queries saved in the store and
+    ``user_queries`` (name → SQL), which last as long as the session; return one row per
+    registered view: (view_name, kind 'builtin' or 'user').
 
     All user queries are validated before any is registered.
     """
-    user_queries = dict(user_queries or {})
-    for name, sql in user_queries.items():
-        if not isinstance(name, str) or not _VIEW_NAME.fullmatch(name):
-            raise InvalidQuery(f"view name {name!r} must use only a-z, 0-9 and _")
-        _check_sql(sql)
+    own = {checked_name(name): SavedQuery(None, checked_sql(sql)) for name, sql in (user_queries or {}).items()}
     register_tables(spark, root)
     register_builtin_views(spark, root)
-    for name, sql in user_queries.items():
-        save_query(spark, name, sql)
-    kinds = {name: "builtin" for name in BUILTIN_VIEWS}
-    kinds.update({name: "user" for name in user_queries})
+    queries = saved_queries(spark, root) | own
+    frames = {name: _run_saved(spark, root, queries, name) for name in queries}
+    for name, frame in frames.items():
+        frame.createOrReplaceTempView(name)
+    spark.conf.set(_SESSION, json.dumps(_session_queries(spark) | {name: query.sql for name, query in own.items()}))
+    kinds = dict.fromkeys(BUILTIN_VIEWS, "builtin") | dict.fromkeys(queries, "user")
     return spark.createDataFrame(sorted(kinds.items()), "view_name string, kind string")
 
 
 def adhoc_sql(spark: SparkSession, root: str, text: str,
               with_views: bool = True) -> DataFrame:
-    """Run user SQL over the tables under ``root`` and the built-in views it names (only
-    those are planned). A user's saved query keeps its name where a built-in has it too."""
-    _check_sql(text)
+    """Run user SQL over the tables under ``root`` and the built-in and saved queries that it
+    names (only those are planned)."""
+    checked_sql(text)
     register_tables(spark, root)
     if with_views:
-        register_builtin_views(spark, root, tuple(
-            n for n in mentioned_views(text) if n not in saved_names(spark)))
+        register_mentioned(spark, root, text)
     return spark.sql(text)
+
+
+def query_counts(spark: SparkSession, store: str) -> DataFrame:
+    """``(name, description, sql, row_count)``: how many rows every query saved in ``store``
+    returns over its present data."""
+    saved = saved_queries(spark, store)
+    register_tables(spark, store)
+    counts = [_run_saved(spark, store, saved, name).agg(F.count(F.lit(1)).alias("row_count")).select(
+        F.lit(name).alias("name"), F.lit(query.description).cast("string").alias("description"),
+        F.lit(query.sql).alias("sql"), "row_count") for name, query in saved.items()]
+    if not counts:
+        return spark.createDataFrame([], "name string, description string, sql string, row_count bigint")
+    return reduce(DataFrame.unionAll, counts)

@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from ledgerlens import catalog
 from ledgerlens.plans import views
+from ledgerlens.sources.tables import PRODUCTS
+from ledgerlens.store import load
+from ledgerlens.store.saved_queries import SavedQuery, save_queries
 
 
 def test_builtin_views_are_listed_and_equal_their_queries(spark, sf001):
@@ -43,3 +47,38 @@ def test_console_rejects_blank_text_and_passes_engine_errors(spark, sf001):
     out = views.adhoc_sql(spark, sf001, "SELECT status, count(*) AS n FROM charges "
                                         "GROUP BY status", with_views=False)
     assert {r.status for r in out.collect()} >= {"succeeded", "failed"}
+
+
+def test_answers_come_from_the_folder_asked_about(spark, data_dir):
+    small, large = f"{data_dir}/sf0.001", f"{data_dir}/sf0.01"
+    views.saved_query_views(spark, small, {"monthly_fees": "SELECT 'mine' AS month, 0 AS txns",
+                                           "all_months": "SELECT count(*) AS n FROM charges"})
+    total = "SELECT sum(txns) AS n FROM monthly_fees"
+    expected = catalog.monthly_fees(spark, large).agg({"txns": "sum"}).first()[0]
+    assert views.adhoc_sql(spark, large, total).first().n == expected
+    assert views.adhoc_sql(spark, small, total).first().n < expected
+    for root in (small, large):
+        rows = spark.read.parquet(f"{root}/charges.parquet").count()
+        assert views.adhoc_sql(spark, root, "SELECT * FROM all_months").first().n == rows
+
+
+def test_saved_queries_outlive_the_session_and_follow_the_data(spark, tmp_store):
+    products = spark.createDataFrame([("prod_1", "Pen", True, None, 5)], PRODUCTS)
+    load.backfill_all(spark, tmp_store, {"products": products})
+    save_queries(spark, tmp_store, {
+        "sold": SavedQuery("On sale", "SELECT id FROM products WHERE active"),
+        "twice": SavedQuery(None, "SELECT * FROM sold UNION ALL SELECT * FROM sold"),
+        "recent_products": SavedQuery("Names", "SELECT name FROM recent_products")})
+    for bad in ({"fine": SavedQuery(None, "SELECT 1"), "Not fine": SavedQuery(None, "SELECT 1")},
+                {"fine": SavedQuery(None, " \n")}):
+        with pytest.raises(views.InvalidQuery):
+            save_queries(spark, tmp_store, bad)
+    later = spark.newSession()
+    counts = {r.name: r.row_count for r in views.query_counts(later, tmp_store).collect()}
+    assert counts == {"sold": 1, "twice": 2, "recent_products": 1}
+    assert views.adhoc_sql(later, tmp_store, "SELECT * FROM recent_products").columns == ["name"]
+
+    load.resync_table(spark, tmp_store, "products", products.withColumn("id", F.lit("prod_2")))
+    save_queries(spark, tmp_store, {"twice": SavedQuery("Once", "SELECT * FROM sold")})
+    again = {r.name: (r.description, r.row_count) for r in views.query_counts(spark.newSession(), tmp_store).collect()}
+    assert again == {"sold": ("On sale", 2), "twice": ("Once", 2), "recent_products": ("Names", 2)}
