@@ -175,8 +175,8 @@ def _rows_where(df: DataFrame, condition: Column) -> DataFrame:
     return df.select(F.explode(picked).alias("_row")).select("_row.*")
 
 
-def _latest_per_id(rows: DataFrame) -> DataFrame:
-    cols = [c for c in rows.columns if c not in ("exported_at", "line_no")]
+def _latest_per_id(rows: DataFrame, with_time: bool) -> DataFrame:
+    cols = [c for c in rows.columns if c != "line_no" and (with_time or c != "exported_at")]
     order = F.struct("exported_at", "line_no")
     return (rows.groupBy("id").agg(F.max_by(F.struct(*[F.col(c) for c in cols]), order)
                                    .alias("_row"))
@@ -233,18 +233,20 @@ def ledger_of(usable: DataFrame) -> DataFrame:
         "exported_at", "line_no")
 
 
-def conform_export_charges(lines: DataFrame) -> DataFrame:
-    """One typed charge per id among usable charge lines, the latest line winning."""
+def conform_export_charges(lines: DataFrame, with_time: bool = False) -> DataFrame:
+    """One typed charge per id among usable charge lines, the latest line winning;
+    ``with_time`` adds that line's ``exported_at``."""
     c = classified(lines)
     usable = _rows_where(c, F.col("reason").isNull() & (F.col("_obj") == CHARGE))
-    return _latest_per_id(charges_of(usable))
+    return _latest_per_id(charges_of(usable), with_time)
 
 
-def conform_export_ledger(lines: DataFrame) -> DataFrame:
-    """One typed ledger row per id among usable ledger lines, the latest line winning."""
+def conform_export_ledger(lines: DataFrame, with_time: bool = False) -> DataFrame:
+    """One typed ledger row per id among usable ledger lines, the latest line winning;
+    ``with_time`` adds that line's ``exported_at``."""
     c = classified(lines)
     usable = _rows_where(c, F.col("reason").isNull() & (F.col("_obj") == LEDGER))
-    return _latest_per_id(ledger_of(usable))
+    return _latest_per_id(ledger_of(usable), with_time)
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:

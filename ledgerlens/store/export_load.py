@@ -7,19 +7,23 @@ replaces the stored row. Keys the line format does not carry (for charges: refun
 capture flag, description, intent, balance transaction, failure code, metadata and the
 card's last digits and expiry; for the ledger: description, availability, status,
 reporting category and exchange rate) keep their stored values for known ids and are
-NULL for new ones. Rejected lines are written, with their reason and original body, to
+NULL for new ones. Each row also keeps the whole body of its line (:func:`stored_documents`),
+with the keys that no column models. Rejected lines are written, with their reason and original body, to
 ``<store>/export_quarantine.parquet`` under ``run=<id>``; readers see each line once.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerlens.sources import export_lines as lines_
-from ledgerlens.sources.tables import BALANCE_TRANSACTIONS, CHARGES, table_path
+from ledgerlens.sources.tables import BALANCE_TRANSACTIONS, CHARGES, SCHEMAS, table_path
 from ledgerlens.store import fs
-from ledgerlens.store.load import CARRIED, is_stored, read_stored, upsert_by_id
+from ledgerlens.store.load import CARRIED, DOCUMENT, is_stored, read_stored, upsert_by_id
 from ledgerlens.store.runlog import log_run, new_run_id, now
 
 QUARANTINE = "export_quarantine"
@@ -36,6 +40,12 @@ def _stored_extras(spark: SparkSession, store: str, name: str, ids: DataFrame,
     return stored.select("id", *columns)
 
 
+def _typed(joined: DataFrame, schema: T.StructType) -> DataFrame:
+    """The table's columns and the line's document."""
+    return joined.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields],
+                         F.col("raw").alias("_raw"), F.col("exported_at").alias("_exported_at"))
+
+
 def _null(name: str, dtype) -> Column:
     return F.lit(None).cast(dtype).alias(name)
 
@@ -59,7 +69,7 @@ def charge_rows(spark: SparkSession, store: str, typed: DataFrame) -> DataFrame:
         old_card["exp_month"].alias("exp_month"), old_card["exp_year"].alias("exp_year")))
     full_pmd = F.when(pmd.isNotNull(), F.struct(pmd["type"].alias("type"), card.alias("card")))
     joined = joined.withColumn("payment_method_details", full_pmd)
-    return joined.select(*[F.col(f.name).cast(f.dataType) for f in CHARGES.fields])
+    return _typed(joined, CHARGES)
 
 
 def ledger_rows(spark: SparkSession, store: str, typed: DataFrame) -> DataFrame:
@@ -71,7 +81,7 @@ def ledger_rows(spark: SparkSession, store: str, typed: DataFrame) -> DataFrame:
         joined = typed.select("*", *[_null(c, BALANCE_TRANSACTIONS[c].dataType) for c in keep])
     else:
         joined = typed.join(extras, "id", "left")
-    return joined.select(*[F.col(f.name).cast(f.dataType) for f in BALANCE_TRANSACTIONS.fields])
+    return _typed(joined, BALANCE_TRANSACTIONS)
 
 
 def load_export_lines(spark: SparkSession, store: str, lines: DataFrame) -> DataFrame:
@@ -93,9 +103,10 @@ def load_export_lines(spark: SparkSession, store: str, lines: DataFrame) -> Data
         for name, conform, build in (
                 ("charges", lines_.conform_export_charges, charge_rows),
                 ("balance_transactions", lines_.conform_export_ledger, ledger_rows)):
-            rows = build(spark, store, conform(lines).drop("raw"))
-            inserted, replaced, kept = upsert_by_id(spark, store, name, rows, run_id,
-                                                    carry=CARRIED.get(name), ids_may_move=True)
+            rows = build(spark, store, conform(lines, with_time=True))
+            inserted, replaced, kept = upsert_by_id(
+                spark, store, name, rows, run_id, schema=T.StructType(SCHEMAS[name].fields + DOCUMENT),
+                carry=CARRIED[name], ids_may_move=True)
             report.append((name, inserted, replaced, kept, inserted + replaced + kept))
     except Exception as exc:
         log_run(spark, store, run_id, "export_lines", "object", "error", started,
@@ -109,6 +120,17 @@ def load_export_lines(spark: SparkSession, store: str, lines: DataFrame) -> Data
     return spark.createDataFrame(report, schema)
 
 
+def stored_documents(spark: SparkSession, store: str) -> DataFrame:
+    """Every stored charge and ledger row with the export line it was loaded from:
+    ``(table_name, id, amount, currency, created, status, description, raw, exported_at)``,
+    the last two NULL for rows that came another way."""
+    tables = [read_stored(spark, store, name, T.StructType(SCHEMAS[name].fields + DOCUMENT)).select(
+        F.lit(name).alias("table_name"), "id", "amount", "currency", "created", "status", "description",
+        F.col("_raw").alias("raw"), F.col("_exported_at").alias("exported_at"))
+        for name in ("charges", "balance_transactions") if is_stored(spark, store, name)]
+    return reduce(DataFrame.unionAll, tables)
+
+
 def read_quarantine(spark: SparkSession, store: str) -> DataFrame:
     """Every quarantined line once (the latest load's reason wins for a line loaded twice)."""
     path = table_path(store, QUARANTINE)

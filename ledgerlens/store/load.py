@@ -404,8 +404,11 @@ CHARGE_ONLY_COLUMNS = ("payment_intent", "balance_transaction", "failure_code",
 APPLIED_VERSION = [T.StructField("_updated", T.LongType()),
                    T.StructField("_fingerprint", T.StringType())]
 VERSIONED_CHARGES = T.StructType(CHARGES.fields + APPLIED_VERSION)
+# Charges and ledger rows loaded from export lines also keep the line's whole body, with all
+# keys that the columns do not model, and its export time.
+DOCUMENT = [T.StructField("_raw", T.StringType()), T.StructField("_exported_at", T.TimestampType())]
 # Hidden columns that upserts from other sources keep for known ids.
-CARRIED = {"charges": APPLIED_VERSION}
+CARRIED = {"charges": APPLIED_VERSION + DOCUMENT, "balance_transactions": DOCUMENT}
 
 
 def charge_versions(updates: DataFrame, check: bool = True) -> DataFrame:
@@ -472,7 +475,7 @@ def apply_charge_versions(spark: SparkSession, store: str, versions: DataFrame,
         rows = newer.withColumn("_updated", F.col("updated")).select(
             *[F.col(f.name).cast(f.dataType) for f in VERSIONED_CHARGES.fields])
         return upsert_by_id(spark, store, "charges", rows, run_id, schema=VERSIONED_CHARGES,
-                            count_kept=count_kept, ids_may_move=True)
+                            carry=DOCUMENT, count_kept=count_kept, ids_may_move=True)
     finally:
         fs.remove_own_folder(spark, staging)
 
