@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.plans import analytics, billing, fees, listings, quality, views
+from ledgerlens.plans import analytics, billing, fees, listings, quality, settlements, timelines, views
 from ledgerlens.sources import export_lines
 from ledgerlens.sources.tables import STORE_TABLES, read_table
 from ledgerlens.store import load
@@ -293,6 +293,41 @@ def latest_charge_versions(spark: SparkSession, root: str) -> DataFrame:
     return load.charge_versions(_t(spark, root, "charge_updates"))
 
 
+# Through time and settlements ------------------------------------------------------
+
+def charge_version_history(spark: SparkSession, root: str) -> DataFrame:
+    return timelines.charge_version_history(_t(spark, root, "charges"),
+                                            _t(spark, root, "charge_updates"))
+
+
+def suspected_double_charges(spark: SparkSession, root: str) -> DataFrame:
+    return timelines.suspected_double_charges(_t(spark, root, "charges"))
+
+
+def monthly_recurring_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return timelines.monthly_recurring_revenue(_t(spark, root, "subscriptions"),
+                                               _t(spark, root, "prices"))
+
+
+def daily_available_balance(spark: SparkSession, root: str) -> DataFrame:
+    return timelines.daily_available_balance(_t(spark, root, "balance_transactions"))
+
+
+def customer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    return timelines.customer_cohort_retention(_t(spark, root, "charges"))
+
+
+def refund_lag(spark: SparkSession, root: str) -> DataFrame:
+    return settlements.refund_lag(_t(spark, root, "charges"),
+                                  _t(spark, root, "balance_transactions"),
+                                  _t(spark, root, "refunds"))
+
+
+def payout_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    return settlements.payout_reconciliation(_t(spark, root, "balance_transactions"),
+                                             _t(spark, root, "payout_items"))
+
+
 # Saved views -----------------------------------------------------------------------
 
 def saved_query_views(spark: SparkSession, root: str) -> DataFrame:

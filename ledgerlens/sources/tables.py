@@ -94,6 +94,12 @@ CHARGE_UPDATES = _schema(
 EXPORT_LINES = _schema(
     ("line_no", L), ("object", S), ("exported_at", TS), ("body", S))
 
+REFUNDS = _schema(
+    ("id", S), ("charge", S), ("amount", L), ("currency", S), ("status", S), ("reason", S),
+    ("created", L))
+
+PAYOUT_ITEMS = _schema(("balance_transaction", S), ("payout", S))
+
 SCHEMAS: dict[str, T.StructType] = {
     "charges": CHARGES,
     "balance_transactions": BALANCE_TRANSACTIONS,
@@ -107,6 +113,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "sync_runs": SYNC_RUNS,
     "charge_updates": CHARGE_UPDATES,
     "export_lines": EXPORT_LINES,
+    "refunds": REFUNDS,
+    "payout_items": PAYOUT_ITEMS,
 }
 
 # The nine object tables a load copies into the store, in load order.

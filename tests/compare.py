@@ -9,14 +9,14 @@ import os
 
 import duckdb
 
-from ledgerlens.sources.tables import STORE_TABLES
+from ledgerlens.sources.tables import SCHEMAS
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with every table under ``root`` registered as a view."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in STORE_TABLES:
+    for name in SCHEMAS:
         path = f"{root}/{name}.parquet"
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
