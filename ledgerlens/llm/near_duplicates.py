@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm import arrow_text
 from ledgerlens.llm.components import connected_components
+from ledgerlens.llm.packing import packed, unpacked
 from ledgerlens.session import scratch_path
 
 SIMILARITY = 0.8
@@ -259,5 +260,5 @@ def first_of_each_class(documents: DataFrame) -> DataFrame:
     rows, placed = _classes(documents)
     heads = placed.groupBy("label").agg(F.min("first").alias("first")).select("first.doc_id", "first.text_key")
     wordless = rows.where("content IS NULL").select("doc_id", "text_key")
-    return (rows_with(documents, heads.unionAll(wordless))
-            .dropDuplicates(["doc_id", "_text_key"]).select(documents.columns))
+    kept = rows_with(packed(documents), heads.unionAll(wordless)).dropDuplicates(["doc_id", "_text_key"])
+    return unpacked(kept, documents.columns)

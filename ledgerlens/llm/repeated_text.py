@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import arrow_text
+from ledgerlens.llm.packing import packed, unpacked
 from ledgerlens.session import scratch_path
 
 PASSAGE_BYTES = 200
@@ -344,4 +345,5 @@ def without_repeats(documents: DataFrame) -> DataFrame:
             part = part.set_column(at, part.schema.field("text"), pa.array(texts, part.schema.field("text").type))
             yield part.drop_columns(["_repeated"]).filter(pa.array(left))
 
-    return _with_ranges(documents).mapInArrow(cut, documents.schema)
+    rows = packed(documents)
+    return unpacked(_with_ranges(rows).mapInArrow(cut, rows.schema), documents.columns)

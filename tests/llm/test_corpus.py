@@ -312,6 +312,16 @@ def test_toxicity_ignores_which_group_is_named(spark):
     assert abs(got[1001].score - got[1002].score) < 0.1 and got[1000].predicted == 0
 
 
+@pytest.mark.parametrize("stage", [near_duplicates.first_of_each_class, repeated_text.without_repeats])
+def test_columns_of_any_name_come_back_unchanged(spark, stage):
+    names = ["_id", "_key", "_text_key", "text_hash", "_repeated", "others", "a.b", "band"]
+    rows = [(n, f"{prose(40)} {SHARED}", *[f"{name} {n}" for name in names]) for n in range(3)]
+    documents = spark.createDataFrame(rows, ["doc_id", "text", *names])
+    kept = stage(documents)
+    assert kept.columns == documents.columns
+    assert {r[0]: tuple(r[2:]) for r in kept.collect()} == {r[0]: r[2:] for r in rows}
+
+
 def test_empty_tables(spark, none):
     bench = spark.createDataFrame([], "item_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, toxic int")
