@@ -131,6 +131,21 @@ def stored_documents(spark: SparkSession, store: str) -> DataFrame:
     return reduce(DataFrame.unionAll, tables)
 
 
+def loaded_objects(spark: SparkSession, store: str, name: str) -> DataFrame:
+    """The stored rows of ``name`` ('charges' or 'balance_transactions') that export lines
+    have loaded, in the columns that the lines carry, with ``raw``."""
+    rows = read_stored(spark, store, name, T.StructType(SCHEMAS[name].fields + DOCUMENT)).where(
+        F.col("_raw").isNotNull()).withColumn("raw", F.col("_raw"))
+    if name == "balance_transactions":
+        return rows.select("id", "type", "amount", "fee", "net", "currency", "source", "created", "fee_details", "raw")
+    details = F.col("payment_method_details")
+    card = F.when(details["card"].isNotNull(), F.struct(*[
+        details["card"][c].alias(c) for c in ("brand", "funding", "country")]))
+    return rows.select("id", "customer", "amount", "currency", "status", "paid", "refunded", "created", F.when(
+        details.isNotNull(), F.struct(details["type"].alias("type"), card.alias("card"))).alias(
+        "payment_method_details"), "raw")
+
+
 def read_quarantine(spark: SparkSession, store: str) -> DataFrame:
     """Every quarantined line once (the latest load's reason wins for a line loaded twice)."""
     path = table_path(store, QUARANTINE)

@@ -64,8 +64,10 @@ def apply_lines_batch(spark: SparkSession, out: str, batch: DataFrame, batch_id:
                                                   F.struct("exported_at", "line_no")).alias("_r"))
               .select("_r.*"))
     if fs.exists(spark, table_path(out, TYPED)):
-        stored = read_stored(spark, out, TYPED, TYPED_SCHEMA).groupBy("id").agg(
-            F.max(F.struct("exported_at", "line_no")).alias("_stored_order"))
+        # The stored table holds each id once. Only rows of this batch's ids are kept of it,
+        # which Spark does without a shuffle of the table where the batch is small.
+        stored = read_stored(spark, out, TYPED, TYPED_SCHEMA).join(latest.select("id"), "id", "left_semi").select(
+            "id", F.struct("exported_at", "line_no").alias("_stored_order"))
         latest = latest.join(stored, "id", "left").where(
             F.col("_stored_order").isNull()
             | (F.struct("exported_at", "line_no") > F.col("_stored_order"))).drop("_stored_order")
