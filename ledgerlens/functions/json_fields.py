@@ -2,13 +2,9 @@
 
 ``try_parse_json`` turns text into a VARIANT and returns NULL for malformed JSON, but
 like most JSON readers it stops after the first complete value, so ``{"a":1} junk``
-would parse. :func:`is_single_json_object` adds the missing check: the text must be
-exactly one JSON object, nothing before or after it but white space.
-
-The check runs on the JVM. String literals are first replaced by a placeholder (an
-unrolled, possessive pattern, safe on very long strings), JSON white space is removed,
-and what is left must end with the object's closing brace; the remaining brackets are
-then walked once to see that the outer object closes only at the very end.
+would parse. The text is therefore parsed as the first element of a list whose second
+element is the text's own hash. Only if the text is exactly one value does that hash come
+second; no text can hold it in that place.
 """
 
 from __future__ import annotations
@@ -16,62 +12,35 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_STRING_LITERAL = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
-_JSON_SPACE = r"[ \t\n\r]+"
-_NOT_BRACKET = r"[^\[\]{}]"
-
 
-def _closes_once(brackets: Column) -> Column:
-    """True when a string of brackets opens with '{' and closes it only at its end."""
+def _listed(text: Column) -> Column:
+    """VARIANT of the list of ``text`` and its hash."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), F.md5(text.cast("binary")), F.lit('"]')))
 
-    def step(acc, c):
-        depth = acc["d"] + F.when(c.isin("{", "["), 1).otherwise(-1)
-        # The first bracket opens the object; every later one must come before it closes.
-        ok = F.when(~acc["started"], c == "{").otherwise(acc["ok"] & (acc["d"] > 0))
-        return F.struct(depth.alias("d"), F.lit(True).alias("started"), ok.alias("ok"))
 
-    start = F.struct(F.lit(0).alias("d"), F.lit(False).alias("started"), F.lit(False).alias("ok"))
-    return F.aggregate(F.split(brackets, ""), start, step,
-                       lambda acc: acc["ok"] & (acc["d"] == 0))
+def _only_object(listed: Column, text: Column) -> Column:
+    first = F.try_variant_get(listed, "$[0]", "variant")
+    alone = F.try_variant_get(listed, "$[1]", "string") == F.md5(text.cast("binary"))
+    return F.when(alone & F.startswith(F.schema_of_variant(first), F.lit("OBJECT")), first)
 
 
 def is_single_json_object(text: Column) -> Column:
     """True when ``text`` holds exactly one JSON object and it parses."""
-    parsed = F.try_parse_json(text)
-    skeleton = F.regexp_replace(F.regexp_replace(text, _STRING_LITERAL, "s"), _JSON_SPACE, "")
-    walk = _closes_once(F.regexp_replace(skeleton, _NOT_BRACKET, ""))
-    return (parsed.isNotNull()
-            & F.startswith(F.schema_of_variant(parsed), F.lit("OBJECT"))
-            & F.endswith(skeleton, F.lit("}"))
-            & F.coalesce(walk, F.lit(False)))
+    return _only_object(_listed(text), text).isNotNull()
 
 
 def with_json_object(df: DataFrame, text: str, out: str) -> DataFrame:
     """``df`` plus ``out``: the VARIANT of column ``text`` when it is exactly one JSON
-    object, else NULL.
-
-    The same check as :func:`is_single_json_object`, computed in stages: each stage's
-    results are columns of its own projection, so the parse and the regular expressions
-    run once per row even though later expressions use them several times (Catalyst
-    does not merge projections that would repeat a costly expression).
-    """
-    parsed, skeleton = f"_{out}_parsed", f"_{out}_skeleton"
-    staged = df.withColumns({
-        parsed: F.try_parse_json(F.col(text)),
-        skeleton: F.regexp_replace(F.regexp_replace(F.col(text), _STRING_LITERAL, "s"),
-                                   _JSON_SPACE, ""),
-    })
-    single = (F.col(parsed).isNotNull()
-              & F.startswith(F.schema_of_variant(F.col(parsed)), F.lit("OBJECT"))
-              & F.endswith(F.col(skeleton), F.lit("}"))
-              & F.coalesce(_closes_once(F.regexp_replace(F.col(skeleton), _NOT_BRACKET, "")),
-                           F.lit(False)))
-    return staged.withColumn(out, F.when(single, F.col(parsed))).drop(parsed, skeleton)
+    object, else NULL. The text is parsed in a projection of its own, so once per row
+    (Catalyst does not merge projections that would repeat a costly expression)."""
+    listed = f"_{out}_listed"
+    return df.withColumn(listed, _listed(F.col(text))).withColumn(
+        out, _only_object(F.col(listed), F.col(text))).drop(listed)
 
 
 def json_object(text: Column) -> Column:
     """VARIANT of ``text`` when it is exactly one JSON object, else NULL."""
-    return F.when(is_single_json_object(text), F.try_parse_json(text))
+    return _only_object(_listed(text), text)
 
 
 def text_field(obj: Column, key: str) -> Column:

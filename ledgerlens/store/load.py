@@ -250,7 +250,8 @@ def upsert_by_id(spark: SparkSession, store: str, name: str, rows: DataFrame,
                  schema: T.StructType | None = None,
                  carry: list[T.StructField] | None = None,
                  count_kept: bool = True,
-                 ids_may_move: bool = False) -> tuple[int, int, int | None]:
+                 ids_may_move: bool = False,
+                 found_in: set | None = None) -> tuple[int, int, int | None]:
     """Upsert ``rows`` (one per id, with the table's columns) into a stored table by id.
 
     An id's ``created`` never changes, so its stored row lives in the month partition of
@@ -269,6 +270,7 @@ def upsert_by_id(spark: SparkSession, store: str, name: str, rows: DataFrame,
     ``ids_may_move=True`` drops the stable-``created`` assumption: stored rows of the
     incoming ids are looked up in every month (reading only the id column and the
     partition values), and a month that loses a row to another month is rewritten too.
+    A caller that has already looked them up gives their months as ``found_in``.
     """
     run_id = run_id or new_run_id()
     schema = schema or SCHEMAS[name]
@@ -292,7 +294,9 @@ def upsert_by_id(spark: SparkSession, store: str, name: str, rows: DataFrame,
         if exists:
             stored_all = read_stored(spark, store, name, full)
             total_before = stored_all.count() if count_kept else None
-            if ids_may_move:
+            if found_in is not None:
+                months = list(set(months) | found_in)
+            elif ids_may_move:
                 moved = stored_all.select("id", MONTH).join(
                     incoming.select("id"), "id", "left_semi").select(MONTH).distinct()
                 months = sorted(set(months) | {r[0] for r in moved.collect()},
@@ -447,6 +451,7 @@ def apply_charge_versions(spark: SparkSession, store: str, versions: DataFrame,
             raise_on_conflict(incoming, "id")
             incoming = incoming.drop("_conflict")
         months = [r[0] for r in incoming.select(MONTH).distinct().collect()]
+        found_in: set = set()
         if is_stored(spark, store, "charges") and months:
             stored_all = read_stored(spark, store, "charges", VERSIONED_CHARGES)
             # A change may carry another created time than the version applied before,
@@ -454,7 +459,8 @@ def apply_charge_versions(spark: SparkSession, store: str, versions: DataFrame,
             # values locate it, and only those months are read in full.
             found = stored_all.select("id", MONTH).join(
                 incoming.select("id"), "id", "left_semi").select(MONTH).distinct().collect()
-            months = list(set(months) | {r[0] for r in found})
+            found_in = {r[0] for r in found}
+            months = list(set(months) | found_in)
             stored = stored_all.where(_in_months(months)).select(
                 "id", *CHARGE_ONLY_COLUMNS, "_updated", F.col("_fingerprint").alias("_stored_fp"))
             joined = incoming.join(stored, "id", "left")
@@ -475,7 +481,7 @@ def apply_charge_versions(spark: SparkSession, store: str, versions: DataFrame,
         rows = newer.withColumn("_updated", F.col("updated")).select(
             *[F.col(f.name).cast(f.dataType) for f in VERSIONED_CHARGES.fields])
         return upsert_by_id(spark, store, "charges", rows, run_id, schema=VERSIONED_CHARGES,
-                            carry=DOCUMENT, count_kept=count_kept, ids_may_move=True)
+                            carry=DOCUMENT, count_kept=count_kept, ids_may_move=True, found_in=found_in)
     finally:
         fs.remove_own_folder(spark, staging)
 
