@@ -96,7 +96,7 @@ RULES = {
     "ISC": [["isc-grant"]],
 }
 
-#: A longer reading that takes the place of a shorter one.
+#: A longer reading that takes the place of a shorter one that is part of it.
 REPLACES = {"BSD-3-Clause": "BSD-2-Clause"}
 
 #: A sentence can end at a full stop, colon or semicolon before white space, at a blank line,
@@ -141,12 +141,17 @@ def license_scan(documents: DataFrame, sentences: dict[str, list[str]] | None =
     found = F.transform(F.array(F.split("text", SENTENCE_END)), lambda pieces: F.filter(
         F.transform(pieces, lambda piece, at: F.when(opens(piece), sentence(pieces, at))),
         lambda s: s.isNotNull()))[0]
-    sequence = F.concat(F.lit(","), F.array_join("sentence_ids", ","), F.lit(","))
-    shows = {name: F.greatest(*[F.instr(sequence, f",{','.join(ids)},") for ids in (*ways, ways[0])]) > 0
-             for name, ways in rules.items()}
+    # Every identifier has commas of its own, so that neighbours do not share one.
+    written = lambda ids: f",{',,'.join(ids)},"
+    holds = lambda sequence, ways: F.greatest(*[F.instr(sequence, written(ids)) for ids in (*ways, ways[0])]) > 0
+    sequence = F.concat(F.lit(","), F.array_join("sentence_ids", ",,"), F.lit(","))
+    shows = {name: holds(sequence, ways) for name, ways in rules.items()}
     for longer, shorter in REPLACES.items():
-        if longer in shows and shorter in shows:
-            shows[shorter] = shows[shorter] & ~shows[longer]
+        if longer in shows and shorter in shows:  # the shorter one counts only where it stands by itself
+            rest = sequence
+            for ids in rules[longer]:
+                rest = F.replace(rest, F.lit(written(ids)), F.lit("|"))
+            shows[shorter] = holds(rest, rules[shorter])
     licenses = F.array_compact(F.array(*[F.when(test, F.lit(name)) for name, test in shows.items()]))
     return (documents.select("doc_id", found.alias("sentence_ids"))
             .where(F.size("sentence_ids") > 0)

@@ -180,6 +180,14 @@ def test_the_standard_notice_of_every_licence_is_found(spark):
     assert got == [(i, name) for i, (name, _) in enumerate(rows)]
 
 
+def test_a_short_licence_beside_a_longer_one_is_found(spark):
+    two, three = NOTICES["BSD-2-Clause"], NOTICES["BSD-3-Clause"]
+    texts = [f"{three}\n\n{three}", f"{two}\n\n{three}", f"{three}\n\n{two}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = sorted((r.doc_id, r.license) for r in licenses.license_scan(docs).collect())
+    assert got == [(0, "BSD-3-Clause"), *[(n, f"BSD-{k}-Clause") for n in (1, 2) for k in (2, 3)]]
+
+
 def test_mix_follows_its_targets(spark):
     rows = [(i, prose(20), "en" if i % 4 else "de", "big" if i % 10 else "small") for i in range(2000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
