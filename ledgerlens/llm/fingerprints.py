@@ -25,6 +25,22 @@ BIN_BITS, KEPT_BITS = 9, 4
 BINS = 1 << BIN_BITS
 HASHED_TRIES = 32
 _EMPTY = np.uint64(2**64 - 1)
+_ORDERS = np.uint64(1 << 40)  # sets the hashes of orders apart from those of single tries
+_PART = 1 << 16
+
+
+def first_filled(filled: np.ndarray, row: np.ndarray, column: np.ndarray) -> np.ndarray:
+    """For each bin (row, column) the filled bin of its row that comes first in the column's
+    own order of all bins. It is what further tries in that order would find, without
+    trying the empty ones."""
+    count = filled.sum(axis=1)
+    ends, bins = np.cumsum(count), np.nonzero(filled)[1]
+    n = count[row]
+    starts = np.cumsum(n) - n
+    donors = bins[np.repeat(ends[row] - n - starts, n) + np.arange(n.sum())]
+    order = arrow_text.mixed((np.repeat(column, n) * BINS + donors).astype(np.uint64) + _ORDERS)
+    first = order == np.repeat(np.minimum.reduceat(order, starts), n)
+    return donors[first]
 
 
 def bin_values(texts: pa.Array) -> np.ndarray:
@@ -52,11 +68,9 @@ def bin_values(texts: pa.Array) -> np.ndarray:
         found = filled[row, donor]
         least[row[found], column[found]] = least[row[found], donor[found]]
         row, column = row[~found], column[~found]
-    if len(row):  # very short texts: the next filled bin, going round
-        after = np.where(filled, np.arange(BINS), 2 * BINS)
-        after = np.minimum.accumulate(after[:, ::-1], axis=1)[:, ::-1]
-        after = np.where(after < BINS, after, after[:, :1])
-        least[row, column] = least[row, after[row, column]]
+    for start in range(0, len(row), _PART):  # mostly of short texts, which fill few bins
+        part = slice(start, start + _PART)
+        least[row[part], column[part]] = least[row[part], first_filled(filled, row[part], column[part])]
     return (arrow_text.mixed(least) & np.uint64((1 << KEPT_BITS) - 1)).astype(np.uint8)
 
 

@@ -287,6 +287,26 @@ def test_fingerprints_of_spliced_texts(docs):
     assert seven[7].near_next > 0.85 and seven[8].near_next < 0.1
 
 
+def test_short_texts_take_the_first_filled_bin_of_each_order():
+    filled = np.zeros((3, fingerprints.BINS), bool)
+    filled[0, [7]], filled[1, [3, 90, 400]], filled[2, ::5] = True, True, True
+    row, column = np.nonzero(~filled)
+    got = fingerprints.first_filled(filled, row, column)
+    order = lambda c, d: int(arrow_text.mixed(np.array([c * fingerprints.BINS + d], np.uint64) + np.uint64(1 << 40))[0])
+    for i in range(0, len(row), 61):
+        assert got[i] == min(np.flatnonzero(filled[row[i]]), key=lambda d: order(int(column[i]), int(d)))
+
+
+def test_fingerprints_of_short_texts_estimate_their_similarity():
+    errors = []
+    for _ in range(300):  # ten words, of which the last differ
+        words_, cut = RNG.sample(WORDS, 12), RNG.randint(5, 10)
+        a, b = " ".join(words_[:10]), " ".join(words_[:cut] + words_[::-1][:10 - cut])
+        values = fingerprints.bin_values(pa.array([a, b]))
+        errors.append(fingerprints.likeness(values[:1], values[1:])[0] - jaccard(shingle_set(a), shingle_set(b)))
+    assert abs(np.mean(errors)) < 0.03 and np.std(errors) < 0.12
+
+
 def test_languages_and_their_mixture(spark):
     tongues = {"aa": "lorem dolor amet sit ipsum", "bb": "zwischen grün schön weiß über"}
     say = lambda lang, n: " ".join(RNG.choices(tongues[lang].split(), k=n))
