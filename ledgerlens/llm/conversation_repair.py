@@ -173,7 +173,8 @@ def _task(rows_of: Callable[[Iterator[pa.RecordBatch]], Iterator[tuple]], fields
 
 _STRETCHES = pa.schema([("turns", pa.string()), ("routes", pa.string()), ("blank", pa.int64()),
                         ("duplicate", pa.int64()), ("truncated", pa.int64()), ("illegal", pa.int64()),
-                        ("initials", pa.string()), ("first", pa.int64()), ("last", pa.int64()), ("numbers", pa.int64())])
+                        ("initials", pa.string()), ("first", pa.int64()), ("last", pa.int64()),
+                        ("numbers", pa.int64())])
 
 
 def _stretch(rows: list[tuple], full: int) -> tuple:
@@ -262,8 +263,9 @@ def _read(solved: str | None) -> Routes | None:
 
 def _mended(turns: DataFrame, repairs: DataFrame) -> DataFrame:
     """All turns in order behind the audit of their conversation, in the same task."""
-    audits = repairs.select("conv_id", F.lit(None).cast("long").alias("place"), F.lit(None).cast("string").alias("role"),
-                            F.lit(None).cast("string").alias("hash"), F.col("audit").alias("text"))
+    none = F.lit(None)
+    audits = repairs.select("conv_id", none.cast("long").alias("place"), none.cast("string").alias("role"),
+                            none.cast("string").alias("hash"), F.col("audit").alias("text"))
     return (_in_order(turns).unionByName(audits).repartition("conv_id")
             .sortWithinPartitions("conv_id", F.col("place").asc_nulls_first(), "role", "hash"))
 
