@@ -44,7 +44,8 @@ def document_keys(documents: DataFrame) -> DataFrame:
                 kind, raw, time = row
                 for path in paths_of(json.loads(raw)):
                     seen = counts.get((kind, *path))
-                    counts[kind, *path] = (seen[0] + 1, min(seen[1], time), max(seen[2], time)) if seen else (1, time, time)
+                    counts[kind, *path] = (
+                        (seen[0] + 1, min(seen[1], time), max(seen[2], time)) if seen else (1, time, time))
             columns = list(zip(*[(*key, *value) for key, value in counts.items()])) or [()] * 6
             times = batch.schema.field("exported_at").type
             types = [pa.string()] * 3 + [pa.int64(), times, times]

@@ -45,8 +45,8 @@ def payout_reconciliation(ledger: DataFrame, payout_items: DataFrame) -> DataFra
     paid = ledger.where(F.col("type") == "payout").select(
         F.col("source").alias("payout"), "currency", (-F.col("amount")).alias("paid_out"), none.alias("items"),
         none.alias("items_without_net"), none.alias("settled_net"))
-    settled = payout_items.distinct().join(
-        ledger.select(F.col("id").alias("balance_transaction"), "currency", "net"), "balance_transaction", "left").select(
+    settling = ledger.select(F.col("id").alias("balance_transaction"), "currency", "net")
+    settled = payout_items.distinct().join(settling, "balance_transaction", "left").select(
         "payout", "currency", none.alias("paid_out"), F.lit(1).cast("bigint").alias("items"),
         F.when(F.col("net").isNull(), 1).otherwise(0).cast("bigint").alias("items_without_net"),
         F.coalesce("net", none).alias("settled_net"))
