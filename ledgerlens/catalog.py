@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.plans import analytics, billing, fees, listings, quality, settlements, timelines, views
+from ledgerlens.plans import (
+    analytics, billing, fees, follow_up, listings, quality, settlements, timelines, views)
 from ledgerlens.sources import export_lines
 from ledgerlens.sources.tables import STORE_TABLES, read_table
 from ledgerlens.store import load
@@ -328,6 +329,22 @@ def payout_reconciliation(spark: SparkSession, root: str) -> DataFrame:
                                              _t(spark, root, "payout_items"))
 
 
+# Follow-up -------------------------------------------------------------------------
+
+def failed_payment_recovery(spark: SparkSession, root: str) -> DataFrame:
+    return follow_up.failed_payment_recovery(_t(spark, root, "charges"))
+
+
+def renewals_at_risk(spark: SparkSession, root: str) -> DataFrame:
+    return follow_up.renewals_at_risk(_t(spark, root, "subscriptions"),
+                                      _t(spark, root, "payment_methods"), _t(spark, root, "prices"))
+
+
+def unusual_fees(spark: SparkSession, root: str) -> DataFrame:
+    return follow_up.unusual_fees(_t(spark, root, "charges"),
+                                  _t(spark, root, "balance_transactions"))
+
+
 # Saved views -----------------------------------------------------------------------
 
 def saved_query_views(spark: SparkSession, root: str) -> DataFrame:

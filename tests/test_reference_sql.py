@@ -13,12 +13,12 @@ import pytest
 
 from compare import duck, rows_equal
 from ledgerlens import catalog
-from ledgerlens.plans import billing_sql, fees_sql, listings_sql, quality_sql, timelines_sql
+from ledgerlens.plans import billing_sql, fees_sql, follow_up_sql, listings_sql, quality_sql, timelines_sql
 from ledgerlens.store import load_sql
 
 CASES = sorted(
     (const[:-4].lower(), getattr(mod, const))
-    for mod in (fees_sql, listings_sql, billing_sql, quality_sql, timelines_sql, load_sql)
+    for mod in (fees_sql, listings_sql, billing_sql, quality_sql, timelines_sql, follow_up_sql, load_sql)
     for const in dir(mod) if const.endswith("_SQL"))
 
 
