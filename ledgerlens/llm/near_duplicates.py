@@ -1,13 +1,15 @@
 """Classes of near-duplicate documents by ProbMinHash.
 
-A document is a set of five-word shingles. Each weighs the same, however often it occurs, as
-in the exact comparison below. Every shingle sends out arrivals at random times, each to one
-of the sketch's registers, and the first arrival keeps the register. A shingle stops as soon
-as its next arrival is later than what all registers hold. Two documents then agree in a
-register with a probability that is the Jaccard similarity of their sets.
+A document is a set of five-word shingles, each weighing as much as it occurs often. Every
+shingle sends out arrivals at random times, the more densely the more it weighs, each to one of
+the sketch's registers, and the first arrival keeps the register. A shingle stops as soon as its
+next arrival is later than what all registers hold. Two documents then agree in a register with a
+probability that is their probability Jaccard similarity: that of the distributions from which
+shingles would be drawn at random. Where no shingle repeats, it is the Jaccard similarity of the
+sets.
 
 Registers are joined into bands. Documents that share a band are candidates, and an exact
-comparison of their shingles decides. A band can be shared by a third of all documents, so
+computation of the same similarity decides. A band can be shared by a third of all documents, so
 its members are first compared with only one of them, which settles most bands: all members
 are then in one class. Only members outside that class are compared with the others, in
 blocks of limited size, so that no link between classes is missed.
@@ -32,21 +34,25 @@ BANDS, ROWS = 30, 4
 REGISTERS = BANDS * ROWS
 FEW_MEMBERS = 16  # a band of so many is compared pair by pair
 BLOCK_MEMBERS = 256
+PAIRED_SHINGLES = 1 << 20  # of so many, pairs are compared at once
+ROUNDING = 1e-9  # a pair exactly at the limit is similar
 _UNIT = 2.0**-53
 
 
-def distinct_shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct shingles of every text, and the texts they belong to."""
+def weighted_shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct shingles of every text, the texts they belong to, and how often they occur
+    there."""
     shingles, at = arrow_text.shingles(*arrow_text.words(texts))
     owner = np.repeat(np.arange(len(texts), dtype=np.uint64), np.diff(at))
     # 12 bits hold the text's place in the slice, which has at most 4096 rows.
     pairs = np.sort(owner << np.uint64(52) | shingles >> np.uint64(12))
     first = np.flatnonzero(np.r_[True, pairs[1:] != pairs[:-1]]) if len(pairs) else np.zeros(0, int)
+    weights = np.diff(np.append(first, len(pairs)))
     pairs = pairs[first]
-    return pairs & np.uint64(2**52 - 1), (pairs >> np.uint64(52)).astype(np.int64)
+    return pairs & np.uint64(2**52 - 1), (pairs >> np.uint64(52)).astype(np.int64), weights
 
 
-def sketches(shingles: np.ndarray, owner: np.ndarray, n_texts: int) -> np.ndarray:
+def sketches(shingles: np.ndarray, owner: np.ndarray, weights: np.ndarray, n_texts: int) -> np.ndarray:
     """The shingle in each register of every text, a row per text."""
     times = np.full(n_texts * REGISTERS, np.inf)
     kept = np.zeros(n_texts * REGISTERS, np.uint64)
@@ -55,7 +61,7 @@ def sketches(shingles: np.ndarray, owner: np.ndarray, n_texts: int) -> np.ndarra
     while len(going):
         arrival += np.uint64(1)
         draw = arrow_text.mixed(shingles[going] + (arrival << np.uint64(52)))
-        clock[going] -= np.log(((draw >> np.uint64(11)).astype(float) + 1) * _UNIT)
+        clock[going] -= np.log(((draw >> np.uint64(11)).astype(float) + 1) * _UNIT) / weights[going]
         going_in = clock[going] < last[owner[going]]
         going, draw = going[going_in], draw[going_in]
         place = owner[going] * REGISTERS + (arrow_text.mixed(draw) % np.uint64(REGISTERS)).astype(np.int64)
@@ -83,17 +89,17 @@ def rows_with(documents: DataFrame, wanted: DataFrame) -> DataFrame:
 
 def sketch_documents(documents: DataFrame) -> DataFrame:
     """``(doc_id, text_key, content, bands)`` per row of ``documents`` (doc_id, text).
-    ``text_key`` identifies the text and ``content`` its set of shingles; ``content`` is NULL
+    ``text_key`` identifies the text and ``content`` its weighted shingles; ``content`` is NULL
     for a text without words."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in arrow_text.slices(batches):
-            shingles, owner = distinct_shingles(part.column("text"))
-            kept = sketches(shingles, owner, part.num_rows)
+            shingles, owner, weights = weighted_shingles(part.column("text"))
+            kept = sketches(shingles, owner, weights, part.num_rows)
             bands = np.zeros((part.num_rows, BANDS), np.uint64) + np.arange(BANDS, dtype=np.uint64)
             for row in range(ROWS):
                 bands = arrow_text.mixed(bands * np.uint64(31) + kept[:, row::ROWS])
-            content, some = content_keys(shingles, owner, part.num_rows)
+            content, some = content_keys(shingles, owner, weights, part.num_rows)
             lists = pa.FixedSizeListArray.from_arrays(pa.array(bands.view(np.int64).ravel()), BANDS)
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), part.column("text_key"), pa.array(content, mask=~some),
@@ -105,56 +111,118 @@ def sketch_documents(documents: DataFrame) -> DataFrame:
         sketch, f"doc_id {kind}, text_key long, content long, bands array<long>")
 
 
-def content_keys(shingles: np.ndarray, owner: np.ndarray, n_texts: int) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of every text's set of shingles, and whether it has any."""
+def content_keys(shingles: np.ndarray, owner: np.ndarray, weights: np.ndarray,
+                 n_texts: int) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of every text's weighted shingles, and whether it has any."""
     at = np.searchsorted(owner, np.arange(n_texts + 1))
-    sums = np.concatenate([[np.uint64(0)], np.cumsum(arrow_text.mixed(shingles + np.uint64(1)), dtype=np.uint64)])
+    each = arrow_text.mixed(shingles + np.uint64(1)) * weights.astype(np.uint64)
+    sums = np.concatenate([[np.uint64(0)], np.cumsum(each, dtype=np.uint64)])
     return arrow_text.mixed(sums[at[1:]] - sums[at[:-1]]).view(np.int64), np.diff(at) > 0
 
 
 def shingle_sets(documents: DataFrame) -> DataFrame:
-    """``(content, shingles)`` per row of ``documents`` (text): 32 bits of each shingle."""
+    """``(content, shingles, weights)`` per row of ``documents`` (text): 31 bits of each shingle,
+    ascending, and how often it occurs."""
 
     def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in arrow_text.slices(batches):
-            shingles, owner = distinct_shingles(part.column("text"))
-            content, some = content_keys(shingles, owner, part.num_rows)
+            shingles, owner, weights = weighted_shingles(part.column("text"))
+            content, some = content_keys(shingles, owner, weights, part.num_rows)
             at = np.searchsorted(owner, np.arange(part.num_rows + 1))
-            lists = pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(
-                arrow_text.mixed(shingles).astype(np.uint32).view(np.int32)))
-            yield pa.RecordBatch.from_arrays([pa.array(content, mask=~some), lists], ["content", "shingles"])
+            short = arrow_text.mixed(shingles) >> np.uint64(33)
+            order = np.argsort(owner.astype(np.uint64) << np.uint64(32) | short, kind="stable")
+            lists = [pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(values[order].astype(np.int32)))
+                     for values in (short, weights)]
+            yield pa.RecordBatch.from_arrays([pa.array(content, mask=~some), *lists], ["content", "shingles", "weights"])
 
-    return documents.select("text").mapInArrow(take, "content long, shingles array<int>")
+    return documents.select("text").mapInArrow(take, "content long, shingles array<int>, weights array<int>")
+
+
+def probability_jaccard(x: np.ndarray, y: np.ndarray, starts: np.ndarray, total_x: np.ndarray) -> np.ndarray:
+    """Probability Jaccard similarity of pairs of texts.
+
+    ``y`` holds the weights of all shingles of the second text of each pair, whose first one is at
+    ``starts``, and ``x`` those of the same shingles in the first text (0 where it lacks them), the
+    weights of which add up to ``total_x``.
+    """
+    x, y, ratio = x.astype(float), y.astype(float), np.where(x > 0, y / np.maximum(x, 1), np.inf)
+    shared, only_y = np.add.reduceat(x, starts), np.add.reduceat(np.where(x > 0, 0, y), starts)
+    low = np.minimum.reduceat(ratio, starts)
+    high = np.maximum.reduceat(np.where(x > 0, ratio, 0), starts)
+    with np.errstate(invalid="ignore"):  # one ratio for all shared shingles, as where none repeats
+        result = np.where(shared > 0, shared / (total_x + only_y / low), 0.0)
+    sizes = np.diff(np.append(starts, len(x)))
+    mixed = np.flatnonzero((shared > 0) & (low < high))
+    if not len(mixed):
+        return result
+    # A shared shingle i adds 1 / sum over j of max(x_j / x_i, y_j / y_i). In the order of y / x,
+    # the greater one is that of x up to i and that of y from there on.
+    sizes = sizes[mixed]
+    cuts = np.cumsum(sizes) - sizes
+    take = np.repeat(starts[mixed] - cuts, sizes) + np.arange(sizes.sum())
+    pair = np.repeat(np.arange(len(mixed)), sizes)
+    take = take[np.lexsort((ratio[take], pair))]
+    x, y, ratio = x[take], y[take], ratio[take]
+    up_to_x, up_to_y = np.cumsum(x), np.cumsum(y)
+    before_x, after_y = (up_to_x - x)[cuts], up_to_y[cuts + sizes - 1]
+    seen_x = up_to_x - before_x[pair] + (total_x[mixed] - np.add.reduceat(x, cuts))[pair]
+    of_i = np.where(x > 0, 1 / (seen_x / np.maximum(x, 1) + (after_y[pair] - up_to_y) / y), 0.0)
+    result[mixed] = np.add.reduceat(of_i, cuts)
+    return result
+
+
+def _flat(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All values of an array of lists, none empty, and where each list starts."""
+    sizes = lists.value_lengths().to_numpy()
+    return lists.flatten().to_numpy(), np.cumsum(sizes) - sizes
 
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The ``pairs`` (a, b) whose shingle sets have a Jaccard similarity of at least
-    ``SIMILARITY``."""
-    a = sets.select(F.col("content").alias("a"), F.col("shingles").alias("of_a"))
-    b = sets.select(F.col("content").alias("b"), F.col("shingles").alias("of_b"))
-    sizes = F.size("of_a") + F.size("of_b")
-    shared = F.size(F.array_intersect("of_a", "of_b"))
-    return pairs.join(a, "a").join(b, "b").where(shared >= SIMILARITY * (sizes - shared)).select("a", "b")
+    """The ``pairs`` (a, b) of contents with a similarity of at least ``SIMILARITY``."""
+
+    def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = (batch["shingles"].value_lengths().to_numpy() + batch["other"].value_lengths().to_numpy())
+            part = np.cumsum(sizes, dtype=np.int64) // PAIRED_SHINGLES
+            cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
+            for start, end in zip(cuts, cuts[1:]):
+                if start == end:
+                    continue
+                rows = batch.slice(start, end - start)
+                (a, at_a), (b, at_b) = _flat(rows["shingles"]), _flat(rows["other"])
+                of_a, of_b = rows["weights"].flatten().to_numpy(), rows["other_weights"].flatten().to_numpy()
+                keys = lambda values, at: values.astype(np.int64) + (np.repeat(
+                    np.arange(len(at)), np.diff(np.append(at, len(values)))) << 32)
+                a, b = keys(a, at_a), keys(b, at_b)
+                place = np.minimum(np.searchsorted(a, b), len(a) - 1)
+                like = probability_jaccard(np.where(a[place] == b, of_a[place], 0), of_b, at_b,
+                                           np.add.reduceat(of_a, at_a).astype(float))
+                yield rows.select(["a", "b"]).filter(pa.array(like >= SIMILARITY - ROUNDING))
+
+    a = sets.select(F.col("content").alias("a"), "shingles", "weights")
+    b = sets.select(F.col("content").alias("b"), F.col("shingles").alias("other"),
+                    F.col("weights").alias("other_weights"))
+    return pairs.join(a, "a").join(b, "b").mapInArrow(similar, "a long, b long")
 
 
 def _links_in_block(block: pa.Table) -> pa.Table:
     """Links (a, b) from each asking row to one similar row of every other class."""
     content, label, asks = (block[c].to_numpy() for c in ("content", "label", "asks"))
-    lists = block["shingles"].combine_chunks()
-    sizes = lists.value_lengths().to_numpy()
-    starts = np.cumsum(sizes) - sizes
-    distinct, codes = np.unique(lists.flatten().to_numpy(), return_inverse=True)
+    shingles, starts = _flat(block["shingles"].combine_chunks())
+    weights = block["weights"].combine_chunks().flatten().to_numpy()
+    ends = np.append(starts[1:], len(shingles))
+    distinct, codes = np.unique(shingles, return_inverse=True)
     answers = np.flatnonzero(~asks)
     from_ = starts[answers[0]] if len(answers) else 0  # rows are ordered: those that ask come first
     links = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
-    own = np.zeros(len(distinct), bool)
+    own = np.zeros(len(distinct), np.int64)
     for row in np.flatnonzero(asks) if len(answers) else []:
-        mine = codes[starts[row]:starts[row] + sizes[row]]
-        own[mine] = True
-        shared = np.add.reduceat(own[codes[from_:]], starts[answers] - from_, dtype=np.int64)
-        own[mine] = False
-        like = (shared >= SIMILARITY * (sizes[row] + sizes[answers] - shared)) & (label[answers] != label[row])
-        found = answers[like]
+        mine, held = codes[starts[row]:ends[row]], weights[starts[row]:ends[row]]
+        own[mine] = held
+        like = probability_jaccard(own[codes[from_:]], weights[from_:], starts[answers] - from_,
+                                   np.full(len(answers), float(held.sum())))
+        own[mine] = 0
+        found = answers[(like >= SIMILARITY - ROUNDING) & (label[answers] != label[row])]
         found = found[np.unique(label[found], return_index=True)[1]]
         links.append((np.full(len(found), content[row]), content[found]))
     a, b = map(np.concatenate, zip(*links))
@@ -168,7 +236,7 @@ def _links_in_large_bands(members: DataFrame, sets: DataFrame) -> DataFrame:
     at = lambda n: F.pmod(F.xxhash64("content"), blocks(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), blocks(n) - 1))
     rows = members.join(sets, "content")
-    kept = ["band", "content", "label", "shingles"]
+    kept = ["band", "content", "label", "shingles", "weights"]
     asking = rows.where("outside").select(*kept, F.lit(True).alias("asks"), at("n_outside").alias("of"),
                                           every("n").alias("among"))
     answering = rows.select(*kept, F.lit(False).alias("asks"), every("n_outside").alias("of"),

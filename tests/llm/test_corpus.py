@@ -5,6 +5,7 @@ All texts here are made up for the tests; insults and licence lines are only exa
 
 from __future__ import annotations
 
+import collections
 import hashlib
 import random
 import re
@@ -55,6 +56,15 @@ def shingle_set(text):
     return {tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))} if w else set()
 
 
+def probability_jaccard(a, b):
+    """Of two texts, by its definition over the counts of their shingles."""
+    def counted(text):
+        w = words(text)
+        return collections.Counter(tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))) if w else {}
+    a, b = counted(a), counted(b)
+    return sum(1 / sum(max(a.get(j, 0) / a[i], b.get(j, 0) / b[i]) for j in {*a, *b}) for i in a if i in b)
+
+
 def jaccard(a, b):
     return len(a & b) / len(a | b) if a | b else 0.0
 
@@ -232,12 +242,12 @@ def test_leaks_are_found_exactly_and_nearly(spark, docs):
 
 
 def test_duplicate_classes_equal_brute_force(docs):
-    sets = [(r[0], shingle_set(r[1])) for r in ROWS]
+    sets = [(r[0], r[1]) for r in ROWS]
     parent = list(range(len(sets)))
     find = lambda i: i if parent[i] == i else find(parent[i])
     for i, (_, a) in enumerate(sets):
         for j, (_, b) in enumerate(sets[:i]):
-            if jaccard(a, b) >= 0.8:
+            if probability_jaccard(a, b) >= 0.8:
                 parent[find(i)] = find(j)
     want = [(key, min((k for n, (k, _) in enumerate(sets) if find(n) == find(i) and k is not None), default=None))
             for i, (key, _) in enumerate(sets)]
@@ -245,12 +255,30 @@ def test_duplicate_classes_equal_brute_force(docs):
     assert sorted(got, key=str) == sorted(want, key=str)
 
 
-def test_repeats_within_a_text_do_not_change_its_sketch():
-    """Sketches agree as far as the sets do, which the exact comparison uses too."""
-    line, rest = prose(100) + " ", prose(100)
-    texts = pa.array([line * 2 + rest, line * 1000 + rest])
-    a, b = near_duplicates.sketches(*near_duplicates.distinct_shingles(texts), 2)
-    assert shingle_set(texts[0].as_py()) == shingle_set(texts[1].as_py()) and (a == b).all()
+def test_sketches_estimate_the_similarity_of_weighted_shingles():
+    line, rest, other = prose(60) + " ", prose(60), prose(20)
+    texts = [line + rest, line * 3 + rest, line * 3 + rest + " " + other, line + rest + " " + other, rest, "ab " * 90]
+    weighted = near_duplicates.weighted_shingles(pa.array(texts * 200))
+    # Each copy gets hashes of its own, so that together they measure the mean.
+    shingles = arrow_text.mixed(weighted[0] + (weighted[1] // len(texts)).astype(np.uint64) * np.uint64(977)) >> np.uint64(12)
+    kept = near_duplicates.sketches(shingles, *weighted[1:], len(texts) * 200).reshape(200, len(texts), -1)
+    for i in range(len(texts)):
+        for j in range(i):
+            exact = probability_jaccard(texts[i], texts[j])
+            assert abs((kept[:, i] == kept[:, j]).mean() - exact) < 0.02
+
+
+def test_pairs_are_similar_by_their_weighted_shingles(spark, monkeypatch):
+    line, rest = prose(30) + " ", prose(80)
+    texts = [line * a + rest + " " + prose(b) for a in (1, 2, 3, 9) for b in (1, 6, 14)] + ["ab " * 90, "ab " * 9]
+    monkeypatch.setattr(near_duplicates, "PAIRED_SHINGLES", 700)
+    sets = near_duplicates.shingle_sets(spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1))
+    keys = [r.content for r in sets.collect()]
+    pairs = [(keys[i], keys[j]) for i in range(len(keys)) for j in range(i)]
+    got = near_duplicates.similar_pairs(spark.createDataFrame(pairs, "a long, b long"), sets)
+    want = {(keys[i], keys[j]) for i in range(len(keys)) for j in range(i)
+            if probability_jaccard(texts[i], texts[j]) >= 0.8}
+    assert {tuple(r) for r in got.collect()} == want and 5 < len(want) < len(pairs) - 5
 
 
 def test_different_texts_with_no_id_or_the_same_id_all_stay(spark):
