@@ -9,7 +9,7 @@ an insult.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -25,10 +25,11 @@ from ledgerlens.llm.held_out import is_held_out
 MOST_EXAMPLES = 3000
 FEATURE_BITS = 20
 PREFIX_BYTES = (4, 5, 6)
-KEPT_FEATURES = 500
-LEAST_TEXTS = 4
-RIDGE = 1e-3
+LEAST_TEXTS = 4  # examples that a feature must occur in to have a weight
+RIDGE = 1e-4
+LEAST_STRENGTH = 0.01  # of the strongest feature's; bounds how dear a weight can be
 NEWTON_STEPS = 12
+SOLVER_STEPS = 40  # of conjugate gradients, within each Newton step
 SWAP_PENALTY = 1.0
 
 #: Terms for groups of people; a term is swapped for the next one of its row.
@@ -45,7 +46,7 @@ IDENTITY_TERMS = (
 
 
 class Classifier(NamedTuple):
-    """Weights by feature bucket (0 for features not kept) and the constant."""
+    """Weights by feature bucket (0 for rare features) and the constant."""
 
     weights: np.ndarray
     constant: float
@@ -91,11 +92,46 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["toxic", "features", "after_swap"])
 
 
+class _Rows:
+    """A sparse 0/1 matrix with a row per example, given by the columns each row has."""
+
+    def __init__(self, rows: Sequence[np.ndarray], column: np.ndarray, width: int):
+        at = column[np.concatenate([np.zeros(0, np.int64), *rows]).astype(np.int64)]
+        row = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
+        self.row, self.at, self.shape = row[at >= 0], at[at >= 0], (len(rows), width)
+
+    def times(self, w: np.ndarray) -> np.ndarray:
+        return np.bincount(self.row, w[self.at], minlength=self.shape[0])
+
+    def transposed_times(self, v: np.ndarray) -> np.ndarray:
+        return np.bincount(self.at, v[self.row], minlength=self.shape[1])
+
+
+def _solve(matrix: Callable[[np.ndarray], np.ndarray], wanted: np.ndarray, diagonal: np.ndarray) -> np.ndarray:
+    """The x for which ``matrix(x)`` is about ``wanted``, by conjugate gradients scaled by the
+    matrix's diagonal."""
+    x, left = np.zeros_like(wanted), wanted.copy()
+    step = left / diagonal
+    size = first = left @ step
+    for _ in range(SOLVER_STEPS):
+        if size <= 1e-8 * first or size == 0:
+            break
+        moved = matrix(step)
+        length = size / (step @ moved)
+        x += length * step
+        left -= length * moved
+        scaled = left / diagonal
+        size, before = left @ scaled, size
+        step = scaled + size / before * step
+    return x
+
+
 def fit(toxic: np.ndarray, features: Sequence[np.ndarray],
         after_swap: Sequence[np.ndarray]) -> Classifier:
     """Fit the classifier to examples given by the features they have, before and after
-    the swap of identity terms (no features: nothing to swap). Both classes weigh alike. Examples of one class only teach
-    nothing: every score is then that class."""
+    the swap of identity terms (no features: nothing to swap). Every feature that occurs in
+    ``LEAST_TEXTS`` examples has a weight. Both classes weigh alike. Examples of one class only
+    teach nothing: every score is then that class."""
     y = np.asarray(toxic, float)
     size = 1 << FEATURE_BITS
     if not 0 < y.sum() < len(y):
@@ -103,34 +139,36 @@ def fit(toxic: np.ndarray, features: Sequence[np.ndarray],
     count = lambda side: np.bincount(
         np.concatenate([f for f, t in zip(features, y) if t == side]).astype(int), minlength=size)
     bad, good = count(1), count(0)
-    p, q, n = bad / y.sum(), good / (len(y) - y.sum()), (bad + good) / len(y)
-    strength = np.where(bad + good >= LEAST_TEXTS, np.abs(p - q) / np.sqrt(n * (1 - n) + 1 / len(y)), 0)
-    kept = np.argsort(-strength, kind="stable")[:KEPT_FEATURES]
+    kept = np.flatnonzero(bad + good >= LEAST_TEXTS)
+    p, q, n = bad[kept] / y.sum(), good[kept] / (len(y) - y.sum()), (bad + good)[kept] / len(y)
+    strength = np.abs(p - q) / np.sqrt(n * (1 - n) + 1 / len(y))
+    # The less a feature tells the classes apart by itself, the dearer is its weight.
+    ridge = RIDGE / np.maximum(strength / max(strength.max(initial=0), 1e-9), LEAST_STRENGTH) ** 2
     column = np.full(size, -1)
     column[kept] = np.arange(len(kept))
-
-    def matrix(rows: Sequence[np.ndarray]) -> np.ndarray:
-        out = np.zeros((len(rows), len(kept) + 1), np.float32)
-        for i, row in enumerate(rows):
-            at = column[row]
-            out[i, at[at >= 0]] = 1
-        out[:, -1] = 1  # the constant
-        return out
-
-    x = matrix(features)
+    x = _Rows(features, column, len(kept))
     moved = [i for i, (a, b) in enumerate(zip(features, after_swap)) if len(b) and not np.array_equal(a, b)]
-    change = x[moved] - matrix([after_swap[i] for i in moved])
-    fixed = RIDGE * np.eye(x.shape[1], dtype=np.float32)
-    fixed[-1, -1] = 1e-6
-    if moved:
-        fixed += SWAP_PENALTY * (change.T @ change) / len(moved)
-    sides = np.where(y == 1, 0.5 / y.sum(), 0.5 / (len(y) - y.sum())).astype(np.float32)
-    w = np.zeros(x.shape[1], np.float32)
+    plain, other = (_Rows([rows[i] for i in moved], column, len(kept)) for rows in (features, after_swap))
+    penalty = SWAP_PENALTY / max(len(moved), 1)
+
+    def fixed(w: np.ndarray) -> np.ndarray:
+        """The slope of the ridge and of the penalty on changes of score, constant last."""
+        change = plain.times(w) - other.times(w)
+        by_swap = penalty * (plain.transposed_times(change) - other.transposed_times(change))
+        return np.append(ridge * w[:-1] + by_swap, 1e-6 * w[-1])
+
+    in_all = lambda v: np.append(x.transposed_times(v), v.sum())
+    sides = np.where(y == 1, 0.5 / y.sum(), 0.5 / (len(y) - y.sum()))
+    w = np.zeros(len(kept) + 1)
     for _ in range(NEWTON_STEPS):
-        score = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        slope = x.T @ (sides * (score - y).astype(np.float32)) + fixed @ w
-        bend = (x * (sides * score * (1 - score))[:, None]).T @ x + fixed
-        w = w - np.linalg.solve(bend, slope).astype(np.float32)
+        score = 1 / (1 + np.exp(-np.clip(x.times(w) + w[-1], -30, 30)))
+        slope = in_all(sides * (score - y)) + fixed(w)
+        bend = sides * score * (1 - score)
+        change = _solve(lambda v: in_all(bend * (x.times(v) + v[-1])) + fixed(v), slope,
+                        in_all(bend) + np.append(ridge, 1e-6))
+        w -= change
+        if np.abs(change).max() < 1e-4:
+            break
     weights = np.zeros(size, np.float32)
     weights[kept] = w[:-1]
     return Classifier(weights, float(w[-1]))
