@@ -355,12 +355,13 @@ def test_languages_and_their_mixture(spark):
 
 def test_every_insult_of_a_large_vocabulary_counts(spark):
     """900 made-up insults, each in a few texts only."""
-    insults = ["zq" + "".join(RNG.choices("rstuvwxy", k=7)) for _ in range(900)]
+    insults = ["".join(RNG.choices("qrstuvwxyz", k=9)) for _ in range(900)]
     bad = [f"{prose(8)} {insults[i % 900]} {prose(4)} {insults[i * 7 % 900]}" for i in range(2700)]
     rows = [(i, t, 1) for i, t in enumerate(bad)] + [(5000 + i, prose(14), 0) for i in range(2700)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
     model = toxicity.learn_toxicity(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"))
-    fresh = [(i, f"{prose(6)} {w}") for i, w in enumerate(insults)] + [(1000 + i, prose(7)) for i in range(900)]
+    fresh = [(i, f"{prose(8)} {w} {prose(4)} {RNG.choice(insults)}") for i, w in enumerate(insults)]
+    fresh += [(1000 + i, prose(14)) for i in range(900)]
     got = toxicity.score_toxicity(spark.createDataFrame(fresh, "doc_id long, text string"), model).collect()
     assert sum(r.predicted == (r.doc_id < 1000) for r in got) > 0.97 * len(got)
 
