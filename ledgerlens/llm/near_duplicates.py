@@ -171,6 +171,19 @@ def probability_jaccard(x: np.ndarray, y: np.ndarray, starts: np.ndarray, total_
     return result
 
 
+def are_similar(x: np.ndarray, y: np.ndarray, starts: np.ndarray, total_x: np.ndarray) -> np.ndarray:
+    """Whether the similarity of each pair reaches ``SIMILARITY``; see ``probability_jaccard``. It
+    is at most the share of the first text's weight that is shared, which rules out most pairs."""
+    possible = np.add.reduceat(x, starts) >= (SIMILARITY - ROUNDING) * total_x
+    rows = np.flatnonzero(possible)
+    if len(rows):
+        sizes = np.diff(np.append(starts, len(x)))[rows]
+        cuts = np.cumsum(sizes) - sizes
+        take = np.repeat(starts[rows] - cuts, sizes) + np.arange(sizes.sum())
+        possible[rows] = probability_jaccard(x[take], y[take], cuts, total_x[rows]) >= SIMILARITY - ROUNDING
+    return possible
+
+
 def _flat(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All values of an array of lists, none empty, and where each list starts."""
     sizes = lists.value_lengths().to_numpy()
@@ -195,9 +208,9 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
                     np.arange(len(at)), np.diff(np.append(at, len(values)))) << 32)
                 a, b = keys(a, at_a), keys(b, at_b)
                 place = np.minimum(np.searchsorted(a, b), len(a) - 1)
-                like = probability_jaccard(np.where(a[place] == b, of_a[place], 0), of_b, at_b,
-                                           np.add.reduceat(of_a, at_a).astype(float))
-                yield rows.select(["a", "b"]).filter(pa.array(like >= SIMILARITY - ROUNDING))
+                like = are_similar(np.where(a[place] == b, of_a[place], 0), of_b, at_b,
+                                   np.add.reduceat(of_a, at_a).astype(float))
+                yield rows.select(["a", "b"]).filter(pa.array(like))
 
     a = sets.select(F.col("content").alias("a"), "shingles", "weights")
     b = sets.select(F.col("content").alias("b"), F.col("shingles").alias("other"),
@@ -219,10 +232,10 @@ def _links_in_block(block: pa.Table) -> pa.Table:
     for row in np.flatnonzero(asks) if len(answers) else []:
         mine, held = codes[starts[row]:ends[row]], weights[starts[row]:ends[row]]
         own[mine] = held
-        like = probability_jaccard(own[codes[from_:]], weights[from_:], starts[answers] - from_,
-                                   np.full(len(answers), float(held.sum())))
+        like = are_similar(own[codes[from_:]], weights[from_:], starts[answers] - from_,
+                           np.full(len(answers), float(held.sum())))
         own[mine] = 0
-        found = answers[(like >= SIMILARITY - ROUNDING) & (label[answers] != label[row])]
+        found = answers[like & (label[answers] != label[row])]
         found = found[np.unique(label[found], return_index=True)[1]]
         links.append((np.full(len(found), content[row]), content[found]))
     a, b = map(np.concatenate, zip(*links))
