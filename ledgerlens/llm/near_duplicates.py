@@ -219,7 +219,8 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _links_in_block(block: pa.Table) -> pa.Table:
-    """Links (a, b) from each asking row to one similar row of every other class."""
+    """Links (a, b) from asking rows to similar rows of other classes. Classes that a link joins
+    are one from then on, so a block has fewer links than classes."""
     content, label, asks = (block[c].to_numpy() for c in ("content", "label", "asks"))
     shingles, starts = _flat(block["shingles"].combine_chunks())
     weights = block["weights"].combine_chunks().flatten().to_numpy()
@@ -229,15 +230,20 @@ def _links_in_block(block: pa.Table) -> pa.Table:
     from_ = starts[answers[0]] if len(answers) else 0  # rows are ordered: those that ask come first
     links = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
     own = np.zeros(len(distinct), np.int64)
+    label = np.unique(label, return_inverse=True)[1]
     for row in np.flatnonzero(asks) if len(answers) else []:
+        apart = label[answers] != label[row]
+        if not apart.any():
+            continue
         mine, held = codes[starts[row]:ends[row]], weights[starts[row]:ends[row]]
         own[mine] = held
         like = are_similar(own[codes[from_:]], weights[from_:], starts[answers] - from_,
                            np.full(len(answers), float(held.sum())))
         own[mine] = 0
-        found = answers[like & (label[answers] != label[row])]
+        found = answers[like & apart]
         found = found[np.unique(label[found], return_index=True)[1]]
         links.append((np.full(len(found), content[row]), content[found]))
+        label[np.isin(label, label[found])] = label[row]
     a, b = map(np.concatenate, zip(*links))
     return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 

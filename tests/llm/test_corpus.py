@@ -301,6 +301,18 @@ def test_large_bands_connect_members_that_miss_the_centre(spark):
     assert {r.class_id for r in got} == {0}
 
 
+def test_a_large_band_has_fewer_links_than_members(spark):
+    words = prose(300).split()
+    texts = [" ".join(words[:7 * i] + ["changed"] + words[7 * i + 1:]) for i in range(40)]
+    sets = near_duplicates.shingle_sets(spark.createDataFrame([(t,) for t in texts], "text string"))
+    members = sets.selectExpr("1L AS band", "content", "content AS label", "true AS outside", "40L AS n_outside", "40L AS n")
+    links = [tuple(r) for r in near_duplicates._links_in_large_bands(members, sets).collect()]
+    joined = {links[0][0]}
+    for _ in links:
+        joined |= {end for link in links if joined & set(link) for end in link}
+    assert len(joined) == 40 and len(links) == 39
+
+
 def test_fingerprints_of_spliced_texts(docs):
     rows = sorted(ROWS, key=lambda r: (r[0] is not None, r[0] or 0))
     texts = [r[1] or "" for r in rows]
