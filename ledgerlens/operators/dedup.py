@@ -25,22 +25,29 @@ class ConflictingVersions(ValueError):
     """Two different rows claim to be the newest version of one key."""
 
 
-_HEX = "0123456789abcdef"
-
-
 def fingerprint(*cols) -> "F.Column":
     """SHA-256 of a row's JSON text; verbatim copies share it, different rows do not."""
     return F.sha2(F.to_json(F.struct(*cols)), 256)
 
 
+def row_text(df: DataFrame, columns: list[str] | None = None) -> "F.Column":
+    """JSON text of ``df``'s columns (default: all). It keeps field names, so a NULL field and a
+    present one never collide; timestamps enter as exact microseconds, since their JSON text
+    stops at milliseconds."""
+    return F.to_json(F.struct(*[
+        F.unix_micros(F.col(c)).alias(c) if isinstance(df.schema[c].dataType, T.TimestampType) else F.col(c)
+        for c in columns or df.columns]))
+
+
 def row_fingerprint(df: DataFrame) -> "F.Column":
-    """Fingerprint of all of ``df``'s columns. JSON text keeps field names, so a NULL
-    field and a present one never collide; timestamps enter as exact microseconds, since
-    their JSON text stops at milliseconds."""
-    cols = [F.unix_micros(F.col(f.name)).alias(f.name)
-            if isinstance(f.dataType, T.TimestampType) else F.col(f.name)
-            for f in df.schema.fields]
-    return fingerprint(*cols)
+    """Fingerprint of all of ``df``'s columns."""
+    return F.sha2(row_text(df), 256)
+
+
+def row_digest(df: DataFrame, columns: list[str] | None = None) -> "F.Column":
+    """16 bytes that tell different rows apart, so that tables are compared without moving
+    their rows."""
+    return F.unhex(F.md5(row_text(df, columns)))
 
 
 def newest_with_conflicts(df: DataFrame, key: str, version: str | list[str]) -> DataFrame:
@@ -49,23 +56,22 @@ def newest_with_conflicts(df: DataFrame, key: str, version: str | list[str]) ->
     when the key carries two different rows).
 
     One aggregation does it all: ``max_by`` picks the winner, and the highest and lowest
-    row fingerprints at the top version are kept beside it (the lowest via an
-    order-reversing translation of the hex digest). They differ exactly when two
-    different rows share the top version; verbatim copies share a fingerprint and are
-    never a conflict. The aggregate has a map-side partial step, so a key with many
+    row hashes at the top version are kept beside it (the lowest as the highest of the
+    inverted ones). They differ exactly when two different rows share the top version;
+    verbatim copies share a hash and are never a conflict. The hashes are short, as they are
+    shuffled with every row. The aggregate has a map-side partial step, so a key with many
     versions never gathers all its rows in one task.
     """
     versions = [version] if isinstance(version, str) else list(version)
     cols = df.columns
     top = [F.col(v) for v in versions]
-    rows = df.withColumn("_fp", row_fingerprint(df)).withColumn(
-        "_fp_rev", F.translate(F.col("_fp"), _HEX, _HEX[::-1]))
+    rows = df.withColumn("_fp", F.xxhash64(row_text(df))).withColumn("_fp_rev", F.bitwise_not("_fp"))
     agg = rows.groupBy(key).agg(
         F.max_by(F.struct(*[F.col(c) for c in cols]), F.struct(*top, F.col("_fp")))
         .alias("_row"),
         F.max(F.struct(*top, F.col("_fp"))).alias("_hi"),
         F.max(F.struct(*top, F.col("_fp_rev"))).alias("_lo"))
-    conflict = F.col("_hi._fp") != F.translate(F.col("_lo._fp_rev"), _HEX[::-1], _HEX)
+    conflict = F.col("_hi._fp") != F.bitwise_not(F.col("_lo._fp_rev"))
     return agg.select("_row.*", conflict.alias("_conflict"))
 
 

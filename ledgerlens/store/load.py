@@ -36,7 +36,7 @@ from pyspark.sql import types as T
 
 from ledgerlens.functions.calendar import utc_month
 from ledgerlens.operators.dedup import (
-    ConflictingVersions, fingerprint, newest_per_key, newest_with_conflicts, raise_on_conflict)
+    ConflictingVersions, fingerprint, newest_per_key, newest_with_conflicts, raise_on_conflict, row_digest)
 from ledgerlens.sources.tables import CHARGES, OBJECT_TABLES, SCHEMAS, read_table, table_path
 from ledgerlens.store import fs, versions
 from ledgerlens.store.runlog import completed_objects, log_run, new_run_id, now
@@ -245,6 +245,22 @@ def _in_months(months: list) -> "F.Column":
     return cond
 
 
+def _merged(stored: DataFrame, incoming: DataFrame, cols: list[str], months: list) -> DataFrame:
+    """The rows of ``months`` in ``stored``, with those of ``incoming`` in place of the rows with
+    their ids. One shuffle by month and id serves the replacement and the layout of the files.
+    An id also sends an empty row to the month that held it, which it may leave."""
+    row = F.struct(*cols).alias("_row")
+    left = incoming.where("_known").select(
+        F.col("_old_month").alias(MONTH), "id", F.lit(1).alias("_turn"), F.when(F.lit(False), row).alias("_row"))
+    rows = (stored.select(MONTH, "id", F.lit(0).alias("_turn"), row).unionByName(left)
+            .unionByName(incoming.select(MONTH, "id", F.lit(2).alias("_turn"), row)))
+    # Rows without an id replace nothing.
+    alone = F.when(F.col("id").isNull(), F.monotonically_increasing_id())
+    return (rows.where(_in_months(months)).repartitionByRange(MONTH, "id").withColumn("_alone", alone)
+            .groupBy(MONTH, "id", "_alone").agg(F.max_by("_row", "_turn").alias("_row"))
+            .where("_row IS NOT NULL").select("_row.*", MONTH))
+
+
 def upsert_by_id(spark: SparkSession, store: str, name: str, rows: DataFrame,
                  run_id: str | None = None,
                  schema: T.StructType | None = None,
@@ -256,9 +272,9 @@ def upsert_by_id(spark: SparkSession, store: str, name: str, rows: DataFrame,
 
     An id's ``created`` never changes, so its stored row lives in the month partition of
     the incoming row: the stored side is read only for the incoming months (partition
-    pruning). One left join of the incoming rows to those stored rows yields both the
-    counts and the months holding a changed row; only those months are rewritten, their
-    new content staged below the store and then written by dynamic partition overwrite.
+    pruning). One left join of the incoming rows to digests of those stored rows yields both
+    the counts and the months holding a changed row; only those months are rewritten, once,
+    by dynamic partition overwrite. Rows with a true ``_conflict`` column fail the job.
     Rows identical to the stored ones change nothing, so applying the same rows twice
     is a no-op. Returns (inserted, replaced, kept) id counts.
 
@@ -279,66 +295,63 @@ def upsert_by_id(spark: SparkSession, store: str, name: str, rows: DataFrame,
     cols = full.fieldNames()
     live = versions.folder(spark, store, name)
     staging_root = f"{store.rstrip('/')}/_staging/{run_id}-{uuid.uuid4().hex[:8]}"
-    staged = table_path(staging_root, name)
+    matched_path = f"{staging_root}/_matched_{name}.parquet"
     incoming_path = f"{staging_root}/_incoming_{name}.parquet"
     # Stage the incoming rows once: several steps below read them, and the lineage back
     # to the caller's sources is cut.
-    incoming = with_month(rows.select(*schema.fieldNames()))
+    conflicts = [c for c in rows.columns if c == "_conflict"]
+    incoming = with_month(rows.select(*schema.fieldNames(), *conflicts))
     incoming.write.parquet(incoming_path)
     incoming = spark.read.schema(incoming.schema).parquet(incoming_path)
     try:
+        if conflicts:
+            raise_on_conflict(incoming, "id")
         per_month = incoming.groupBy(MONTH).count().collect()
         months = [r[0] for r in per_month]
         n_in = sum(r[1] for r in per_month)
-        exists = fs.exists(spark, live)
-        if exists:
-            stored_all = read_stored(spark, store, name, full)
-            total_before = stored_all.count() if count_kept else None
-            if found_in is not None:
-                months = list(set(months) | found_in)
-            elif ids_may_move:
-                moved = stored_all.select("id", MONTH).join(
-                    incoming.select("id"), "id", "left_semi").select(MONTH).distinct()
-                months = sorted(set(months) | {r[0] for r in moved.collect()},
-                                key=lambda m: (m is None, m))
-            stored = stored_all.where(_in_months(months))
-        else:
-            stored = with_month(spark.createDataFrame([], full))
-            total_before = 0
-        if carry:
-            carried = stored.select("id", *[f.name for f in carry])
-            incoming = incoming.join(carried, "id", "left").select(*cols, MONTH)
-        new = incoming.select("id", MONTH, F.struct(*cols).alias("_new"))
-        old = stored.select("id", F.col(MONTH).alias("_old_month"),
-                            F.struct(*cols).alias("_old"))
-        changed = ~F.col("_new").eqNullSafe(F.col("_old"))
-        moved_out = changed & F.col("_old").isNotNull() & \
-            ~F.col("_old_month").eqNullSafe(F.col(MONTH))
-        summary = new.join(old, "id", "left").agg(
-            F.count("_old").alias("replaced"),
-            F.collect_set(F.when(changed, F.col(MONTH))).alias("months"),
-            F.max(F.when(changed & F.col(MONTH).isNull(), True)).alias("null_month"),
-            F.collect_set(F.when(moved_out, F.col("_old_month"))).alias("old_months"),
-            F.max(F.when(moved_out & F.col("_old_month").isNull(), True)).alias("old_null"),
-        ).first()
-        replaced = summary["replaced"]
-        touched = set(summary["months"]) | set(summary["old_months"])
-        if summary["null_month"] or summary["old_null"]:
-            touched.add(None)
-        touched = list(touched)
+        if not fs.exists(spark, live):
+            if n_in:
+                content = incoming.select(*schema.fieldNames(), *[F.lit(None).cast(f.dataType).alias(f.name) for f in carry],
+                                          MONTH)
+                _write(content.repartitionByRange(MONTH, "id"), live)
+            return n_in, 0, 0
+        stored_all = read_stored(spark, store, name, full)
+        total_before = stored_all.count() if count_kept else None
+        if found_in is not None:
+            months = list(set(months) | found_in)
+        elif ids_may_move:
+            moved = stored_all.select("id", MONTH).join(
+                incoming.select("id"), "id", "left_semi").select(MONTH).distinct()
+            months = list(set(months) | {r[0] for r in moved.collect()})
+        stored = stored_all.where(_in_months(months))
+        # Both sides are compared by digests; of the stored rows, carried columns come along.
+        old = stored.select("id", *[f.name for f in carry], F.col(MONTH).alias("_old_month"),
+                            row_digest(stored, schema.fieldNames()).alias("_old"))
+        new = incoming.select("id", MONTH, row_digest(incoming, schema.fieldNames()).alias("_new"))
+        new.join(old, "id", "left").select(
+            F.col("id").alias("_id"), *[f.name for f in carry], MONTH, "_old_month",
+            F.col("_old").isNotNull().alias("_known"), (~F.col("_old").eqNullSafe(F.col("_new"))).alias("_changed")
+        ).write.parquet(matched_path)
+        matched = spark.read.parquet(matched_path)
+        summary = matched.groupBy(MONTH, "_old_month", "_known", "_changed").count().collect()
+        replaced = sum(r["count"] for r in summary if r["_known"])
+        touched = {r[MONTH] for r in summary if r["_changed"]}
+        left = {r["_old_month"] for r in summary if r["_changed"] and r["_known"]}
+        touched = list(touched | left)
         if touched:
-            kept_rows = stored.where(_in_months(touched)).join(
-                incoming.select("id"), "id", "left_anti")
-            content = kept_rows.unionByName(incoming.where(_in_months(touched)))
-            _write(content.repartitionByRange(MONTH, "id"), staged)
-            new_content = read_stored(spark, staging_root, name, full)
-            _write(new_content, live, dynamic=exists)
-            if ids_may_move and exists:
+            incoming = incoming.join(matched.where("_changed").drop(MONTH), F.col("id").eqNullSafe(F.col("_id")))
+            content = _merged(stored, incoming, cols, touched)
+            # Spark writes all new files before it replaces the months that it has read.
+            _write(content, live, dynamic=True)
+            if ids_may_move and left:
                 # Dynamic overwrite replaces only months present in the new content; a
                 # month whose last row moved away is moved aside instead.
-                present = {r[0] for r in new_content.select(MONTH).distinct().collect()}
+                stays = read_stored(spark, store, name, full).where(_in_months(list(left))).select("id", MONTH).join(
+                    incoming.where("_known").select("id", F.col(MONTH).alias("_now")), "id", "left").where(
+                    F.col("_now").isNull() | F.col("_now").eqNullSafe(F.col(MONTH)))
+                present = {r[0] for r in stays.select(MONTH).distinct().collect()}
                 retired = f"{store.rstrip('/')}/_retired/{run_id}/{name}.parquet"
-                for month in set(touched) - present:
+                for month in left - present:
                     folder = f"{MONTH}={'__HIVE_DEFAULT_PARTITION__' if month is None else month}"
                     if fs.exists(spark, f"{live}/{folder}"):
                         fs.rename(spark, f"{live}/{folder}", f"{retired}/{folder}")
@@ -349,15 +362,12 @@ def upsert_by_id(spark: SparkSession, store: str, name: str, rows: DataFrame,
 
 
 def _unique_export(df: DataFrame, name: str) -> DataFrame:
-    """Export rows without verbatim repeats; fails when an id still has two rows.
+    """Export rows without verbatim repeats, with ``_conflict`` where an id still has two rows.
 
-    One aggregation by id keeps a row and the extreme row fingerprints of the id, which
+    One aggregation by id keeps a row and the extreme row hashes of the id, which
     differ exactly when the id carries two different rows.
     """
-    try:
-        return newest_per_key(conform(df, name), "id", [], fail_on_tie=True)
-    except ConflictingVersions as exc:
-        raise DuplicateIds(f"{name}: export holds different rows for one id ({exc})") from exc
+    return newest_with_conflicts(conform(df, name), "id", [])
 
 
 def resync_table(spark: SparkSession, store: str, name: str, export: DataFrame,
@@ -371,8 +381,11 @@ def resync_table(spark: SparkSession, store: str, name: str, export: DataFrame,
     started = now()
     try:
         rows = _unique_export(export, name)
-        inserted, replaced, kept = upsert_by_id(spark, store, name, rows, run_id,
-                                                carry=CARRIED.get(name), ids_may_move=True)
+        try:
+            inserted, replaced, kept = upsert_by_id(spark, store, name, rows, run_id,
+                                                    carry=CARRIED.get(name), ids_may_move=True)
+        except ConflictingVersions as exc:
+            raise DuplicateIds(f"{name}: export holds different rows for one id ({exc})") from exc
     except Exception as exc:
         log_run(spark, store, run_id, name, "resync", "error", started,
                 error_message=str(exc))
@@ -461,15 +474,13 @@ def apply_charge_versions(spark: SparkSession, store: str, versions: DataFrame,
                 incoming.select("id"), "id", "left_semi").select(MONTH).distinct().collect()
             found_in = {r[0] for r in found}
             months = list(set(months) | found_in)
-            stored = stored_all.where(_in_months(months)).select(
-                "id", *CHARGE_ONLY_COLUMNS, "_updated", F.col("_fingerprint").alias("_stored_fp"))
+            # Most stored charges have had no version applied; an id without one joins as NULL.
+            stored = stored_all.where(_in_months(months)).where("_updated IS NOT NULL").select(
+                "id", "_updated", F.col("_fingerprint").alias("_stored_fp"))
             joined = incoming.join(stored, "id", "left")
         else:
-            joined = incoming
-            for c in CHARGE_ONLY_COLUMNS:
-                joined = joined.withColumn(c, F.lit(None).cast("string"))
-            joined = (joined.withColumn("_updated", F.lit(None).cast("bigint"))
-                      .withColumn("_stored_fp", F.lit(None).cast("string")))
+            joined = incoming.withColumns({"_updated": F.lit(None).cast("bigint"),
+                                           "_stored_fp": F.lit(None).cast("string")})
         clash = joined.where((F.col("updated") == F.col("_updated"))
                              & (F.col("_fingerprint") != F.col("_stored_fp"))
                              ).select("id").limit(1).collect()
@@ -479,9 +490,11 @@ def apply_charge_versions(spark: SparkSession, store: str, versions: DataFrame,
                 "with the same updated time")
         newer = joined.where(F.col("_updated").isNull() | (F.col("updated") >= F.col("_updated")))
         rows = newer.withColumn("_updated", F.col("updated")).select(
-            *[F.col(f.name).cast(f.dataType) for f in VERSIONED_CHARGES.fields])
-        return upsert_by_id(spark, store, "charges", rows, run_id, schema=VERSIONED_CHARGES,
-                            carry=DOCUMENT, count_kept=count_kept, ids_may_move=True, found_in=found_in)
+            *[F.col(f.name).cast(f.dataType) for f in VERSIONED_CHARGES.fields if f.name not in CHARGE_ONLY_COLUMNS])
+        return upsert_by_id(spark, store, "charges", rows, run_id,
+                            schema=T.StructType([f for f in VERSIONED_CHARGES.fields if f.name in rows.columns]),
+                            carry=[CHARGES[c] for c in CHARGE_ONLY_COLUMNS] + DOCUMENT,
+                            count_kept=count_kept, ids_may_move=True, found_in=found_in)
     finally:
         fs.remove_own_folder(spark, staging)
 

@@ -286,3 +286,14 @@ def test_a_batch_applied_again_wins_over_an_export(spark, tmp_store):
     load.resync_table(spark, tmp_store, "charges", _moving_charge(spark, 1_700_000_000, 5))
     load.resync_charges(spark, tmp_store, batch)
     assert [r.amount for r in read_table(spark, tmp_store, "charges").collect()] == [7]
+
+
+def test_an_upsert_writes_changed_months_once(spark, tmp_store, charges, monkeypatch):
+    load.backfill_object(spark, tmp_store, "charges", charges)
+    written, write = [], load._write
+    monkeypatch.setattr(load, "_write", lambda *args, **kw: written.append(write(*args, **kw)))
+    changed = charges.withColumn("amount", F.col("amount") + F.when(F.col("id") == "ch_1", 1).otherwise(0))
+    assert load.resync_table(spark, tmp_store, "charges", changed)[:2] == (0, 5)
+    assert written == [2]                                    # ch_1 and ch_5, both of January
+    assert {r.id: r.amount for r in read_table(spark, tmp_store, "charges").collect()} == {
+        "ch_1": 101, "ch_2": 100, "ch_3": 100, "ch_4": 100, "ch_5": 0}
