@@ -10,7 +10,7 @@ import pytest
 
 from ledgerlens.plans import fees, follow_up
 from ledgerlens.sources.tables import SCHEMAS, read_table
-from ledgerlens.store import load
+from ledgerlens.store import compare, load
 from ledgerlens.store.compare import store_export_differences
 from ledgerlens.store.purge import purge_deleted_customers
 
@@ -99,6 +99,13 @@ def test_differences_between_store_and_export(spark, tmp_store, exports):
         ("products", "prod_1", "only_exported", None)]
 
 
+def test_equal_tables_are_compared_without_moving_whole_rows(spark, exports, monkeypatch):
+    moved, once = [], compare.one_per_key
+    monkeypatch.setattr(compare, "one_per_key", lambda rows: moved.append(rows) or once(rows))
+    assert compare.table_differences("charges", exports["charges"], exports["charges"]).isEmpty()
+    assert all(len(rows.columns) == 2 or rows.isEmpty() for rows in moved)
+
+
 def values_on_disk(folder):
     files = [p for p in pathlib.Path(folder).rglob("*.parquet") if p.is_file() and "sync_runs" not in str(p)]
     return " ".join(str(pq.ParquetFile(p).read().to_pylist()) for p in files)
