@@ -95,9 +95,12 @@ def _parsed(lines: DataFrame) -> DataFrame:
     reason that applies before any per-type check (NULL when there is none).
 
     Parsing happens in its own projection, so each body is parsed once; the checks
-    below read the parsed value as a column.
+    below read the parsed value as a column. Lines compress well, so one part of a file can
+    hold very many of them; they are spread over the cluster before the parse.
     """
-    base = lines.select("line_no", "object", "exported_at", "body")
+    spark = lines.sparkSession
+    parts = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    base = lines.select("line_no", "object", "exported_at", "body").repartition(parts, "line_no")
     parsed = with_json_object(base, "body", "_v")
     v = F.col("_v")
     obj = _at(v, "$.object")

@@ -155,3 +155,8 @@ def test_one_row_per_usable_id(spark, sf001):
                 best[key] = ((ts, ln), body)
     got = {r.id: r.raw for r in X.conform_export_charges(lines).collect()}
     assert got == {k: v[1] for k, v in best.items()}
+
+
+def test_lines_of_one_file_part_are_parsed_by_many_tasks(spark):
+    lines = spark.createDataFrame([(i, "charge", None, "{}") for i in range(200)], EXPORT_LINES).coalesce(1)
+    assert X.classified(lines).rdd.getNumPartitions() > 1
