@@ -37,6 +37,7 @@ from pyspark.sql import types as T
 from ledgerlens.functions.calendar import utc_month
 from ledgerlens.operators.dedup import (
     ConflictingVersions, fingerprint, newest_per_key, newest_with_conflicts, raise_on_conflict, row_digest)
+from ledgerlens.operators.lookup import marks, perhaps_among, surely_not_among
 from ledgerlens.sources.tables import CHARGES, OBJECT_TABLES, SCHEMAS, read_table, table_path
 from ledgerlens.store import fs, versions
 from ledgerlens.store.runlog import completed_objects, log_run, new_run_id, now
@@ -247,18 +248,28 @@ def _in_months(months: list) -> "F.Column":
 
 def _merged(stored: DataFrame, incoming: DataFrame, cols: list[str], months: list) -> DataFrame:
     """The rows of ``months`` in ``stored``, with those of ``incoming`` in place of the rows with
-    their ids. One shuffle by month and id serves the replacement and the layout of the files.
+    their ids. Rows that surely stay are written again by the tasks that read them. The others
+    are shuffled by month and id, which serves the replacement and the layout of the files.
     An id also sends an empty row to the month that held it, which it may leave."""
+    ids = marks(incoming)
+    staying = surely_not_among(stored.where(_in_months(months)), ids).select(*cols, MONTH)
     row = F.struct(*cols).alias("_row")
     left = incoming.where("_known").select(
         F.col("_old_month").alias(MONTH), "id", F.lit(1).alias("_turn"), F.when(F.lit(False), row).alias("_row"))
-    rows = (stored.select(MONTH, "id", F.lit(0).alias("_turn"), row).unionByName(left)
+    rows = (perhaps_among(stored, ids).select(MONTH, "id", F.lit(0).alias("_turn"), row).unionByName(left)
             .unionByName(incoming.select(MONTH, "id", F.lit(2).alias("_turn"), row)))
     # Rows without an id replace nothing.
     alone = F.when(F.col("id").isNull(), F.monotonically_increasing_id())
-    return (rows.where(_in_months(months)).repartitionByRange(MONTH, "id").withColumn("_alone", alone)
-            .groupBy(MONTH, "id", "_alone").agg(F.max_by("_row", "_turn").alias("_row"))
-            .where("_row IS NOT NULL").select("_row.*", MONTH))
+    merged = (rows.where(_in_months(months)).repartitionByRange(MONTH, "id").withColumn("_alone", alone)
+              .groupBy(MONTH, "id", "_alone").agg(F.max_by("_row", "_turn").alias("_row"))
+              .where("_row IS NOT NULL").select("_row.*", MONTH))
+    return staying.unionByName(merged)
+
+
+def _months_of(stored: DataFrame, incoming: DataFrame) -> set:
+    """The months that hold the stored rows of the incoming ids."""
+    found = perhaps_among(stored.select("id", MONTH), marks(incoming)).join(incoming.select("id"), "id", "left_semi")
+    return {r[0] for r in found.select(MONTH).distinct().collect()}
 
 
 def upsert_by_id(spark: SparkSession, store: str, name: str, rows: DataFrame,
@@ -320,15 +331,13 @@ def upsert_by_id(spark: SparkSession, store: str, name: str, rows: DataFrame,
         if found_in is not None:
             months = list(set(months) | found_in)
         elif ids_may_move:
-            moved = stored_all.select("id", MONTH).join(
-                incoming.select("id"), "id", "left_semi").select(MONTH).distinct()
-            months = list(set(months) | {r[0] for r in moved.collect()})
+            months = list(set(months) | _months_of(stored_all, incoming))
         stored = stored_all.where(_in_months(months))
         # Both sides are compared by digests; of the stored rows, carried columns come along.
         old = stored.select("id", *[f.name for f in carry], F.col(MONTH).alias("_old_month"),
                             row_digest(stored, schema.fieldNames()).alias("_old"))
         new = incoming.select("id", MONTH, row_digest(incoming, schema.fieldNames()).alias("_new"))
-        new.join(old, "id", "left").select(
+        new.join(perhaps_among(old, marks(incoming)), "id", "left").select(
             F.col("id").alias("_id"), *[f.name for f in carry], MONTH, "_old_month",
             F.col("_old").isNotNull().alias("_known"), (~F.col("_old").eqNullSafe(F.col("_new"))).alias("_changed")
         ).write.parquet(matched_path)
@@ -337,21 +346,25 @@ def upsert_by_id(spark: SparkSession, store: str, name: str, rows: DataFrame,
         replaced = sum(r["count"] for r in summary if r["_known"])
         touched = {r[MONTH] for r in summary if r["_changed"]}
         left = {r["_old_month"] for r in summary if r["_changed"] and r["_known"]}
+        emptied = {r["_old_month"] for r in summary if r["_changed"] and r["_known"] and r["_old_month"] != r[MONTH]}
         touched = list(touched | left)
         if touched:
             incoming = incoming.join(matched.where("_changed").drop(MONTH), F.col("id").eqNullSafe(F.col("_id")))
             content = _merged(stored, incoming, cols, touched)
             # Spark writes all new files before it replaces the months that it has read.
             _write(content, live, dynamic=True)
-            if ids_may_move and left:
+            if ids_may_move and emptied:
                 # Dynamic overwrite replaces only months present in the new content; a
                 # month whose last row moved away is moved aside instead.
-                stays = read_stored(spark, store, name, full).where(_in_months(list(left))).select("id", MONTH).join(
+                here = read_stored(spark, store, name, full).where(_in_months(list(emptied))).select("id", MONTH)
+                ids = marks(incoming)
+                stays = perhaps_among(here, ids).join(
                     incoming.where("_known").select("id", F.col(MONTH).alias("_now")), "id", "left").where(
-                    F.col("_now").isNull() | F.col("_now").eqNullSafe(F.col(MONTH)))
-                present = {r[0] for r in stays.select(MONTH).distinct().collect()}
+                    F.col("_now").isNull() | F.col("_now").eqNullSafe(F.col(MONTH))).select(MONTH)
+                rest = surely_not_among(here, ids).select(MONTH)
+                present = {r[0] for r in rest.unionByName(stays).distinct().collect()}
                 retired = f"{store.rstrip('/')}/_retired/{run_id}/{name}.parquet"
-                for month in left - present:
+                for month in emptied - present:
                     folder = f"{MONTH}={'__HIVE_DEFAULT_PARTITION__' if month is None else month}"
                     if fs.exists(spark, f"{live}/{folder}"):
                         fs.rename(spark, f"{live}/{folder}", f"{retired}/{folder}")
@@ -470,14 +483,12 @@ def apply_charge_versions(spark: SparkSession, store: str, versions: DataFrame,
             # A change may carry another created time than the version applied before,
             # so the applied version is looked up in every month: the ids and partition
             # values locate it, and only those months are read in full.
-            found = stored_all.select("id", MONTH).join(
-                incoming.select("id"), "id", "left_semi").select(MONTH).distinct().collect()
-            found_in = {r[0] for r in found}
+            found_in = _months_of(stored_all, incoming)
             months = list(set(months) | found_in)
             # Most stored charges have had no version applied; an id without one joins as NULL.
             stored = stored_all.where(_in_months(months)).where("_updated IS NOT NULL").select(
                 "id", "_updated", F.col("_fingerprint").alias("_stored_fp"))
-            joined = incoming.join(stored, "id", "left")
+            joined = incoming.join(perhaps_among(stored, marks(incoming)), "id", "left")
         else:
             joined = incoming.withColumns({"_updated": F.lit(None).cast("bigint"),
                                            "_stored_fp": F.lit(None).cast("string")})

@@ -297,3 +297,21 @@ def test_an_upsert_writes_changed_months_once(spark, tmp_store, charges, monkeyp
     assert written == [2]                                    # ch_1 and ch_5, both of January
     assert {r.id: r.amount for r in read_table(spark, tmp_store, "charges").collect()} == {
         "ch_1": 101, "ch_2": 100, "ch_3": 100, "ch_4": 100, "ch_5": 0}
+
+
+def test_an_upsert_joins_only_stored_rows_that_may_change(spark, tmp_store, monkeypatch):
+    rows = [_charge(f"ch_{i}", JAN if i % 2 else FEB, amount=i) for i in range(3000)]
+    load.backfill_object(spark, tmp_store, "charges", spark.createDataFrame(rows, CHARGES))
+    joined = []
+    find = load.perhaps_among
+
+    def counted(stored, marked):
+        joined.append(find(stored, marked).count())
+        return find(stored, marked)
+
+    monkeypatch.setattr(load, "perhaps_among", counted)
+    changes = [_update("ch_1", JAN, 7, 10), _update("ch_2", MAR, 8, 10), _update("ch_new", JAN, 9, 10)]
+    load.resync_charges(spark, tmp_store, spark.createDataFrame(changes, CHARGE_UPDATES))
+    assert joined and max(joined) < 10
+    amounts = {r.id: r.amount for r in read_table(spark, tmp_store, "charges").collect()}
+    assert amounts == {f"ch_{i}": i for i in range(3000)} | {"ch_1": 7, "ch_2": 8, "ch_new": 9}
