@@ -17,11 +17,11 @@ Jobs:
   (:mod:`ledgerlens.store.versions`);
 * :func:`sync_entry` - the start-up decision between these.
 
-Layout and scale: a load shuffles each table once, range-partitioned by
-(created_month, id). Every task then holds a contiguous slice of one or two months,
-writes one or two large files, and busy months are split across tasks instead of
-landing in one. Copies of an id fall into the same range, so the dedup that follows
-needs no second shuffle. Staged output goes below the store itself, a location every
+Layout and scale: a load shuffles each table once, by month and, where the busiest month
+has more rows than one file should, by pieces of the months. Every task then writes a few
+large files, and busy months are split across tasks instead of landing in one. Copies of an
+id fall into the same piece, so the dedup that follows needs no second shuffle, and the order
+in which it reads the rows is also the one in which they are written. Staged output goes below the store itself, a location every
 executor can reach, and cuts the lineage before a swap or partition overwrite.
 """
 
@@ -30,7 +30,7 @@ from __future__ import annotations
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -46,6 +46,7 @@ MONTH = "created_month"
 # Tables loaded at the same time. Each load is its own Spark job; running several lets
 # the small catalogue tables share the cluster with the large ones.
 DEFAULT_PARALLELISM = 4
+ROWS_PER_FILE = 250_000
 
 
 class UnknownObject(ValueError):
@@ -83,9 +84,16 @@ def with_month(df: DataFrame) -> DataFrame:
 
 
 def layout(df: DataFrame) -> DataFrame:
-    """One row per id, range-partitioned by (created_month, id) for writing."""
-    return (with_month(df).repartitionByRange(MONTH, "id")
-            .dropDuplicates([MONTH, "id"]))
+    """One row per month and id, dealt out by month, or by equal pieces of the months, for writing.
+
+    Counting the months reads only ``created``; ranges of months and ids would need a sample,
+    for which Spark reads every column of the table."""
+    rows = with_month(df)
+    busiest = rows.groupBy(MONTH).count().agg(F.max("count")).first()[0] or 0
+    piece = F.pmod(F.xxhash64("id"), F.lit(busiest // ROWS_PER_FILE + 1))
+    copies = Window.partitionBy(MONTH, "_piece", "id").orderBy(F.lit(1))
+    return (rows.withColumn("_piece", piece).repartition(MONTH, "_piece")
+            .withColumn("_copy", F.row_number().over(copies)).where("_copy = 1").drop("_copy", "_piece"))
 
 
 def read_stored(spark: SparkSession, store: str, name: str,

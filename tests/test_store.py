@@ -315,3 +315,19 @@ def test_an_upsert_joins_only_stored_rows_that_may_change(spark, tmp_store, monk
     assert joined and max(joined) < 10
     amounts = {r.id: r.amount for r in read_table(spark, tmp_store, "charges").collect()}
     assert amounts == {f"ch_{i}": i for i in range(3000)} | {"ch_1": 7, "ch_2": 8, "ch_new": 9}
+
+
+def test_a_load_computes_each_row_once_and_keeps_one_of_its_copies(spark, tmp_store, monkeypatch):
+    monkeypatch.setattr(load, "ROWS_PER_FILE", 50)
+    computed = spark.sparkContext.accumulator(0)
+
+    def described(text):
+        computed.add(1)
+        return text
+
+    rows = [_charge(f"ch_{i % 200}", JAN) for i in range(400)] + [_charge("ch_none", None)] * 2
+    source = spark.createDataFrame(rows, CHARGES).withColumn("description", F.udf(described)("description"))
+    report = load.backfill_object(spark, tmp_store, "charges", source)
+    assert report.first()["rows_written"] == 201
+    assert computed.value == 402
+    assert read_table(spark, tmp_store, "charges").select("id").distinct().count() == 201
