@@ -239,7 +239,11 @@ def ledger_of(usable: DataFrame) -> DataFrame:
 def conform_export_charges(lines: DataFrame, with_time: bool = False) -> DataFrame:
     """One typed charge per id among usable charge lines, the latest line winning;
     ``with_time`` adds that line's ``exported_at``."""
-    c = classified(lines)
+    return latest_charges(classified(lines), with_time)
+
+
+def latest_charges(c: DataFrame, with_time: bool = False) -> DataFrame:
+    """:func:`conform_export_charges` for lines that are classified already."""
     usable = _rows_where(c, F.col("reason").isNull() & (F.col("_obj") == CHARGE))
     return _latest_per_id(charges_of(usable), with_time)
 
@@ -247,7 +251,11 @@ def conform_export_charges(lines: DataFrame, with_time: bool = False) -> DataFra
 def conform_export_ledger(lines: DataFrame, with_time: bool = False) -> DataFrame:
     """One typed ledger row per id among usable ledger lines, the latest line winning;
     ``with_time`` adds that line's ``exported_at``."""
-    c = classified(lines)
+    return latest_ledger(classified(lines), with_time)
+
+
+def latest_ledger(c: DataFrame, with_time: bool = False) -> DataFrame:
+    """:func:`conform_export_ledger` for lines that are classified already."""
     usable = _rows_where(c, F.col("reason").isNull() & (F.col("_obj") == LEDGER))
     return _latest_per_id(ledger_of(usable), with_time)
 
@@ -255,8 +263,12 @@ def conform_export_ledger(lines: DataFrame, with_time: bool = False) -> DataFram
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """Every line that neither conformance can use: line_no, object, reason, body, and
     the body's own object key (``body_object``, NULL when unknown)."""
-    c = classified(lines).select("line_no", "object", "reason", "body",
-                                 F.col("_obj").alias("body_object"))
+    return rejected(classified(lines))
+
+
+def rejected(c: DataFrame) -> DataFrame:
+    """:func:`rejected_lines` for lines that are classified already."""
+    c = c.select("line_no", "object", "reason", "body", F.col("_obj").alias("body_object"))
     return _rows_where(c, F.col("reason").isNotNull())
 
 

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerlens.operators.lookup import marks, perhaps_among
 from ledgerlens.sources import export_lines as lines_
 from ledgerlens.sources.tables import BALANCE_TRANSACTIONS, CHARGES, SCHEMAS, table_path
 from ledgerlens.store import fs
@@ -33,11 +34,11 @@ QUARANTINE_SCHEMA = "line_no bigint, object string, reason string, body string,
 
 def _stored_extras(spark: SparkSession, store: str, name: str, ids: DataFrame,
                    columns: list[str]) -> DataFrame | None:
-    """Stored values of ``columns`` for the ids in ``ids``, whatever month they are stored in."""
+    """Stored values of ``columns`` for the ids in ``ids`` (and perhaps a few more), whatever month
+    they are stored in."""
     if not is_stored(spark, store, name):
         return None
-    stored = read_stored(spark, store, name).join(ids, "id", "left_semi")
-    return stored.select("id", *columns)
+    return perhaps_among(read_stored(spark, store, name).select("id", *columns), marks(ids))
 
 
 def _typed(joined: DataFrame, schema: T.StructType) -> DataFrame:
@@ -93,17 +94,25 @@ def load_export_lines(spark: SparkSession, store: str, lines: DataFrame) -> Data
     run_id = new_run_id()
     started = now()
     report = []
+    staging = f"{store.rstrip('/')}/_staging/{run_id}-lines"
+
+    def staged(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{staging}/{name}.parquet")
+        return spark.read.schema(rows.schema).parquet(f"{staging}/{name}.parquet")
+
     try:
-        quarantine = lines_.rejected_lines(lines)
+        # Each body is parsed once, for the quarantine and both tables.
+        classified = staged(lines_.classified(lines), "classified")
+        quarantine = lines_.rejected(classified)
         # Run folders sort by start time, so the latest load of a line is the greatest.
         stamp = f"{int(started.timestamp() * 1000):015d}-{run_id}"
         path = f"{table_path(store, QUARANTINE)}/run={stamp}"
         quarantine.write.mode("overwrite").parquet(path)
         rejected = spark.read.parquet(path).count()
-        for name, conform, build in (
-                ("charges", lines_.conform_export_charges, charge_rows),
-                ("balance_transactions", lines_.conform_export_ledger, ledger_rows)):
-            rows = build(spark, store, conform(lines, with_time=True))
+        for name, latest, build in (
+                ("charges", lines_.latest_charges, charge_rows),
+                ("balance_transactions", lines_.latest_ledger, ledger_rows)):
+            rows = build(spark, store, staged(latest(classified, with_time=True), name))
             inserted, replaced, kept = upsert_by_id(
                 spark, store, name, rows, run_id, schema=T.StructType(SCHEMAS[name].fields + DOCUMENT),
                 carry=CARRIED[name], ids_may_move=True)
@@ -112,6 +121,8 @@ def load_export_lines(spark: SparkSession, store: str, lines: DataFrame) -> Data
         log_run(spark, store, run_id, "export_lines", "object", "error", started,
                 error_message=str(exc))
         raise
+    finally:
+        fs.remove_own_folder(spark, staging)
     log_run(spark, store, run_id, "export_lines", "object", "complete", started,
             rows_written=sum(r[1] + r[2] for r in report))
     report.append((QUARANTINE, rejected, 0, 0, read_quarantine(spark, store).count()))

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators.dedup import ConflictingVersions
 from ledgerlens.sources.tables import (
-    CHARGE_UPDATES, CHARGES, CUSTOMERS, OBJECT_TABLES, SYNC_RUNS, read_table, table_path)
-from ledgerlens.store import load
+    CHARGE_UPDATES, CHARGES, CUSTOMERS, EXPORT_LINES, OBJECT_TABLES, SYNC_RUNS, read_table, table_path)
+from ledgerlens.store import export_load, load
 
 JAN, FEB, MAR = 1704067200, 1706745600, 1709251200
 
@@ -331,3 +331,19 @@ def test_a_load_computes_each_row_once_and_keeps_one_of_its_copies(spark, tmp_st
     assert report.first()["rows_written"] == 201
     assert computed.value == 402
     assert read_table(spark, tmp_store, "charges").select("id").distinct().count() == 201
+
+
+def test_export_lines_are_parsed_once(spark, tmp_store, charges, monkeypatch):
+    load.backfill_object(spark, tmp_store, "charges", charges)
+    parsed = spark.sparkContext.accumulator(0)
+
+    def read(body):
+        parsed.add(1)
+        return body
+
+    # Made up for the test.
+    bodies = ['{"object": "charge", "id": "ch_1", "amount": 5}', '{"object": "balance_transaction", "id": "txn_1"}', "{"]
+    lines = spark.createDataFrame([(i, "charge", None, b) for i, b in enumerate(bodies)], EXPORT_LINES)
+    report = export_load.load_export_lines(spark, tmp_store, lines.withColumn("body", F.udf(read)("body")))
+    assert [r.inserted + r.replaced for r in report.collect()] == [1, 1, 1]
+    assert parsed.value == 3
